@@ -36,7 +36,7 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,8 @@ DAMPING = 0.85
 TOLERANCE = 0.00004
 MAX_ITER = 5
 
-# A source with at least this many link rows is a hub source; see HubSplit.
+# A source is a hub when it has at least this many link rows and more than
+# an average partition holds; see build_link_graph.
 MIN_HUB_LINKS = 10_000
 
 STATE_SCHEMA = T.StructType([
@@ -145,20 +146,19 @@ class LinkGraph:
     ``hub``: links of hub sources, spread evenly;
     ``hub_nodes``: the hub sources (at most one per partition of ``cold``);
     ``null_links``: links whose source is NULL (``dst, share``);
-    ``nodes``: one row per state node (non-null), with ``dangling`` true for
+    ``nodes``: one row per non-null state node, with ``dangling`` true for
     nodes without out-links (used by the standard rule).
     """
 
     cold: DataFrame
-    hub: DataFrame
-    hub_nodes: DataFrame
+    hub: DataFrame | None
+    hub_nodes: DataFrame | None
     null_links: DataFrame
     nodes: DataFrame
     n: int
     has_null_row: bool
     null_rank: float | None
     partitions: int
-    hub_count: int = 0
     persisted: list = field(default_factory=list)
 
     def release(self) -> None:
@@ -166,63 +166,71 @@ class LinkGraph:
             df.unpersist()
 
 
-def _link_rows(pairs: DataFrame) -> DataFrame:
-    """``(src, dst, mult)`` to ``(src, dst, share)``; the division is by the
-    source's total multiplicity, joined null-safely so the NULL source keeps
-    its own out-degree."""
-    outdeg = pairs.groupBy(F.col("src").alias("o_src")).agg(F.sum("mult").alias("outdeg"))
-    return (pairs.join(outdeg, pairs["src"].eqNullSafe(outdeg["o_src"]))
-            .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")))
-
-
 def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def source_stats(pairs: DataFrame) -> DataFrame:
+    """Per source of ``(src, dst, mult)`` pairs (``dst`` may be NULL): the
+    out-degree (edge rows with a non-null target) and ``k``, its number of
+    distinct non-null targets, i.e. its rows in the link table."""
+    has_dst = F.col("dst").isNotNull()
+    return pairs.groupBy(F.col("src").alias("node")).agg(
+        F.sum(F.when(has_dst, F.col("mult"))).alias("outdeg"),
+        F.count_if(has_dst).alias("k"))
+
+
 def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, work_dir: str,
                      partitions: int | None = None) -> LinkGraph:
     """Materialise and partition the link table for a run.
 
-    ``pairs``: ``(src, dst, mult)`` with non-null ``dst`` (``src`` may be NULL);
-    ``nodes``: ``(node, dangling)`` for every state node, a NULL node
-    standing for the NULL-source row.  Both are written once to ``work_dir``
-    and read back, so the loop never recomputes them from the raw edges.
-    ``null_rank`` is left unset for the caller.
+    ``pairs``: ``(src, dst, mult)``, one row per distinct edge (``dst`` may be
+    NULL, ``src`` may be NULL); ``nodes``: ``(node, dangling, outdeg, k)`` for
+    every state node, a NULL node standing for the NULL-source row.  Nodes and
+    links are written once to ``work_dir`` and read back, so the loop never
+    recomputes them from the raw edges; the statistics the run needs are
+    observed while writing, with no extra pass.  ``null_rank`` is left unset.
     """
     partitions = partitions or _partitions(spark)
-    _link_rows(pairs).write.mode("overwrite").parquet(f"{work_dir}/links")
-    nodes.write.mode("overwrite").parquet(f"{work_dir}/nodes")
-    links = spark.read.parquet(f"{work_dir}/links")
+    obs = Observation("nodes")
+    nodes.observe(obs, F.count("node").alias("n"), F.count(F.lit(1)).alias("rows"),
+                  F.sum("k").alias("total"), F.max("k").alias("max_k")) \
+        .write.mode("overwrite").parquet(f"{work_dir}/nodes")
+    stats = obs.get
+    n, has_null = stats["n"] or 0, (stats["rows"] or 0) > (stats["n"] or 0)
     all_nodes = spark.read.parquet(f"{work_dir}/nodes")
-    counts = all_nodes.agg(F.count("node").alias("n"),
-                           F.count(F.lit(1)).alias("rows")).collect()[0]
-    n, has_null = counts["n"], counts["rows"] > counts["n"]
+
+    outdeg = all_nodes.select(F.col("node").alias("o_src"), "outdeg")
+    links = (pairs.where(F.col("dst").isNotNull())
+             .join(outdeg, pairs["src"].eqNullSafe(outdeg["o_src"]))
+             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")))
+    links.write.mode("overwrite").parquet(f"{work_dir}/links")
+    links = spark.read.parquet(f"{work_dir}/links")
+    non_null = links.where(F.col("src").isNotNull())
 
     # Hub sources: a source holding more than an average partition's share
     # of links would make its partition the straggler of every step.  The
     # threshold total/partitions bounds their number by ``partitions``, which
     # is what makes broadcasting their ranks safe.
-    per_src = links.where(F.col("src").isNotNull()).groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    total = links.count()
-    threshold = max(MIN_HUB_LINKS, math.ceil(total / max(partitions, 1)))
-    hub_nodes = per_src.where(F.col("k") >= threshold).select("src")
-    hub_nodes = hub_nodes.persist(StorageLevel.MEMORY_AND_DISK)
-    hub_count = hub_nodes.count()
-
-    non_null = links.where(F.col("src").isNotNull())
-    if hub_count:
+    threshold = max(MIN_HUB_LINKS, math.ceil((stats["total"] or 0) / max(partitions, 1)))
+    hub = hub_nodes = None
+    persisted = []
+    if (stats["max_k"] or 0) >= threshold:
+        hub_nodes = all_nodes.where(F.col("k") >= threshold).select(F.col("node").alias("src")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         cold = non_null.join(F.broadcast(hub_nodes), "src", "left_anti")
-        hub = non_null.join(F.broadcast(hub_nodes), "src", "left_semi").repartition(partitions)
+        hub = non_null.join(F.broadcast(hub_nodes), "src", "left_semi").repartition(partitions) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        persisted += [hub_nodes, hub]
     else:
         cold = non_null
-        hub = non_null.limit(0)
     cold = cold.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    hub = hub.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select("dst", "share")
     return LinkGraph(cold=cold, hub=hub, hub_nodes=hub_nodes, null_links=null_links,
                      nodes=all_nodes.where(F.col("node").isNotNull()),
                      n=n, has_null_row=has_null, null_rank=None, partitions=partitions,
-                     hub_count=hub_count, persisted=[cold, hub, hub_nodes])
+                     persisted=persisted)
 
 
 # ---------------------------------------------------------------------------
@@ -305,7 +313,7 @@ def _step_frame(graph: LinkGraph, prev: DataFrame, null_rank: float | None, step
     (``node, rank, ...`` for non-null nodes)."""
     sending = prev.where(F.col("rank").isNotNull()).select(F.col("node").alias("src"), F.col("rank").alias("r"))
     flows = [graph.cold.join(sending, "src").select("dst", (F.col("r") * F.col("share")).alias("c"))]
-    if graph.hub_count:
+    if graph.hub is not None:
         # at most one hub per partition, so this broadcast has a fixed bound
         hub_ranks = sending.join(F.broadcast(graph.hub_nodes), "src", "left_semi")
         flows.append(graph.hub.join(F.broadcast(hub_ranks), "src")
@@ -324,17 +332,16 @@ def _step_frame(graph: LinkGraph, prev: DataFrame, null_rank: float | None, step
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling_mass / n))
     else:
         new_rank = F.lit(base) + F.lit(damping) * F.col("inflow")
-    out = joined.select(
+    return joined.select(
         "node",
         new_rank.alias("rank"),
         F.col("rank").alias("prev_rank"),
         F.when(F.col("first_null_step").isNotNull(), F.col("first_null_step"))
          .when(new_rank.isNull(), F.lit(step)).cast("int").alias("first_null_step"),
         *(["dangling"] if mode == "standard" else []))
-    return out
 
 
-def _stats(snapshot: DataFrame, mode: str, early_stop: ContractionStop | None = None) -> dict:
+def _stat_exprs(mode: str, early_stop: ContractionStop | None = None) -> list:
     both = F.col("rank").isNotNull() & F.col("prev_rank").isNotNull()
     aggs = [
         F.max(F.when(both, F.abs(F.col("rank") - F.col("prev_rank")))).alias("max_delta"),
@@ -347,15 +354,28 @@ def _stats(snapshot: DataFrame, mode: str, early_stop: ContractionStop | None =
     if early_stop is not None:
         aggs.append(F.sum(F.when(both, F.abs(F.col("rank") - F.col("prev_rank")))).alias("l1"))
         aggs.append(F.max(F.when(F.col("node") == F.lit(early_stop.hub), F.col("rank"))).alias("hub_rank"))
-    row = snapshot.agg(*aggs).collect()[0].asDict()
-    return row
+    return aggs
+
+
+def _write_observed(frame: DataFrame, path: str, name: str, exprs: list) -> dict:
+    """Write a snapshot and return statistics gathered during the write."""
+    obs = Observation(name)
+    frame.observe(obs, *exprs).write.mode("overwrite").parquet(path)
+    return obs.get
 
 
-def _write_scalar(spark: SparkSession, value, name: str, path: str, kind: str) -> None:
-    """A one-row, one-field output written as headerless text."""
-    df = spark.createDataFrame([(value,)], f"{name} {kind}")
-    df.select(F.coalesce(F.col(name).cast("string"), F.lit("")).alias("value")) \
-      .coalesce(1).write.mode("overwrite").text(path)
+def write_metrics(spark: SparkSession, n: int, history: list, path: str) -> None:
+    """The run's one-row outputs as headerless text, in one small job:
+    ``metric=n/iteration=0`` holds N and ``metric=max_delta/iteration=k`` the
+    largest change of step k (empty when it was NULL)."""
+    rows = [("n", 0, str(n))] + [("max_delta", h["iteration"],
+                                  None if h["max_delta"] is None else repr(float(h["max_delta"])))
+                                 for h in history]
+    df = spark.createDataFrame(rows, "metric string, iteration int, value string")
+    df.select(F.coalesce(F.when(F.col("metric") == "n", F.col("value"))
+                         .otherwise(F.col("value").cast("double").cast("string")), F.lit("")).alias("value"),
+              "metric", "iteration") \
+      .repartition(1).write.mode("overwrite").partitionBy("metric", "iteration").text(path)
 
 
 def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, *,
@@ -367,13 +387,17 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
 
     ``first_step`` numbers the first step run (a resumed run continues the
     numbering).  The stopping rule is a strict ``max_delta < tol``; a NULL
-    delta also stops the run.  Snapshots go to ``run_dir/step_NNNN``, one-row
-    largest changes to ``run_dir/max_delta_NNNN``.
+    delta also stops the run.  Snapshots go to ``run_dir/step_NNNN``; N and the
+    one-row largest change of every step go to ``run_dir/metrics``.  ``start_stats`` gives the
+    start state's ``ranked, rows, total`` (and ``dangling_mass``) when they
+    are known without a pass over it.
     """
-    start_path = f"{run_dir}/step_{first_step - 1:04d}"
-    start.write.mode("overwrite").parquet(start_path)
-    prev = spark.read.parquet(start_path)
-    s0 = start_stats or _stats(prev, mode)
+    prev = start
+    s0 = start_stats
+    if s0 is None:
+        start_path = f"{run_dir}/step_{first_step - 1:04d}"
+        s0 = _write_observed(start, start_path, f"start-{first_step}", _stat_exprs(mode))
+        prev = spark.read.parquet(start_path)
     null_rows = 1 if graph.has_null_row else 0
     start_info = {"iteration": first_step - 1, "max_delta": None, "status": "start",
                   "ranked": s0["ranked"] + (1 if start_null_rank is not None else 0),
@@ -383,12 +407,12 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
     null_rank = start_null_rank
     history = []
     step = first_step - 1
+    exprs = _stat_exprs(mode, early_stop)
     for step in range(first_step, max_iter + 1):
         path = f"{run_dir}/step_{step:04d}"
-        _step_frame(graph, prev, null_rank, step, damping, mode, dangling_mass) \
-            .write.mode("overwrite").parquet(path)
+        frame = _step_frame(graph, prev, null_rank, step, damping, mode, dangling_mass)
+        st = _write_observed(frame, path, f"step-{step}", exprs)
         prev = spark.read.parquet(path)
-        st = _stats(prev, mode, early_stop)
         # after a step the NULL-node row has received nothing: its rank is NULL
         null_rank = None
         delta = st["max_delta"]
@@ -398,11 +422,11 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
         history.append({"iteration": step, "max_delta": delta, "status": status,
                         "ranked": st["ranked"], "null_ranks": st["rows"] - st["ranked"] + null_rows,
                         "total": st["total"] if st["total"] is not None else 0.0})
-        _write_scalar(spark, delta, "max_delta", f"{run_dir}/max_delta_{step:04d}", "double")
         dangling_mass = st.get("dangling_mass") or 0.0
         if status != "continue":
             break
-    state = prev
+    write_metrics(spark, graph.n, history, f"{run_dir}/metrics")
+    state = prev.select(*STATE_SCHEMA.fieldNames())
     if graph.has_null_row:
         # the NULL-node row: NULL after any step, its start rank before one
         last_prev = start_null_rank if step == first_step else None
@@ -410,7 +434,7 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
             [(None, start_null_rank if not history else None, last_prev,
               None if not history else (first_step if start_null_rank is not None else None))],
             STATE_SCHEMA)
-        state = state.select(*STATE_SCHEMA.fieldNames()).unionByName(null_row)
+        state = state.unionByName(null_row)
     ranks = state.select("node", "rank")
     return RankRun(spark=spark, ranks=ranks, state=state, history=history, start=start_info,
                    last_step=step, n=graph.n, run_dir=run_dir)
@@ -424,6 +448,14 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
 
 
+def _empty_run(spark: SparkSession, run_dir: str) -> RankRun:
+    empty = spark.createDataFrame([], STATE_SCHEMA)
+    return RankRun(spark=spark, ranks=empty.select("node", "rank"), state=empty, history=[],
+                   start={"iteration": 0, "max_delta": None, "status": "start", "ranked": 0,
+                          "null_ranks": 0, "total": 0.0},
+                   last_step=0, n=0, run_dir=run_dir)
+
+
 def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: str = "dst",
              damping: float = DAMPING, tol: float = TOLERANCE, max_iter: int = MAX_ITER,
              mode: str = "compat", scale_tol: bool = False, run_dir: str | None = None,
@@ -442,36 +474,40 @@ def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: st
     e = _edges(edges, src, dst)
     if mode == "standard":
         e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    pairs = (e.where(F.col("dst").isNotNull())
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult")))
+    # one shuffle of the edges: distinct (src, dst) pairs with multiplicity;
+    # NULL targets stay as pairs so that every source keeps a state row
+    pairs = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    per_src = source_stats(pairs)
     if mode == "compat":
-        # every distinct source is a state row, the NULL source included
-        nodes = e.groupBy(F.col("src").alias("node")).agg(F.lit(False).alias("dangling"))
+        nodes = per_src.select("node", F.lit(False).alias("dangling"), "outdeg", "k")
     else:
-        ends = e.select(F.explode(F.array(
-            F.struct(F.col("src").alias("node"), F.lit(0).alias("is_src")),
-            F.struct(F.col("dst").alias("node"), F.lit(1).alias("is_src")))).alias("x")).select("x.*")
-        # is_src is 0 for a source end: a node is dangling when none of its ends is a source
-        nodes = ends.groupBy("node").agg((F.min("is_src") == 1).alias("dangling"))
-    graph = build_link_graph(spark, pairs, nodes, run_dir)
+        targets = pairs.select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("outdeg"),
+                               F.lit(None).cast("bigint").alias("k"))
+        nodes = (per_src.select("node", "outdeg", "k").unionByName(targets)
+                 .groupBy("node").agg(F.max("outdeg").alias("outdeg"), F.max("k").alias("k"))
+                 .select("node", F.col("outdeg").isNull().alias("dangling"), "outdeg", "k"))
+    try:
+        graph = build_link_graph(spark, pairs, nodes, run_dir)
+    finally:
+        pairs.unpersist()
     n = graph.n
     if n == 0:
         graph.release()
-        empty = spark.createDataFrame([], STATE_SCHEMA)
-        return RankRun(spark=spark, ranks=empty.select("node", "rank"), state=empty, history=[],
-                       start={"iteration": 0, "max_delta": None, "status": "start", "ranked": 0,
-                              "null_ranks": 0, "total": 0.0},
-                       last_step=0, n=0, run_dir=run_dir)
+        return _empty_run(spark, run_dir)
     graph.null_rank = 1.0 / n if graph.has_null_row else None
-    _write_scalar(spark, n, "n", f"{run_dir}/n", "bigint")
     start = graph.nodes.select(
         "node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
         F.lit(None).cast("int").alias("first_null_step"),
         *(["dangling"] if mode == "standard" else []))
+    # the uniform start needs no pass: n ranked rows summing to one
+    start_stats = {"ranked": n, "rows": n, "total": 1.0}
+    if mode == "standard":
+        start_stats = None
     try:
         return run_loop(spark, graph, start, run_dir, damping=damping,
                         tol=tol / n if scale_tol else tol, max_iter=max_iter, mode=mode,
-                        start_null_rank=graph.null_rank, early_stop=early_stop)
+                        start_null_rank=graph.null_rank, start_stats=start_stats, early_stop=early_stop)
     finally:
         graph.release()
 
@@ -480,11 +516,14 @@ def state_link_graph(spark: SparkSession, state: DataFrame, run_dir: str) -> tup
     """Link graph and start frame for a saved compat state
     ``(node, rank, neighbors)``; ``N`` is its number of non-null nodes and
     the NULL-node row, if any, sends its own saved rank."""
-    pairs = (state.select(F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
-             .where(F.col("dst").isNotNull())
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult")))
-    nodes = state.select("node", F.lit(False).alias("dangling"))
-    graph = build_link_graph(spark, pairs, nodes, run_dir)
+    pairs = (state.select(F.col("node").alias("src"), F.explode_outer("neighbors").alias("dst"))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    nodes = source_stats(pairs).select("node", F.lit(False).alias("dangling"), "outdeg", "k")
+    try:
+        graph = build_link_graph(spark, pairs, nodes, run_dir)
+    finally:
+        pairs.unpersist()
     if graph.has_null_row:
         row = state.where(F.col("node").isNull()).select("rank").limit(1).collect()
         graph.null_rank = row[0]["rank"] if row else None
@@ -508,10 +547,10 @@ def continue_ranking(spark: SparkSession, state: DataFrame, *, done_steps: int,
     if done_steps > 0:
         d = max_delta(state).collect()[0]["max_delta"]
         if d is None or d < tol or done_steps >= max_iter:
-            ranks = state.select("node", "rank")
-            return RankRun(spark=spark, ranks=ranks, state=state.select("node", "rank", "prev_rank"),
-                           history=[], start={"iteration": done_steps, "max_delta": d, "status": "start",
-                                              "ranked": None, "null_ranks": None, "total": None},
+            kept = state.select("node", "rank", "prev_rank")
+            return RankRun(spark=spark, ranks=kept.select("node", "rank"), state=kept, history=[],
+                           start={"iteration": done_steps, "max_delta": d, "status": "start",
+                                  "ranked": None, "null_ranks": None, "total": None},
                            last_step=done_steps, n=state.where(F.col("node").isNotNull()).count(),
                            run_dir=run_dir)
     graph, start = state_link_graph(spark, state, run_dir)
