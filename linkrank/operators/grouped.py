@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import BROADCAST_ROW_LIMIT
-from linkrank.operators.ranking import DAMPING, MAX_ITER, TOLERANCE, _status
+from linkrank.operators.ranking import DAMPING, MAX_ITER, TOLERANCE, _status, persist_partitioned
 from linkrank.session import scratch_dir
 
 
@@ -73,8 +72,7 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     pairs.join(outdeg, cond).select(*gk, "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")) \
         .write.mode("overwrite").parquet(f"{run_dir}/links")
     links = spark.read.parquet(f"{run_dir}/links")
-    cold = links.where(F.col("src").isNotNull()).repartition(parts, *gk, "src") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).repartition(parts, *gk, "src"))
     null_links = links.where(F.col("src").isNull()).select(*gk, "dst", "share")
 
     active = {_key(r): True for r in params_rows}

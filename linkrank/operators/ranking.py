@@ -170,6 +170,27 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def persist_partitioned(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Persist ``df`` so that later plans see its hash partitioning.
+
+    A plan cached under adaptive execution reports no output partitioning,
+    so every join against it would shuffle it again.  The cached plan is
+    fixed when ``persist`` is called, so building it with adaptive execution
+    off (only for this call) lets each rank step read the links in place and
+    shuffle only the narrow rank side.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def source_stats(pairs: DataFrame) -> DataFrame:
     """Per source of ``(src, dst, mult)`` pairs (``dst`` may be NULL): the
     out-degree (edge rows with a non-null target) and ``k``, its number of
@@ -224,7 +245,7 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
         persisted += [hub_nodes, hub]
     else:
         cold = non_null
-    cold = cold.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    cold = persist_partitioned(spark, cold.repartition(partitions, "src"))
     persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select("dst", "share")
     return LinkGraph(cold=cold, hub=hub, hub_nodes=hub_nodes, null_links=null_links,

@@ -92,7 +92,8 @@ WHERE {" OR ".join(f"{c} IS DISTINCT FROM q_{c}" for c, _ in PROVIDER_FIELDS)}
 """
 
 TAXONOMY_DUPLICATES_SQL = """
-SELECT code, count(*) AS rows, list_sort(list(DISTINCT specialty) FILTER (WHERE specialty IS NOT NULL)) AS specialties
+SELECT code, count(*) AS rows,
+       coalesce(list_sort(list(DISTINCT specialty) FILTER (WHERE specialty IS NOT NULL)), []) AS specialties
 FROM taxonomy GROUP BY code HAVING count(*) >= 2
 """
 
