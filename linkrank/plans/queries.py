@@ -363,10 +363,9 @@ def provider_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "report")
     ranks = _state(spark, base_dir).select("node", "rank")
     report = REP.provider_report(ranks, _clean(spark, base_dir), tables.taxonomy(spark, base_dir), TOP_REPORT)
-    ordered = REP.ordered_report(report)
-    io.write_delimited(ordered.repartition(1).sortWithinPartitions("position").select(*REP.REPORT_COLUMNS),
-                       f"{out}/report")
-    return report
+    ordered = REP.ordered_report(report).checkpoint(eager=True)
+    REP.write_report(ordered, f"{out}/report")
+    return ordered.select(*REP.REPORT_COLUMNS)
 
 
 def resume_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

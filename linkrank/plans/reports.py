@@ -107,11 +107,17 @@ def rank_providers(spark: SparkSession, edges: DataFrame, registry: DataFrame, t
     clean = P.clean_providers_quoted(registry) if quoted else P.clean_providers(registry)
     report = provider_report(run.ranks, clean, taxonomy, top_n)
     report_dir = f"{output_path.rstrip('/')}"
-    ordered = ordered_report(report)
-    # the report has at most top_n rows, so one sorted partition is bounded
-    io.write_delimited(ordered.repartition(1).sortWithinPartitions("position").select(*REPORT_COLUMNS),
-                       report_dir)
-    return RankingJob(run=run, report=report, report_path=report_dir)
+    # computed once: the checkpoint feeds both the text output and the result
+    ordered = ordered_report(report).checkpoint(eager=True)
+    write_report(ordered, report_dir)
+    return RankingJob(run=run, report=ordered.select(*REPORT_COLUMNS), report_path=report_dir)
+
+
+def write_report(ordered: DataFrame, path: str) -> None:
+    """Write a positioned report as headerless tab-separated lines in report
+    order.  The report has at most ``top_n`` rows, so one sorted partition
+    is bounded."""
+    io.write_delimited(ordered.repartition(1).sortWithinPartitions("position").select(*REPORT_COLUMNS), path)
 
 
 def run_from_files(spark: SparkSession, edges_path: str, registry_path: str, taxonomy_path: str,
