@@ -71,6 +71,16 @@ def initial_ranks(edges: DataFrame, src: str = "src") -> DataFrame:
     return nodes.select("node", F.lit(1.0 / n if n else None).cast("double").alias("rank"))
 
 
+def prepare_graph(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """The starting state ``node, rank, neighbors``: one row per distinct
+    source (NULL sources form one row), every target of its edge rows in its
+    list (repeats and NULL targets kept) and the uniform rank ``1/N``."""
+    from linkrank.operators.graph import adjacency
+    n = edges.agg(F.count_distinct(F.col(src)).alias("n")).collect()[0]["n"]
+    return adjacency(edges, src, dst).select(
+        "node", F.lit(1.0 / n if n else None).cast("double").alias("rank"), "neighbors")
+
+
 def rank_contributions(state: DataFrame) -> DataFrame:
     """One row per non-null element of each state row's ``neighbors``:
     the receiving ``node`` and ``rank / outdeg`` of the sender (NULL when the
@@ -396,7 +406,8 @@ def write_metrics(spark: SparkSession, n: int, history: list, path: str) -> None
     df.select(F.coalesce(F.when(F.col("metric") == "n", F.col("value"))
                          .otherwise(F.col("value").cast("double").cast("string")), F.lit("")).alias("value"),
               "metric", "iteration") \
-      .repartition(1).write.mode("overwrite").partitionBy("metric", "iteration").text(path)
+      .repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+      .partitionBy("metric", "iteration").text(path)
 
 
 def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, *,
@@ -582,6 +593,53 @@ def continue_ranking(spark: SparkSession, state: DataFrame, *, done_steps: int,
         graph.release()
 
 
+def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, tol: float = TOLERANCE,
+               max_iter: int = MAX_ITER) -> RankRun:
+    """Finish a compat run that stopped part-way, from its own folder.
+
+    The run's link table and nodes are read back as written (nothing is
+    recomputed from the edges); the newest complete snapshot is the start
+    (the uniform start when no step had finished), and further snapshots are
+    added beside it, so the snapshot being read is never overwritten.  A run
+    that had already met its stopping rule is returned as it stands.
+    """
+    partitions = _partitions(spark)
+    links = spark.read.parquet(f"{run_dir}/links")
+    nodes = spark.read.parquet(f"{run_dir}/nodes")
+    counts = nodes.agg(F.count("node").alias("n"), F.count(F.lit(1)).alias("rows")).collect()[0]
+    n, has_null = counts["n"], counts["rows"] > counts["n"]
+    newest = newest_snapshot(spark, run_dir)
+    step = newest[0] if newest else 0
+    if step == 0:
+        start = nodes.where(F.col("node").isNotNull()).select(
+            "node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
+            F.lit(None).cast("int").alias("first_null_step"))
+        start_stats = {"ranked": n, "rows": n, "total": 1.0}
+    else:
+        start = spark.read.parquet(newest[1]).select(*STATE_SCHEMA.fieldNames())
+        start_stats = {"ranked": 0, "rows": 0, "total": 0.0}
+        d = max_delta(start).collect()[0]["max_delta"]
+        if d is None or d < tol or step >= max_iter:
+            state = start
+            if has_null:
+                state = state.unionByName(spark.createDataFrame([(None, None, None, None)], STATE_SCHEMA))
+            return RankRun(spark=spark, ranks=state.select("node", "rank"), state=state, history=[],
+                           start={"iteration": step, "max_delta": d, "status": "finished", "ranked": None,
+                                  "null_ranks": None, "total": None},
+                           last_step=step, n=n, run_dir=run_dir)
+    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).repartition(partitions, "src"))
+    graph = LinkGraph(cold=cold, hub=None, hub_nodes=None,
+                      null_links=links.where(F.col("src").isNull()).select("dst", "share"),
+                      nodes=nodes.where(F.col("node").isNotNull()), n=n, has_null_row=has_null,
+                      null_rank=None, partitions=partitions, persisted=[cold])
+    try:
+        return run_loop(spark, graph, start, run_dir, damping=damping, tol=tol, max_iter=max_iter,
+                        first_step=step + 1, start_null_rank=1.0 / n if (has_null and step == 0) else None,
+                        start_stats=start_stats)
+    finally:
+        graph.release()
+
+
 def newest_snapshot(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:
     """The highest ``step_NNNN`` folder under ``run_dir`` that holds a
     finished write (its ``_SUCCESS`` marker), or None."""

@@ -8,6 +8,7 @@ from linkrank.sources.text import (
     read_edges,
     read_labels,
     read_registry,
+    read_registry_fields,
     read_state,
     read_taxonomy,
     state_lines,
@@ -20,6 +21,7 @@ __all__ = [
     "read_edges",
     "read_labels",
     "read_registry",
+    "read_registry_fields",
     "read_state",
     "read_taxonomy",
     "state_lines",

@@ -56,3 +56,13 @@ def test_delimited_writer_keeps_values_as_they_are(spark, tmp_dir):
 def test_text_length_counts_code_points(spark):
     df = spark.createDataFrame([("abc",), ("",), (None,), ("é😀",), (" a ",)], "s string")
     assert [r["n"] for r in df.select(text_length("s").alias("n")).collect()] == [3, None, None, 2, 3]
+
+
+def test_registry_fields_simple_and_quoted(spark, tmp_dir):
+    # made-up registry line: a quoted comma, a quoted empty field and a bare one
+    line = '"1","Smith, Inc","",,"x"' + ',""' * 44 + "\n"
+    path = _write(tmp_dir, "registry.csv", line)
+    plain = io.read_registry_fields(spark, path).first()
+    assert (plain["f1"], plain["f2"], plain["f3"], plain["f4"], plain["f5"]) == ('"1"', '"Smith', ' Inc"', '""', None)
+    quoted = io.read_registry_fields(spark, path, quoted=True).first()
+    assert (quoted["f1"], quoted["f2"], quoted["f3"], quoted["f4"], quoted["f5"]) == ("1", "Smith, Inc", "", None, "x")
