@@ -488,21 +488,9 @@ def _empty_run(spark: SparkSession, run_dir: str) -> RankRun:
                    last_step=0, n=0, run_dir=run_dir)
 
 
-def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: str = "dst",
-             damping: float = DAMPING, tol: float = TOLERANCE, max_iter: int = MAX_ITER,
-             mode: str = "compat", scale_tol: bool = False, run_dir: str | None = None,
-             early_stop: ContractionStop | None = None) -> RankRun:
-    """Rank the nodes of an edge list; see the module docstring for the two
-    rules.  ``scale_tol`` divides the tolerance by the node count.  Returns a
-    :class:`RankRun`; with no usable edge the run has no steps and no ranks.
-    """
-    if mode not in ("compat", "standard"):
-        raise ValueError(f"unknown mode {mode!r}")
-    if not 0.0 <= damping <= 1.0:
-        raise ValueError("damping must lie in [0, 1]")
-    if max_iter < 1:
-        raise ValueError("max_iter must be at least 1")
-    run_dir = run_dir or scratch_dir(spark, f"rank-{mode}")
+def edge_link_graph(spark: SparkSession, edges: DataFrame, run_dir: str, *, src: str = "src",
+                    dst: str = "dst", mode: str = "compat") -> LinkGraph:
+    """The link graph of an edge list, built once for one or more runs."""
     e = _edges(edges, src, dst)
     if mode == "standard":
         e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -523,23 +511,66 @@ def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: st
         graph = build_link_graph(spark, pairs, nodes, run_dir)
     finally:
         pairs.unpersist()
+    graph.null_rank = 1.0 / graph.n if graph.has_null_row and graph.n else None
+    return graph
+
+
+def run_on_graph(spark: SparkSession, graph: LinkGraph, run_dir: str, *, damping: float = DAMPING,
+                 tol: float = TOLERANCE, max_iter: int = MAX_ITER, mode: str = "compat",
+                 scale_tol: bool = False, early_stop: ContractionStop | None = None) -> RankRun:
+    """One run from the uniform start over a prepared link graph."""
     n = graph.n
     if n == 0:
-        graph.release()
         return _empty_run(spark, run_dir)
-    graph.null_rank = 1.0 / n if graph.has_null_row else None
     start = graph.nodes.select(
         "node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
         F.lit(None).cast("int").alias("first_null_step"),
         *(["dangling"] if mode == "standard" else []))
     # the uniform start needs no pass: n ranked rows summing to one
-    start_stats = {"ranked": n, "rows": n, "total": 1.0}
-    if mode == "standard":
-        start_stats = None
+    start_stats = {"ranked": n, "rows": n, "total": 1.0} if mode == "compat" else None
+    return run_loop(spark, graph, start, run_dir, damping=damping, tol=tol / n if scale_tol else tol,
+                    max_iter=max_iter, mode=mode, start_null_rank=graph.null_rank, start_stats=start_stats,
+                    early_stop=early_stop)
+
+
+def _check(mode: str, damping: float, max_iter: int) -> None:
+    if mode not in ("compat", "standard"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if not 0.0 <= damping <= 1.0:
+        raise ValueError("damping must lie in [0, 1]")
+    if max_iter < 1:
+        raise ValueError("max_iter must be at least 1")
+
+
+def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: str = "dst",
+             damping: float = DAMPING, tol: float = TOLERANCE, max_iter: int = MAX_ITER,
+             mode: str = "compat", scale_tol: bool = False, run_dir: str | None = None,
+             early_stop: ContractionStop | None = None) -> RankRun:
+    """Rank the nodes of an edge list; see the module docstring for the two
+    rules.  ``scale_tol`` divides the tolerance by the node count.  Returns a
+    :class:`RankRun`; with no usable edge the run has no steps and no ranks.
+    """
+    _check(mode, damping, max_iter)
+    run_dir = run_dir or scratch_dir(spark, f"rank-{mode}")
+    graph = edge_link_graph(spark, edges, run_dir, src=src, dst=dst, mode=mode)
+    try:
+        return run_on_graph(spark, graph, run_dir, damping=damping, tol=tol, max_iter=max_iter, mode=mode,
+                            scale_tol=scale_tol, early_stop=early_stop)
+    finally:
+        graph.release()
+
+
+def pagerank_sweep(spark: SparkSession, edges: DataFrame, dampings, *, run_dir: str | None = None,
+                   **kw) -> dict:
+    """Runs with several damping factors over one shared link graph; each
+    run stops on its own.  Returns ``{damping: RankRun}``."""
+    mode = kw.get("mode", "compat")
+    for d in dampings:
+        _check(mode, d, kw.get("max_iter", MAX_ITER))
+    run_dir = run_dir or scratch_dir(spark, "rank-sweep")
+    graph = edge_link_graph(spark, edges, run_dir, mode=mode)
     try:
-        return run_loop(spark, graph, start, run_dir, damping=damping,
-                        tol=tol / n if scale_tol else tol, max_iter=max_iter, mode=mode,
-                        start_null_rank=graph.null_rank, start_stats=start_stats, early_stop=early_stop)
+        return {d: run_on_graph(spark, graph, f"{run_dir}/damping={d}", damping=d, **kw) for d in dampings}
     finally:
         graph.release()
 

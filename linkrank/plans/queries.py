@@ -442,9 +442,10 @@ def pagerank_standard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def damping_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = R.pagerank_sweep(spark, _edges(spark, base_dir), (0.5, 0.85, 0.95))
     out = None
-    for d in (0.5, 0.85, 0.95):
-        part = _ranks(spark, base_dir, damping=d).ranks.select(F.lit(d).alias("damping"), "node", "rank")
+    for d, run in runs.items():
+        part = run.ranks.select(F.lit(d).alias("damping"), "node", "rank")
         out = part if out is None else out.unionByName(part)
     return out
 
