@@ -33,6 +33,7 @@ to the driver.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -395,6 +396,53 @@ def _write_observed(frame: DataFrame, path: str, name: str, exprs: list) -> dict
     return obs.get
 
 
+class SnapshotWriter:
+    """Writes step snapshots bucketed by ``node``.
+
+    The bucket count equals the link table's partition count, so the next
+    step reads the state already hash-partitioned by node: joining it to the
+    links (by source) and to the inflow (by target) shuffles nothing but the
+    pre-aggregated inflow.  Each snapshot is an external table over its own
+    folder; the table entries are dropped when the run ends and the folders
+    stay as the run's snapshots.  Where the catalog cannot hold tables the
+    snapshots are plain Parquet.
+    """
+
+    def __init__(self, spark: SparkSession, run_dir: str, buckets: int):
+        self.spark = spark
+        self.run_dir = run_dir
+        self.buckets = buckets
+        self.token = uuid.uuid4().hex[:10]
+        self.tables: list[str] = []
+        self.bucketed = True
+
+    def path(self, step: int) -> str:
+        return f"{self.run_dir}/step_{step:04d}-{self.token}"
+
+    def write(self, frame: DataFrame, step: int, exprs: list) -> tuple[dict, DataFrame]:
+        path = self.path(step)
+        obs = Observation(f"step-{step}-{self.token}")
+        observed = frame.observe(obs, *exprs)
+        if self.bucketed:
+            name = f"linkrank_{self.token}_step_{step:04d}"
+            try:
+                observed.write.mode("overwrite").bucketBy(self.buckets, "node") \
+                    .option("path", path).saveAsTable(name)
+                self.tables.append(name)
+                return obs.get, self.spark.table(name)
+            except Exception:
+                self.bucketed = False
+                obs = Observation(f"step-{step}-{self.token}-plain")
+                observed = frame.observe(obs, *exprs)
+        observed.write.mode("overwrite").parquet(path)
+        return obs.get, self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.tables = []
+
+
 def write_metrics(spark: SparkSession, n: int, history: list, path: str) -> None:
     """The run's one-row outputs as headerless text, in one small job:
     ``metric=n/iteration=0`` holds N and ``metric=max_delta/iteration=k`` the
@@ -419,7 +467,7 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
 
     ``first_step`` numbers the first step run (a resumed run continues the
     numbering).  The stopping rule is a strict ``max_delta < tol``; a NULL
-    delta also stops the run.  Snapshots go to ``run_dir/step_NNNN``; N and the
+    delta also stops the run.  Snapshots go to ``run_dir/step_NNNN-<token>``; N and the
     one-row largest change of every step go to ``run_dir/metrics``.  ``start_stats`` gives the
     start state's ``ranked, rows, total`` (and ``dangling_mass``) when they
     are known without a pass over it.
@@ -427,7 +475,7 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
     prev = start
     s0 = start_stats
     if s0 is None:
-        start_path = f"{run_dir}/step_{first_step - 1:04d}"
+        start_path = f"{run_dir}/step_{first_step - 1:04d}-start"
         s0 = _write_observed(start, start_path, f"start-{first_step}", _stat_exprs(mode))
         prev = spark.read.parquet(start_path)
     null_rows = 1 if graph.has_null_row else 0
@@ -440,11 +488,10 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
     history = []
     step = first_step - 1
     exprs = _stat_exprs(mode, early_stop)
+    snapshots = SnapshotWriter(spark, run_dir, graph.partitions)
     for step in range(first_step, max_iter + 1):
-        path = f"{run_dir}/step_{step:04d}"
         frame = _step_frame(graph, prev, null_rank, step, damping, mode, dangling_mass)
-        st = _write_observed(frame, path, f"step-{step}", exprs)
-        prev = spark.read.parquet(path)
+        st, prev = snapshots.write(frame, step, exprs)
         # after a step the NULL-node row has received nothing: its rank is NULL
         null_rank = None
         delta = st["max_delta"]
@@ -458,6 +505,10 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
         if status != "continue":
             break
     write_metrics(spark, graph.n, history, f"{run_dir}/metrics")
+    if history:
+        # the final state is read by path, independent of the table entries
+        prev = spark.read.parquet(snapshots.path(step))
+    snapshots.close()
     state = prev.select(*STATE_SCHEMA.fieldNames())
     if graph.has_null_row:
         # the NULL-node row: NULL after any step, its start rank before one
@@ -672,8 +723,9 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
 
 
 def newest_snapshot(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:
-    """The highest ``step_NNNN`` folder under ``run_dir`` that holds a
-    finished write (its ``_SUCCESS`` marker), or None."""
+    """The highest-numbered ``step_NNNN-...`` snapshot folder under
+    ``run_dir`` that holds a finished write (its ``_SUCCESS`` marker), or
+    None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(run_dir)
@@ -683,10 +735,11 @@ def newest_snapshot(spark: SparkSession, run_dir: str) -> tuple[int, str] | None
     best = None
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("step_") and name[5:].isdigit():
+        digits = name[5:].split("-")[0]
+        if name.startswith("step_") and digits.isdigit() and not name.endswith("-start"):
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
-                k = int(name[5:])
+                k = int(digits)
                 if best is None or k > best[0]:
                     best = (k, status.getPath().toString())
     return best

@@ -22,8 +22,13 @@ def test_top_by_degree_is_take_ordered(spark, data_root):
 
 
 def test_report_has_no_python_and_prunes_registry(spark, data_root):
+    from linkrank import tables
+    from linkrank.operators import providers as P
+    from linkrank.plans import reports as REP
     folder = f"{data_root}/sf0.001"
-    report = Q.provider_report(spark, folder)
+    ranks = tables.rank_state(spark, folder).select("node", "rank")
+    report = REP.provider_report(ranks, P.clean_providers(tables.registry_lines(spark, folder)),
+                                 tables.taxonomy(spark, folder), 750)
     plan = _plan(report)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "TakeOrderedAndProject" in plan
@@ -35,6 +40,25 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "received_at" not in text and "qty" not in text
 
 
+def test_bucketed_snapshot_leaves_one_shuffle_per_step(spark, tmp_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        e = edges_frame(spark, CORE)
+        graph = R.edge_link_graph(spark, e, f"{tmp_dir}/run")
+        start = graph.nodes.select("node", F.lit(0.2).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
+                                   F.lit(None).cast("int").alias("first_null_step"))
+        writer = R.SnapshotWriter(spark, f"{tmp_dir}/run", graph.partitions)
+        _, prev = writer.write(start, 0, R._stat_exprs("compat"))
+        step = R._step_frame(graph, prev, None, 1, 0.85, "compat", 0.0)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        outside_cache = "\n".join(line for line in plan.splitlines() if "REPARTITION_BY_NUM" not in line)
+        assert outside_cache.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in outside_cache
+        writer.close()
+        graph.release()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_step_reuses_link_partitioning(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -18,8 +18,10 @@ def test_resume_from_folder(spark, tmp_dir):
     run_dir = f"{tmp_dir}/cut"
     R.pagerank(spark, edges, run_dir=run_dir)
     # simulate a crash after step 2: the later snapshots never completed
-    for k in (3, 4, 5):
-        shutil.rmtree(os.path.join(local_path(run_dir), f"step_{k:04d}"))
+    base = local_path(run_dir)
+    for name in os.listdir(base):
+        if name.startswith(("step_0003", "step_0004", "step_0005")):
+            shutil.rmtree(os.path.join(base, name))
     assert R.newest_snapshot(spark, run_dir)[0] == 2
     resumed = R.resume_run(spark, run_dir)
     assert resumed.last_step == 5 and [h["iteration"] for h in resumed.history] == [3, 4, 5]
