@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import BROADCAST_ROW_LIMIT
-from linkrank.operators.ranking import DAMPING, MAX_ITER, TOLERANCE, _status, persist_partitioned
+from linkrank.operators.ranking import (DAMPING, MAX_ITER, TOLERANCE, SnapshotWriter, _status,
+                                        persist_partitioned)
 from linkrank.session import scratch_dir
 
 
@@ -83,6 +84,8 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     start.write.mode("overwrite").parquet(f"{run_dir}/step_0000")
     prev = spark.read.parquet(f"{run_dir}/step_0000")
     history = []
+    # snapshots bucketed by (group, node), matching the links' partitioning
+    snapshots = SnapshotWriter(spark, run_dir, parts, keys=tuple(gk) + ("node",))
     try:
         for step in range(1, max_iter + 1):
             params = params_frame(active)
@@ -104,10 +107,9 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
                 F.when(F.col("active"), new_rank).otherwise(F.col("rank")).alias("rank"),
                 F.when(F.col("active"), F.col("rank")).otherwise(F.col("prev_rank")).alias("prev_rank"),
                 F.col("active").alias("_moved"))
-            path = f"{run_dir}/step_{step:04d}"
-            nxt.write.mode("overwrite").parquet(path)
-            prev = spark.read.parquet(path)
+            _, prev = snapshots.write(nxt, step, [F.count(F.lit(1)).alias("rows")])
             both = F.col("rank").isNotNull() & F.col("prev_rank").isNotNull()
+            # one row per group comes back
             stats = prev.where(F.col("_moved")).groupBy(*gk).agg(
                 F.max(F.when(both, F.abs(F.col("rank") - F.col("prev_rank")))).alias("max_delta")).collect()
             deltas = {_key(r): r["max_delta"] for r in stats}
@@ -118,10 +120,11 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
                 history.append({"group": key, "iteration": step, "max_delta": d, "status": status})
                 if status != "continue":
                     active[key] = False
-            prev = prev.drop("_moved")
             if not any(active.values()):
                 break
+        prev = spark.read.parquet(snapshots.path(step))
     finally:
+        snapshots.close()
         cold.unpersist()
     null_rows = nodes.where(F.col("node").isNull()).select(*gk, "node", F.lit(None).cast("double").alias("rank"))
     ranks = prev.select(*gk, "node", "rank").unionByName(null_rows)

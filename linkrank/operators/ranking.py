@@ -408,10 +408,11 @@ class SnapshotWriter:
     snapshots are plain Parquet.
     """
 
-    def __init__(self, spark: SparkSession, run_dir: str, buckets: int):
+    def __init__(self, spark: SparkSession, run_dir: str, buckets: int, keys: tuple = ("node",)):
         self.spark = spark
         self.run_dir = run_dir
         self.buckets = buckets
+        self.keys = list(keys)
         self.token = uuid.uuid4().hex[:10]
         self.tables: list[str] = []
         self.bucketed = True
@@ -426,7 +427,7 @@ class SnapshotWriter:
         if self.bucketed:
             name = f"linkrank_{self.token}_step_{step:04d}"
             try:
-                observed.write.mode("overwrite").bucketBy(self.buckets, "node") \
+                observed.write.mode("overwrite").bucketBy(self.buckets, *self.keys) \
                     .option("path", path).saveAsTable(name)
                 self.tables.append(name)
                 return obs.get, self.spark.table(name)
