@@ -576,3 +576,35 @@ def approx_top_referred(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_pagerank_standard(spark: SparkSession, base_dir: str) -> DataFrame:
     from linkrank.operators import approx as A
     return A.bounded_pagerank_standard(spark, _edges(spark, base_dir)).ranks
+
+
+# ---------------------------------------------------------------------------
+# further referral analyses
+
+
+def referral_reciprocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider pairs that refer to each other: one row per unordered pair
+    ``a < b`` with referral rows in both directions, and the row counts of
+    each direction.  Self-loops are not pairs."""
+    e = _edges(spark, base_dir).where(F.col("dst").isNotNull() & F.col("src").isNotNull()
+                                      & (F.col("dst") != F.col("src")))
+    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("rows"))
+    forward = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("rows").alias("a_to_b"))
+    backward = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("a"), F.col("src").alias("b"), F.col("rows").alias("b_to_a"))
+    # both sides are keyed by the unique pair, so no key can be hot
+    return forward.join(backward, ["a", "b"]).select("a", "b", "a_to_b", "b_to_a")
+
+
+def rank_movers_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month rank change of every provider ranked in a month:
+    its rank, its rank in the previous calendar month (NULL when it had no
+    rank then) and the change."""
+    from linkrank.operators.grouped import grouped_pagerank
+    ref = tables.referrals(spark, base_dir).select("period", "dst", "src")
+    ranks = grouped_pagerank(spark, ref, ["period"]).ranks.where(
+        F.col("node").isNotNull() & F.col("rank").isNotNull())
+    before = ranks.select(F.add_months("period", 1).alias("period"), "node", F.col("rank").alias("prev_rank"))
+    return ranks.join(before, ["period", "node"], "left").select(
+        "period", "node", "rank", "prev_rank", (F.col("rank") - F.col("prev_rank")).alias("change"))

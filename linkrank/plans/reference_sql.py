@@ -396,7 +396,22 @@ TOP_RANKED_BY_SPECIALTY_SQL = _top_active(
     "JOIN (SELECT code, min(classification) AS classification FROM taxonomy GROUP BY code) c ON a.taxonomy_code = c.code",
     ", c.classification")
 
+REFERRAL_RECIPROCITY_SQL = """
+WITH p AS (SELECT src, dst, count(*) AS rows FROM referrals
+           WHERE dst IS NOT NULL AND src IS NOT NULL AND dst <> src GROUP BY src, dst)
+SELECT f.src AS a, f.dst AS b, f.rows AS a_to_b, r.rows AS b_to_a
+FROM p f JOIN p r ON f.src = r.dst AND f.dst = r.src WHERE f.src < f.dst
+"""
+
+RANK_MOVERS_BY_PERIOD_SQL = compat_rank_ctes("SELECT period, dst, src FROM referrals", group=("period",)) + """,
+m AS (SELECT period, node, rank FROM final WHERE node IS NOT NULL AND rank IS NOT NULL)
+SELECT m.period, m.node, m.rank, p.rank AS prev_rank, m.rank - p.rank AS change
+FROM m LEFT JOIN m p ON p.node = m.node AND p.period + INTERVAL 1 MONTH = m.period
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "referral_reciprocity": REFERRAL_RECIPROCITY_SQL,
+    "rank_movers_by_period": RANK_MOVERS_BY_PERIOD_SQL,
     "clean_providers": CLEAN_PROVIDERS_SQL,
     "clean_providers_quoted": CLEAN_PROVIDERS_QUOTED_SQL,
     "ingest_registry": INGEST_REGISTRY_SQL,
