@@ -4,8 +4,8 @@ The registry arrives as raw comma-separated lines with every value in double
 quotes.  Two extractions are offered:
 
 * :func:`clean_providers` splits on every comma, ignoring quotes, and then
-  deletes the quote characters -- the historical behaviour, under which a
-  comma inside a quoted name shifts every later field;
+  deletes the quote characters -- the simple split, under which a comma
+  inside a quoted name shifts every later field;
 * :func:`clean_providers_quoted` parses quotes properly.
 
 Both keep one row per non-empty line and never trim or change case.

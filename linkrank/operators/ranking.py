@@ -2,7 +2,7 @@
 
 Two update rules are offered.
 
-``compat`` (the default) is the rule of the original referral-ranking job:
+``compat`` (the default) is the referral-ranking rule:
 
 * the state holds one row per distinct source (NULL sources form one extra
   row, not counted in ``N``); ``N`` is the number of distinct non-null
