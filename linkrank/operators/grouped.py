@@ -7,20 +7,26 @@ of DataFrame steps.  Twenty-four monthly runs therefore cost five steps, not
 one hundred and twenty, and every step is a single distributed join and
 aggregation keyed by ``(group, node)``.
 
-Only per-group statistics (one row per group) come back to the driver.
-Groups that have stopped keep their last ranks unchanged.
+The layout follows the single-run loop: links partitioned by
+``(group, src)`` and persisted, hub sources (more links than an average
+partition) split off against a broadcast of their ranks, and snapshots
+bucketed by ``(group, node)``.  Only per-group statistics (one row per
+group) come back to the driver.  Groups that have stopped keep their last
+ranks unchanged.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import ranking as R
 from linkrank.operators.graph import BROADCAST_ROW_LIMIT
-from linkrank.operators.ranking import (DAMPING, MAX_ITER, TOLERANCE, SnapshotWriter, _status,
-                                        persist_partitioned)
+from linkrank.operators.ranking import DAMPING, MAX_ITER, TOLERANCE, SnapshotWriter, _status, persist_partitioned
 from linkrank.session import scratch_dir
 
 
@@ -31,6 +37,14 @@ class GroupedRun:
     run_dir: str
 
 
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[f"{prefix}{c}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *, src: str = "src",
                      dst: str = "dst", damping: float = DAMPING, tol: float = TOLERANCE,
                      max_iter: int = MAX_ITER, run_dir: str | None = None) -> GroupedRun:
@@ -38,11 +52,28 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     row of every group (a group's NULL sources form its NULL-node row)."""
     run_dir = run_dir or scratch_dir(spark, "rank-grouped")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(*group, F.col(src).alias("src"), F.col(dst).alias("dst"))
     gk = list(group)
+    e = edges.select(*gk, F.col(src).alias("src"), F.col(dst).alias("dst"))
 
-    e.select(*gk, F.col("src").alias("node")).distinct().write.mode("overwrite").parquet(f"{run_dir}/nodes")
+    # distinct (group, src, dst) pairs; NULL targets stay so every source
+    # keeps its state row
+    pairs = (e.groupBy(*gk, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    has_dst = F.col("dst").isNotNull()
+    per_src = pairs.groupBy(*gk, "src").agg(F.sum(F.when(has_dst, F.col("mult"))).alias("outdeg"),
+                                            F.count_if(has_dst).alias("k"))
+    obs = Observation("grouped-nodes")
+    per_src.observe(obs, F.sum("k").alias("total"), F.max("k").alias("max_k")) \
+        .withColumnRenamed("src", "node").write.mode("overwrite").parquet(f"{run_dir}/nodes")
+    stats = obs.get
     nodes = spark.read.parquet(f"{run_dir}/nodes")
+    outdeg = nodes.select(*[F.col(c).alias(f"o_{c}") for c in gk], F.col("node").alias("o_src"), "outdeg")
+    links = pairs.where(has_dst).join(outdeg, _null_safe(pairs, outdeg, gk + ["src"], "o_")) \
+        .select(*gk, "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
+    links.write.mode("overwrite").parquet(f"{run_dir}/links")
+    pairs.unpersist()
+    links = spark.read.parquet(f"{run_dir}/links")
+
     params_rows = (nodes.groupBy(*gk)
                    .agg(F.count("node").alias("n"), (F.count(F.lit(1)) > F.count("node")).alias("has_null"))
                    .collect())
@@ -52,6 +83,9 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
         return GroupedRun(ranks=empty, history=[], run_dir=run_dir)
     schema = nodes.select(*gk).schema
 
+    def _key(r) -> tuple:
+        return tuple(r[c] for c in gk)
+
     def params_frame(active: dict) -> DataFrame:
         rows = [tuple(r[c] for c in gk) + (float(r["n"]), bool(r["has_null"]), bool(active[_key(r)]))
                 for r in params_rows]
@@ -60,32 +94,32 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
         # one row per group; broadcast only when the group count is small
         return F.broadcast(df) if len(rows) <= BROADCAST_ROW_LIMIT else df
 
-    def _key(r) -> tuple:
-        return tuple(r[c] for c in gk)
-
-    pairs = (e.where(F.col("dst").isNotNull()).groupBy(*gk, "src", "dst")
-             .agg(F.count(F.lit(1)).cast("double").alias("mult")))
-    outdeg = pairs.groupBy(*[F.col(c).alias(f"o_{c}") for c in gk + ["src"]]).agg(F.sum("mult").alias("outdeg"))
-    cond = None
-    for c in gk + ["src"]:
-        term = pairs[c].eqNullSafe(outdeg[f"o_{c}"])
-        cond = term if cond is None else cond & term
-    pairs.join(outdeg, cond).select(*gk, "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")) \
-        .write.mode("overwrite").parquet(f"{run_dir}/links")
-    links = spark.read.parquet(f"{run_dir}/links")
-    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).repartition(parts, *gk, "src"))
+    # hub sources, as in the single-run loop: at most one per partition
+    non_null = links.where(F.col("src").isNotNull())
+    threshold = max(R.MIN_HUB_LINKS, math.ceil((stats["total"] or 0) / max(parts, 1)))
+    hub = hub_keys = None
+    persisted = []
+    if (stats["max_k"] or 0) >= threshold:
+        hub_keys = nodes.where(F.col("k") >= threshold).select(*gk, F.col("node").alias("src")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        cold = non_null.join(F.broadcast(hub_keys), gk + ["src"], "left_anti")
+        hub = non_null.join(F.broadcast(hub_keys), gk + ["src"], "left_semi").repartition(parts) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        persisted += [hub_keys, hub]
+    else:
+        cold = non_null
+    cold = persist_partitioned(spark, cold.repartition(parts, *gk, "src"))
+    persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select(*gk, "dst", "share")
 
     active = {_key(r): True for r in params_rows}
-    steps_done = {_key(r): 0 for r in params_rows}
     params = params_frame(active)
-    start = nodes.where(F.col("node").isNotNull()).join(params, gk).select(
+    prev = nodes.where(F.col("node").isNotNull()).join(params, gk).select(
         *gk, "node", (F.lit(1.0) / F.col("n")).alias("rank"), F.lit(None).cast("double").alias("prev_rank"))
-    start.write.mode("overwrite").parquet(f"{run_dir}/step_0000")
-    prev = spark.read.parquet(f"{run_dir}/step_0000")
     history = []
     # snapshots bucketed by (group, node), matching the links' partitioning
     snapshots = SnapshotWriter(spark, run_dir, parts, keys=tuple(gk) + ("node",))
+    step = 0
     try:
         for step in range(1, max_iter + 1):
             params = params_frame(active)
@@ -93,6 +127,10 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
             sending = live.where(F.col("rank").isNotNull()).select(*gk, F.col("node").alias("src"),
                                                                    F.col("rank").alias("r"))
             flows = cold.join(sending, gk + ["src"]).select(*gk, "dst", (F.col("r") * F.col("share")).alias("c"))
+            if hub is not None:
+                hub_ranks = sending.join(F.broadcast(hub_keys), gk + ["src"], "left_semi")
+                flows = flows.unionByName(hub.join(F.broadcast(hub_ranks), gk + ["src"])
+                                          .select(*gk, "dst", (F.col("r") * F.col("share")).alias("c")))
             if step == 1:
                 # the NULL-source row sends its start rank 1/N once; after a
                 # step it has received nothing and is NULL
@@ -110,12 +148,11 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
             _, prev = snapshots.write(nxt, step, [F.count(F.lit(1)).alias("rows")])
             both = F.col("rank").isNotNull() & F.col("prev_rank").isNotNull()
             # one row per group comes back
-            stats = prev.where(F.col("_moved")).groupBy(*gk).agg(
+            stats_rows = prev.where(F.col("_moved")).groupBy(*gk).agg(
                 F.max(F.when(both, F.abs(F.col("rank") - F.col("prev_rank")))).alias("max_delta")).collect()
-            deltas = {_key(r): r["max_delta"] for r in stats}
+            deltas = {_key(r): r["max_delta"] for r in stats_rows}
             for key in [k for k, a in active.items() if a]:
                 d = deltas.get(key)
-                steps_done[key] = step
                 status = _status(d, tol, step, max_iter)
                 history.append({"group": key, "iteration": step, "max_delta": d, "status": status})
                 if status != "continue":
@@ -125,7 +162,8 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
         prev = spark.read.parquet(snapshots.path(step))
     finally:
         snapshots.close()
-        cold.unpersist()
+        for df in persisted:
+            df.unpersist()
     null_rows = nodes.where(F.col("node").isNull()).select(*gk, "node", F.lit(None).cast("double").alias("rank"))
     ranks = prev.select(*gk, "node", "rank").unionByName(null_rows)
     return GroupedRun(ranks=ranks, history=history, run_dir=run_dir)

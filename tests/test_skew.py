@@ -31,3 +31,19 @@ def test_hub_split_gives_same_ranks(spark, monkeypatch, mode):
             assert got[node] is None
         else:
             assert abs(got[node] - value) <= 1e-12 * max(1.0, abs(value)), node
+
+
+def test_grouped_hub_split_gives_same_ranks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from linkrank.operators.grouped import grouped_pagerank
+    edges = _hub_graph(spark)
+    monthly = edges.withColumn("g", F.when(F.col("dst").endswith("3"), F.lit(2)).otherwise(F.lit(1)))
+    plain = {(r["g"], r["node"]): r["rank"] for r in grouped_pagerank(spark, monthly, ["g"], tol=0).ranks.collect()}
+    monkeypatch.setattr(R, "MIN_HUB_LINKS", 100)
+    split = {(r["g"], r["node"]): r["rank"] for r in grouped_pagerank(spark, monthly, ["g"], tol=0).ranks.collect()}
+    assert split.keys() == plain.keys()
+    for key, value in plain.items():
+        assert (split[key] is None) == (value is None), key
+        if value is not None:
+            assert abs(split[key] - value) <= 1e-12 * max(1.0, abs(value)), key
