@@ -99,14 +99,31 @@ def merge_providers(current: DataFrame, updates: DataFrame) -> DataFrame:
                              .unionByName(updates.select(*PROVIDER_VERSION_COLUMNS)))
 
 
+# The version of a feed row packed into one decimal: received_at in
+# microseconds, then qty shifted to be positive, with 0 for a NULL qty.  The
+# packing orders exactly as (received_at, qty NULL lowest), and a single
+# decimal max runs as a hash aggregate.
+_QTY_SPAN = 1 << 33
+_QTY_SHIFT = (1 << 31) + 1
+
+
+def _pack(received_at, qty):
+    q = F.coalesce(qty.cast("decimal(38,0)") + F.lit(_QTY_SHIFT), F.lit(0).cast("decimal(38,0)"))
+    return F.unix_micros(received_at).cast("decimal(38,0)") * F.lit(_QTY_SPAN) + q
+
+
 def current_referrals(referrals: DataFrame) -> DataFrame:
     """One row per exact (dst, src, period) with both ends non-null: the row
     with the latest ``received_at``, then the largest ``qty`` (NULL lowest)."""
     valid = referrals.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
     best = valid.groupBy("dst", "src", "period").agg(
-        F.max(F.struct(F.col("received_at").alias("received_at"), F.col("qty").alias("qty"))).alias("v"))
-    return best.select("dst", "src", "period", F.col("v.qty").alias("qty"),
-                       F.col("v.received_at").alias("received_at"))
+        F.max(_pack(F.col("received_at"), F.col("qty"))).alias("v"))
+    micros = F.floor(F.col("v") / F.lit(_QTY_SPAN))
+    q = F.col("v") - micros * F.lit(_QTY_SPAN)
+    return best.select(
+        "dst", "src", "period",
+        F.when(q == 0, F.lit(None)).otherwise(q - F.lit(_QTY_SHIFT)).cast("int").alias("qty"),
+        F.timestamp_micros(micros.cast("bigint")).alias("received_at"))
 
 
 def merge_referrals(current: DataFrame, batch: DataFrame) -> DataFrame:
