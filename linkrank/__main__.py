@@ -19,7 +19,6 @@ import argparse
 from linkrank.operators import ranking as R
 from linkrank.plans import reports as REP
 from linkrank.session import build_session
-from linkrank.sources import text as io
 
 
 def parse_args(argv=None) -> argparse.Namespace:
