@@ -541,14 +541,19 @@ def _empty_run(spark: SparkSession, run_dir: str) -> RankRun:
 
 
 def edge_link_graph(spark: SparkSession, edges: DataFrame, run_dir: str, *, src: str = "src",
-                    dst: str = "dst", mode: str = "compat") -> LinkGraph:
-    """The link graph of an edge list, built once for one or more runs."""
-    e = _edges(edges, src, dst)
+                    dst: str = "dst", mode: str = "compat", multiplicity: str | None = None) -> LinkGraph:
+    """The link graph of an edge list, built once for one or more runs.
+
+    ``multiplicity`` names a column holding how many edge rows each input
+    row stands for (a pre-counted pair table); by default every row is one.
+    """
+    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
+                     (F.col(multiplicity) if multiplicity else F.lit(1)).cast("double").alias("_m"))
     if mode == "standard":
         e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     # one shuffle of the edges: distinct (src, dst) pairs with multiplicity;
     # NULL targets stay as pairs so that every source keeps a state row
-    pairs = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+    pairs = (e.groupBy("src", "dst").agg(F.sum("_m").alias("mult"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     per_src = source_stats(pairs)
     if mode == "compat":
@@ -597,14 +602,16 @@ def _check(mode: str, damping: float, max_iter: int) -> None:
 def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: str = "dst",
              damping: float = DAMPING, tol: float = TOLERANCE, max_iter: int = MAX_ITER,
              mode: str = "compat", scale_tol: bool = False, run_dir: str | None = None,
-             early_stop: ContractionStop | None = None) -> RankRun:
+             early_stop: ContractionStop | None = None, multiplicity: str | None = None) -> RankRun:
     """Rank the nodes of an edge list; see the module docstring for the two
-    rules.  ``scale_tol`` divides the tolerance by the node count.  Returns a
-    :class:`RankRun`; with no usable edge the run has no steps and no ranks.
+    rules.  ``scale_tol`` divides the tolerance by the node count;
+    ``multiplicity`` names a column of row counts for a pre-counted pair
+    table.  Returns a :class:`RankRun`; with no usable edge the run has no
+    steps and no ranks.
     """
     _check(mode, damping, max_iter)
     run_dir = run_dir or scratch_dir(spark, f"rank-{mode}")
-    graph = edge_link_graph(spark, edges, run_dir, src=src, dst=dst, mode=mode)
+    graph = edge_link_graph(spark, edges, run_dir, src=src, dst=dst, mode=mode, multiplicity=multiplicity)
     try:
         return run_on_graph(spark, graph, run_dir, damping=damping, tol=tol, max_iter=max_iter, mode=mode,
                             scale_tol=scale_tol, early_stop=early_stop)
