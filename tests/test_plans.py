@@ -87,3 +87,20 @@ def test_adjacency_keeps_null_targets(spark):
     e = edges_frame(spark, "B,A\n,A\nA,")
     rows = {r["node"]: sorted(r["neighbors"], key=lambda x: (x is None, x)) for r in G.adjacency(e).collect()}
     assert rows == {"A": ["B", None], None: ["A"]}
+
+
+def test_step_plan_does_not_grow(spark, tmp_dir):
+    e = edges_frame(spark, CORE)
+    graph = R.edge_link_graph(spark, e, f"{tmp_dir}/run")
+    writer = R.SnapshotWriter(spark, f"{tmp_dir}/run", graph.partitions)
+    prev = graph.nodes.select("node", F.lit(0.2).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
+                              F.lit(None).cast("int").alias("first_null_step"))
+    sizes = []
+    for step in range(1, 5):
+        frame = R._step_frame(graph, prev, None, step, 0.85, "compat", 0.0)
+        if step > 1:
+            sizes.append(len(frame._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+        _, prev = writer.write(frame, step, R._stat_exprs("compat"))
+    writer.close()
+    graph.release()
+    assert len(set(sizes)) == 1, sizes
