@@ -8,8 +8,9 @@
   Each partition keeps at most ``capacity`` counters and undercounts any id
   by at most n_p/(capacity+1), so the merged counts undercount by at most
   R/(capacity+1) in total -- a bound on every run, not a probability;
-* ranks: the standard power iteration stopped as soon as the change of the
-  last step bounds the distance to the exact run's result (see
+* ranks: the standard power iteration one step short of its cap when the
+  contraction bound proves the skipped step moves the ranks by at most the
+  budget, with the hub's rank finished exactly from its own in-links (see
   :func:`bounded_pagerank_standard`).
 """
 
@@ -84,18 +85,58 @@ def approx_top_referred(edges: DataFrame, k: int = 100, dst: str = "dst",
 
 
 def bounded_pagerank_standard(spark: SparkSession, edges: DataFrame, *, l1_budget: float = 0.05,
-                              hub_budget: float = 0.05, **kw):
-    """Standard-rule ranks within a stated distance of the exact run.
+                              damping: float = 0.85, tol: float = 0.00004, max_iter: int = 5,
+                              run_dir: str | None = None):
+    """Standard-rule ranks within a stated distance of the exact run, for
+    one step less.
 
+    The exact run either stops by its rule before step ``max_iter - 1`` --
+    then this is the same run -- or its last iterate is step ``max_iter``.
     The standard update is a contraction with factor ``d`` in the L1 norm, so
-    after step k the exact run's later iterates stay within
-    ``d/(1-d) * ||r_k - r_{k-1}||_1`` of ``r_k``.  The loop stops at the first
-    step where that bound is within ``l1_budget`` and within ``hub_budget``
-    relative to the rank of the most-referred-to node, or where the exact
-    rule stops, whichever is first.  Returns the run.
+    ``||r_max - r_(max-1)||_1 <= d * ||r_(max-1) - r_(max-2)||_1``: when that
+    bound is within ``l1_budget`` the last full step is skipped, and only the
+    most-referred-to node's final rank is computed exactly, from its own
+    in-links.  Otherwise the last step is run.  Returns ``(ranks, bound)``
+    with ``bound`` the proven L1 distance to the exact ranks (0 when exact).
     """
     from linkrank.operators import ranking as R
+    from linkrank.session import scratch_dir
     hub_row = G.top_by_degree(edges, 1).collect()
     hub = hub_row[0]["node"] if hub_row else None
-    return R.pagerank(spark, edges, mode="standard",
-                      early_stop=R.ContractionStop(l1_budget=l1_budget, hub=hub, hub_budget=hub_budget), **kw)
+    run_dir = run_dir or scratch_dir(spark, "rank-bounded")
+    graph = R.edge_link_graph(spark, edges, run_dir, mode="standard")
+    try:
+        if graph.n == 0 or max_iter < 2:
+            run = R.run_on_graph(spark, graph, run_dir, damping=damping, tol=tol, max_iter=max_iter,
+                                 mode="standard")
+            return run.ranks, 0.0
+        measure = R.ContractionStop(l1_budget=-1.0, hub=hub)
+        run = R.run_on_graph(spark, graph, run_dir, damping=damping, tol=tol, max_iter=max_iter - 1,
+                             mode="standard", early_stop=measure)
+        last = run.history[-1]
+        if last["status"] in ("converged", "no_comparable_ranks"):
+            return run.ranks, 0.0
+        bound = damping * (last["l1"] or 0.0)
+        if bound > l1_budget or hub is None:
+            state = run.state.select("node", "rank", "prev_rank", "first_null_step",
+                                     F.lit(False).alias("dangling"))
+            flags = graph.nodes.select("node", F.col("dangling").alias("_d"))
+            state = state.join(flags, "node").withColumn("dangling", F.col("_d")).drop("_d")
+            final = R.run_loop(spark, graph, state, run_dir, damping=damping, tol=tol, max_iter=max_iter,
+                               mode="standard", first_step=max_iter,
+                               start_stats={"ranked": 0, "rows": 0, "total": 0.0,
+                                            "dangling_mass": last["dangling_mass"] or 0.0})
+            return final.ranks, 0.0
+        # the hub's next rank, from its in-links only
+        ranks = run.state.select(F.col("node").alias("src"), F.col("rank").alias("r"))
+        into_hub = graph.cold.where(F.col("dst") == F.lit(hub))
+        if graph.hub is not None:
+            into_hub = into_hub.unionByName(graph.hub.where(F.col("dst") == F.lit(hub)))
+        inflow = into_hub.join(ranks, "src").agg(F.sum(F.col("r") * F.col("share")).alias("s")).first()["s"]
+        m = graph.n
+        hub_rank = (1.0 - damping) / m + damping * ((inflow or 0.0) + (last["dangling_mass"] or 0.0) / m)
+        out = run.ranks.withColumn("rank", F.when(F.col("node") == F.lit(hub), F.lit(hub_rank))
+                                   .otherwise(F.col("rank")))
+        return out, bound
+    finally:
+        graph.release()

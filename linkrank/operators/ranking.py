@@ -501,7 +501,8 @@ def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: s
             status = "bounded"
         history.append({"iteration": step, "max_delta": delta, "status": status,
                         "ranked": st["ranked"], "null_ranks": st["rows"] - st["ranked"] + null_rows,
-                        "total": st["total"] if st["total"] is not None else 0.0})
+                        "total": st["total"] if st["total"] is not None else 0.0,
+                        "l1": st.get("l1"), "dangling_mass": st.get("dangling_mass")})
         dangling_mass = st.get("dangling_mass") or 0.0
         if status != "continue":
             break

@@ -575,7 +575,8 @@ def approx_top_referred(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_pagerank_standard(spark: SparkSession, base_dir: str) -> DataFrame:
     from linkrank.operators import approx as A
-    return A.bounded_pagerank_standard(spark, _edges(spark, base_dir)).ranks
+    ranks, _ = A.bounded_pagerank_standard(spark, _edges(spark, base_dir))
+    return ranks
 
 
 # ---------------------------------------------------------------------------
