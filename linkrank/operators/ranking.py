@@ -204,12 +204,14 @@ def persist_partitioned(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def source_stats(pairs: DataFrame) -> DataFrame:
     """Per source of ``(src, dst, mult)`` pairs (``dst`` may be NULL): the
-    out-degree (edge rows with a non-null target) and ``k``, its number of
-    distinct non-null targets, i.e. its rows in the link table."""
+    out-degree (edge rows with a non-null target), ``k``, its number of
+    distinct non-null targets (its rows in the link table), and
+    ``null_targets``, its edge rows with a NULL target."""
     has_dst = F.col("dst").isNotNull()
     return pairs.groupBy(F.col("src").alias("node")).agg(
         F.sum(F.when(has_dst, F.col("mult"))).alias("outdeg"),
-        F.count_if(has_dst).alias("k"))
+        F.count_if(has_dst).alias("k"),
+        F.coalesce(F.sum(F.when(~has_dst, F.col("mult"))), F.lit(0.0)).alias("null_targets"))
 
 
 def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, work_dir: str,
@@ -235,7 +237,7 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
     outdeg = all_nodes.select(F.col("node").alias("o_src"), "outdeg")
     links = (pairs.where(F.col("dst").isNotNull())
              .join(outdeg, pairs["src"].eqNullSafe(outdeg["o_src"]))
-             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")))
+             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "mult"))
     links.write.mode("overwrite").parquet(f"{work_dir}/links")
     links = spark.read.parquet(f"{work_dir}/links")
     non_null = links.where(F.col("src").isNotNull())
@@ -250,12 +252,13 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
     if (stats["max_k"] or 0) >= threshold:
         hub_nodes = all_nodes.where(F.col("k") >= threshold).select(F.col("node").alias("src")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        cold = non_null.join(F.broadcast(hub_nodes), "src", "left_anti")
-        hub = non_null.join(F.broadcast(hub_nodes), "src", "left_semi").repartition(partitions) \
+        cold = non_null.select("src", "dst", "share").join(F.broadcast(hub_nodes), "src", "left_anti")
+        hub = non_null.select("src", "dst", "share").join(F.broadcast(hub_nodes), "src", "left_semi") \
+            .repartition(partitions) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         persisted += [hub_nodes, hub]
     else:
-        cold = non_null
+        cold = non_null.select("src", "dst", "share")
     cold = persist_partitioned(spark, cold.repartition(partitions, "src"))
     persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select("dst", "share")
@@ -558,13 +561,14 @@ def edge_link_graph(spark: SparkSession, edges: DataFrame, run_dir: str, *, src:
              .persist(StorageLevel.MEMORY_AND_DISK))
     per_src = source_stats(pairs)
     if mode == "compat":
-        nodes = per_src.select("node", F.lit(False).alias("dangling"), "outdeg", "k")
+        nodes = per_src.select("node", F.lit(False).alias("dangling"), "outdeg", "k", "null_targets")
     else:
         targets = pairs.select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("outdeg"),
                                F.lit(None).cast("bigint").alias("k"))
         nodes = (per_src.select("node", "outdeg", "k").unionByName(targets)
                  .groupBy("node").agg(F.max("outdeg").alias("outdeg"), F.max("k").alias("k"))
-                 .select("node", F.col("outdeg").isNull().alias("dangling"), "outdeg", "k"))
+                 .select("node", F.col("outdeg").isNull().alias("dangling"), "outdeg", "k",
+                         F.lit(0.0).alias("null_targets")))
     try:
         graph = build_link_graph(spark, pairs, nodes, run_dir)
     finally:
@@ -642,7 +646,7 @@ def state_link_graph(spark: SparkSession, state: DataFrame, run_dir: str) -> tup
     pairs = (state.select(F.col("node").alias("src"), F.explode_outer("neighbors").alias("dst"))
              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
              .persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = source_stats(pairs).select("node", F.lit(False).alias("dangling"), "outdeg", "k")
+    nodes = source_stats(pairs).select("node", F.lit(False).alias("dangling"), "outdeg", "k", "null_targets")
     try:
         graph = build_link_graph(spark, pairs, nodes, run_dir)
     finally:
@@ -718,7 +722,8 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
                            start={"iteration": step, "max_delta": d, "status": "finished", "ranked": None,
                                   "null_ranks": None, "total": None},
                            last_step=step, n=n, run_dir=run_dir)
-    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).repartition(partitions, "src"))
+    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).select("src", "dst", "share")
+                               .repartition(partitions, "src"))
     graph = LinkGraph(cold=cold, hub=None, hub_nodes=None,
                       null_links=links.where(F.col("src").isNull()).select("dst", "share"),
                       nodes=nodes.where(F.col("node").isNotNull()), n=n, has_null_row=has_null,
@@ -731,24 +736,59 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
         graph.release()
 
 
+def run_snapshot(spark: SparkSession, run_dir: str, step: int | None = None) -> DataFrame:
+    """The state after ``step`` (the newest complete one by default) in the
+    step layout ``node, rank, neighbors, prev_rank``.
+
+    Snapshots store ranks only; the neighbour lists are rebuilt from the
+    run's link table, one element per edge row: repeats come back from the
+    stored multiplicities and NULL targets from each node's count of them.
+    Element order is not defined.
+    """
+    if step is None:
+        newest = newest_snapshot(spark, run_dir)
+        if newest is None:
+            raise FileNotFoundError(f"no complete snapshot under {run_dir}")
+        step, path = newest
+    else:
+        path = next(p for k, p in _snapshots(spark, run_dir) if k == step)
+    snap = spark.read.parquet(path).select("node", "rank", "prev_rank")
+    links = spark.read.parquet(f"{run_dir}/links")
+    nodes = spark.read.parquet(f"{run_dir}/nodes")
+    lists = links.groupBy(F.col("src").alias("l_node")).agg(
+        F.flatten(F.collect_list(F.array_repeat("dst", F.col("mult").cast("int")))).alias("targets"))
+    nulls = nodes.select(F.col("node").alias("n_node"),
+                         F.array_repeat(F.lit(None).cast("string"), F.col("null_targets").cast("int")).alias("nulls"))
+    adj = nulls.join(lists, nulls["n_node"].eqNullSafe(lists["l_node"]), "left").select(
+        F.col("n_node").alias("a_node"),
+        F.concat(F.coalesce("targets", F.array().cast("array<string>")), F.col("nulls")).alias("neighbors"))
+    # the NULL-node row of a run has its own saved form: NULL rank after a step
+    if step > 0:
+        null_row = nodes.where(F.col("node").isNull()).select(
+            "node", F.lit(None).cast("double").alias("rank"), F.lit(None).cast("double").alias("prev_rank"))
+        snap = snap.unionByName(null_row)
+    return snap.join(adj, snap["node"].eqNullSafe(adj["a_node"]), "left") \
+        .select("node", "rank", "neighbors", "prev_rank")
+
+
+def _snapshots(spark: SparkSession, run_dir: str) -> list[tuple[int, str]]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(run_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            digits = name[5:].split("-")[0]
+            if name.startswith("step_") and digits.isdigit() and not name.endswith("-start") \
+                    and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((int(digits), status.getPath().toString()))
+    return sorted(found)
+
+
 def newest_snapshot(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:
     """The highest-numbered ``step_NNNN-...`` snapshot folder under
     ``run_dir`` that holds a finished write (its ``_SUCCESS`` marker), or
     None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(run_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        digits = name[5:].split("-")[0]
-        if name.startswith("step_") and digits.isdigit() and not name.endswith("-start"):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                k = int(digits)
-                if best is None or k > best[0]:
-                    best = (k, status.getPath().toString())
-    return best
+    found = _snapshots(spark, run_dir)
+    return found[-1] if found else None

@@ -35,3 +35,19 @@ def test_resume_from_folder(spark, tmp_dir):
     assert again.last_step == 5 and again.history == []
     metrics = spark.read.text(f"{run_dir}/metrics").where("metric = 'max_delta'").count()
     assert metrics == 5
+
+
+def test_snapshot_view_has_neighbour_lists(spark, tmp_dir):
+    from test_ranking_fixtures import NULL_ENDS
+    edges = edges_frame(spark, CORE.strip() + "\n" + NULL_ENDS.strip())
+    run_dir = f"{tmp_dir}/run"
+    run = R.pagerank(spark, edges, run_dir=run_dir, tol=0, max_iter=2)
+    view = {r["node"]: r for r in R.run_snapshot(spark, run_dir).collect()}
+    assert set(view) == {r["node"] for r in run.ranks.collect()}
+    assert sorted(view["A"]["neighbors"], key=lambda x: (x is None, x)) == ["B", "B", "C", "C", None]
+    assert sorted(view["B"]["neighbors"]) == ["A", "B", "C"]
+    assert view[None]["neighbors"] == ["A"] and view[None]["rank"] is None
+    ranks = {r["node"]: r["rank"] for r in run.ranks.collect()}
+    assert all(view[k]["rank"] == v for k, v in ranks.items())
+    first = {r["node"]: r["prev_rank"] for r in R.run_snapshot(spark, run_dir, step=2).collect()}
+    assert first["A"] is not None
