@@ -8,6 +8,7 @@ by default a fresh folder under the cluster's checkpoint directory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,11 +227,15 @@ def ingest_registry(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Quote-aware typed provider rows; headers, blank and short lines go to
     a quarantine with their file and a reason."""
     out = _out(spark, out_dir, "ingest-registry")
-    parsed = M.parse_registry(tables.registry_lines(spark, base_dir))
-    parsed.where(F.col("reason").isNull()).select(*INGEST_REGISTRY_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/providers")
-    parsed.where(F.col("reason").isNotNull()).select("source_file", "line", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    # the registry is parsed once and kept for its two outputs
+    parsed = M.parse_registry(tables.registry_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(F.col("reason").isNull()).select(*INGEST_REGISTRY_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{out}/providers")
+        parsed.where(F.col("reason").isNotNull()).select("source_file", "line", "reason") \
+            .write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/providers")
 
 
@@ -267,16 +272,17 @@ def upsert_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def ingest_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid feed rows (both ends non-null) stored partitioned by period;
-    the others go to a quarantine with a reason.  A rerun replaces both."""
+    the others go to a quarantine with a reason.  One pass over the feed
+    writes both, as the ``status=valid`` and ``status=quarantine`` halves of
+    one output; a rerun replaces both."""
     out = _out(spark, out_dir, "ingest-referrals")
     ref = tables.referrals(spark, base_dir).select("dst", "src", "qty", "period", "received_at")
-    ok = F.col("dst").isNotNull() & F.col("src").isNotNull()
-    ref.where(ok).write.mode("overwrite").partitionBy("period").parquet(f"{out}/edges")
-    ref.where(~ok).withColumn(
-        "reason", F.when(F.col("dst").isNull() & F.col("src").isNull(), "null_dst_and_src")
-                   .when(F.col("dst").isNull(), "null_dst").otherwise("null_src")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/edges").select(
+    reason = (F.when(F.col("dst").isNull() & F.col("src").isNull(), "null_dst_and_src")
+              .when(F.col("dst").isNull(), "null_dst").when(F.col("src").isNull(), "null_src"))
+    ref.withColumn("reason", reason) \
+       .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")) \
+       .write.mode("overwrite").partitionBy("status", "period").parquet(f"{out}/feed")
+    return spark.read.parquet(f"{out}/feed/status=valid").select(
         "dst", "src", "qty", F.col("period").cast("date").alias("period"), "received_at")
 
 
