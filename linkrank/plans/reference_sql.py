@@ -13,6 +13,27 @@ from __future__ import annotations
 DAMPING = 0.85
 TOLERANCE = "0.00004"
 
+def jvm_double_text(col: str) -> str:
+    """The JVM's text of a double, from DuckDB's shortest round-trip digits:
+    plain from 1e-3 up to below 1e7 (with ``.0`` when whole), otherwise one
+    digit, a point, the remaining digits (at least one) and ``E`` with the
+    exponent, as in ``1.25E-4``."""
+    t = f"CAST({col} AS VARCHAR)"
+    body = f"regexp_replace({t}, '^-', '')"
+    mant = f"split_part({body}, 'e', 1)"
+    digits = f"regexp_replace(regexp_replace({mant}, '\\.', ''), '^0+', '')"
+    digits = f"coalesce(nullif(regexp_replace({digits}, '0+$', ''), ''), '0')"
+    int_part = f"split_part({mant}, '.', 1)"
+    lead = f"length(regexp_extract({mant}, '^0\\.(0*)', 1))"
+    exp = (f"(CASE WHEN {body} LIKE '%e%' THEN CAST(split_part({body}, 'e', 2) AS INTEGER) ELSE 0 END"
+           f" + CASE WHEN {int_part} = '0' THEN -({lead} + 1) ELSE length({int_part}) - 1 END)")
+    sci = (f"(CASE WHEN {col} < 0 THEN '-' ELSE '' END) || substr({digits}, 1, 1) || '.' || "
+           f"coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || CAST({exp} AS VARCHAR)")
+    plain = f"(CASE WHEN {t} LIKE '%.%' THEN {t} ELSE {t} || '.0' END)"
+    return (f"(CASE WHEN {col} IS NULL THEN NULL WHEN {col} = 0 THEN '0.0' "
+            f"WHEN abs({col}) >= 0.001 AND abs({col}) < 10000000 THEN {plain} ELSE {sci} END)")
+
+
 # ---------------------------------------------------------------------------
 # registry field extraction
 
@@ -359,6 +380,7 @@ ORDER BY {_REPORT_ORDER.replace('rank', 'r.rank')} LIMIT {top_n}
 
 _FINAL_RANKS = f"{_COMPAT} SELECT node, rank FROM final"
 RANK_PROVIDERS_SQL = report_sql(_FINAL_RANKS, 750)
+
 RANK_PROVIDERS_TOP1000_SQL = report_sql(_FINAL_RANKS, 1000)
 PROVIDER_REPORT_SQL = report_sql("SELECT node, rank FROM rank_state", 750)
 
@@ -409,7 +431,43 @@ SELECT m.period, m.node, m.rank, p.rank AS prev_rank, m.rank - p.rank AS change
 FROM m LEFT JOIN m p ON p.node = m.node AND p.period + INTERVAL 1 MONTH = m.period
 """
 
+def resume_sql(steps: int = 5, damping: float = DAMPING, tol: str = TOLERANCE) -> str:
+    """A run resumed from the saved snapshot (the state after step 1): steps
+    2 .. ``steps`` unrolled, each from the previous state's own lists."""
+    ctes = ["n AS (SELECT count(node) AS n FROM rank_state)",
+            "s1 AS (SELECT node, rank, neighbors, prev_rank AS prev FROM rank_state)",
+            "d1 AS (SELECT max(abs(rank - prev)) FILTER (WHERE rank IS NOT NULL AND prev IS NOT NULL) AS d FROM s1)"]
+    for k in range(2, steps + 1):
+        ctes.append(
+            f"c{k} AS (SELECT x AS node, sum(rank / len(list_filter(neighbors, lambda v: v IS NOT NULL))) AS inflow "
+            f"FROM (SELECT rank, neighbors, unnest(neighbors) AS x FROM s{k-1}) WHERE x IS NOT NULL GROUP BY x)")
+        ctes.append(
+            f"s{k} AS (SELECT s.node, (CAST(1 AS DOUBLE) - {damping}) / n.n + {damping} * c.inflow AS rank, "
+            f"s.neighbors, s.rank AS prev FROM s{k-1} s CROSS JOIN n LEFT JOIN c{k} c ON s.node = c.node)")
+        ctes.append(
+            f"d{k} AS (SELECT max(abs(rank - prev)) FILTER (WHERE rank IS NOT NULL AND prev IS NOT NULL) AS d FROM s{k})")
+    cases = " ".join(f"WHEN d{k}.d IS NULL OR d{k}.d < {tol} THEN {k}" for k in range(1, steps))
+    joins = " ".join(f"CROSS JOIN d{k}" for k in range(1, steps + 1))
+    ctes.append(f"stop AS (SELECT CASE {cases} ELSE {steps} END AS k FROM n {joins})")
+    unions = " UNION ALL ".join(f"SELECT node, rank, {k} AS step FROM s{k}" for k in range(1, steps + 1))
+    ctes.append(f"allsteps AS ({unions})")
+    return ("WITH " + ",\n".join(ctes) +
+            "\nSELECT a.node, a.rank, CAST(stop.k AS INTEGER) AS last_step FROM allsteps a JOIN stop ON a.step = stop.k")
+
+
+RESUME_RANKING_SQL = resume_sql()
+
+
+WRITE_STATE_TEXT_SQL = f"""
+SELECT coalesce(node, '') || chr(9) || coalesce({jvm_double_text('rank')}, '') || chr(9) || '{{' ||
+       array_to_string(list_transform(neighbors, lambda x: '(' || coalesce(x, '') || ')'), ',') || '}}' ||
+       chr(9) || coalesce({jvm_double_text('prev_rank')}, '') AS line
+FROM rank_state
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "resume_ranking": RESUME_RANKING_SQL,
+    "write_state_text": WRITE_STATE_TEXT_SQL,
     "referral_reciprocity": REFERRAL_RECIPROCITY_SQL,
     "rank_movers_by_period": RANK_MOVERS_BY_PERIOD_SQL,
     "clean_providers": CLEAN_PROVIDERS_SQL,
