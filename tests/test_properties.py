@@ -11,7 +11,7 @@ from linkrank.operators import ranking as R
 
 ids = st.sampled_from(["a", "b", "c", "d", "e", None])
 graphs = st.lists(st.tuples(ids, ids), min_size=1, max_size=14)
-SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def _frame(spark, edges):
