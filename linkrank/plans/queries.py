@@ -302,9 +302,10 @@ def referral_flows_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def referral_flows_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
-    classes = P.taxonomy_classes(tables.taxonomy(spark, base_dir))
+    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
+                                   P.TAXONOMY_BROADCAST_ROWS)
     cur = _current_providers(spark, base_dir)
-    attr = cur.join(F.broadcast(classes), cur["taxonomy_code"] == classes["code"], "left") \
+    attr = cur.join(classes, cur["taxonomy_code"] == classes["code"], "left") \
         .select(F.col("npi").alias("node"), F.col("classification").alias("value"))
     return _flows(spark, base_dir, attr, "class")
 
@@ -525,9 +526,10 @@ def label_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 def report_dropouts(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = _ranks(spark, base_dir).ranks.where(F.col("node").isNotNull())
     clean = _clean(spark, base_dir)
-    codes = tables.taxonomy(spark, base_dir).select("code").distinct()
+    codes = G.broadcast_if_small(tables.taxonomy(spark, base_dir).select("code").distinct(),
+                                 P.TAXONOMY_BROADCAST_ROWS)
     per_node = (clean.select(F.col("npi").alias("node"), "taxonomy_code")
-                .join(F.broadcast(codes), F.col("taxonomy_code") == F.col("code"), "left")
+                .join(codes, F.col("taxonomy_code") == F.col("code"), "left")
                 .groupBy("node").agg(F.max(F.col("code").isNotNull()).alias("has_code")))
     return (ranked.join(per_node, "node", "left")
             .where(F.col("has_code").isNull() | ~F.col("has_code"))
@@ -548,9 +550,10 @@ def top_ranked_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_ranked_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
-    classes = P.taxonomy_classes(tables.taxonomy(spark, base_dir))
+    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
+                                   P.TAXONOMY_BROADCAST_ROWS)
     joined = _active_ranked(spark, base_dir)
-    joined = joined.join(F.broadcast(classes), joined["taxonomy_code"] == classes["code"])
+    joined = joined.join(classes, joined["taxonomy_code"] == classes["code"])
     top = O.top_k_per_group(joined, ["classification"], [near_rank_key("rank").desc(), F.col("npi").asc()], 10)
     return top.select("classification", "npi", "rank", "position")
 
