@@ -618,3 +618,32 @@ def rank_movers_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     before = ranks.select(F.add_months("period", 1).alias("period"), "node", F.col("rank").alias("prev_rank"))
     return ranks.join(before, ["period", "node"], "left").select(
         "period", "node", "rank", "prev_rank", (F.col("rank") - F.col("prev_rank")).alias("change"))
+
+
+def top_ranked_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest-ranked providers of every month's own ranking, with
+    their position (ranks within 1e-9 relative tie, then id ascending)."""
+    from linkrank.operators.grouped import grouped_pagerank
+    ref = tables.referrals(spark, base_dir).select("period", "dst", "src")
+    ranks = grouped_pagerank(spark, ref, ["period"]).ranks.where(
+        F.col("node").isNotNull() & F.col("rank").isNotNull())
+    top = O.top_k_per_group(ranks, ["period"], [near_rank_key("rank").desc(), F.col("node").asc()], 10)
+    return top.select("period", "node", "rank", "position")
+
+
+def rank_share_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the final rank each specialty classification holds:
+    ranked active providers of the current registry per classification
+    (smallest classification of a repeated code; NULL for unknown or missing
+    codes), their rank total and its share of all their ranks."""
+    ranks = _ranks(spark, base_dir).ranks.where(F.col("node").isNotNull() & F.col("rank").isNotNull())
+    active = _current_providers(spark, base_dir).where(F.col("active")).select("npi", "taxonomy_code")
+    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
+                                   P.TAXONOMY_BROADCAST_ROWS)
+    joined = ranks.join(active, ranks["node"] == active["npi"]) \
+        .join(classes, F.col("taxonomy_code") == classes["code"], "left")
+    per_class = joined.groupBy("classification").agg(F.count(F.lit(1)).alias("providers"),
+                                                     F.sum("rank").alias("rank_total"))
+    total = per_class.agg(F.sum("rank_total").alias("t")).first()["t"]
+    return per_class.select("classification", "providers", "rank_total",
+                            (F.col("rank_total") / F.lit(total)).alias("rank_share"))

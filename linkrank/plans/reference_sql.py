@@ -465,7 +465,25 @@ SELECT coalesce(node, '') || chr(9) || coalesce({jvm_double_text('rank')}, '') |
 FROM rank_state
 """
 
+TOP_RANKED_BY_PERIOD_SQL = compat_rank_ctes("SELECT period, dst, src FROM referrals", group=("period",)) + f""",
+m AS (SELECT period, node, rank FROM final WHERE node IS NOT NULL AND rank IS NOT NULL)
+SELECT period, node, rank, CAST(pos AS INTEGER) AS position FROM (
+  SELECT *, row_number() OVER (PARTITION BY period ORDER BY {near_key('rank')}, node) AS pos FROM m)
+WHERE pos <= 10
+"""
+
+RANK_SHARE_BY_SPECIALTY_SQL = f"""
+WITH r AS ({_COMPAT} SELECT node, rank FROM final WHERE node IS NOT NULL AND rank IS NOT NULL),
+a AS (SELECT npi, taxonomy_code FROM ({UPSERT_PROVIDERS_SQL}) WHERE active),
+c AS (SELECT code, min(classification) AS classification FROM taxonomy GROUP BY code),
+g AS (SELECT c.classification, count(*) AS providers, sum(r.rank) AS rank_total
+      FROM r JOIN a ON r.node = a.npi LEFT JOIN c ON a.taxonomy_code = c.code GROUP BY c.classification)
+SELECT classification, providers, rank_total, rank_total / (SELECT sum(rank_total) FROM g) AS rank_share FROM g
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "top_ranked_by_period": TOP_RANKED_BY_PERIOD_SQL,
+    "rank_share_by_specialty": RANK_SHARE_BY_SPECIALTY_SQL,
     "resume_ranking": RESUME_RANKING_SQL,
     "write_state_text": WRITE_STATE_TEXT_SQL,
     "referral_reciprocity": REFERRAL_RECIPROCITY_SQL,
