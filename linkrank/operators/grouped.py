@@ -51,7 +51,6 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     """Compat ranks per group: ``group..., node, rank``, one row per state
     row of every group (a group's NULL sources form its NULL-node row)."""
     run_dir = run_dir or scratch_dir(spark, "rank-grouped")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     gk = list(group)
     e = edges.select(*gk, F.col(src).alias("src"), F.col(dst).alias("dst"))
 
@@ -66,6 +65,7 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     per_src.observe(obs, F.sum("k").alias("total"), F.max("k").alias("max_k")) \
         .withColumnRenamed("src", "node").write.mode("overwrite").parquet(f"{run_dir}/nodes")
     stats = obs.get
+    parts = R.link_partitions(spark, stats["total"] or 0)
     nodes = spark.read.parquet(f"{run_dir}/nodes")
     outdeg = nodes.select(*[F.col(c).alias(f"o_{c}") for c in gk], F.col("node").alias("o_src"), "outdeg")
     links = pairs.where(has_dst).join(outdeg, _null_safe(pairs, outdeg, gk + ["src"], "o_")) \

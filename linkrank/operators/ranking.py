@@ -181,6 +181,18 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def link_partitions(spark: SparkSession, total_links: int) -> int:
+    """Partitions of the link table and buckets of the snapshots.
+
+    They must equal ``spark.sql.shuffle.partitions``: the per-step inflow
+    aggregation comes out with that many hash partitions, and only when the
+    links and the previous state are split the same way do the step's joins
+    need no further exchange.  Size that setting for the graph (see the
+    README); ``total_links`` is accepted so callers state what it is for.
+    """
+    return _partitions(spark)
+
+
 def persist_partitioned(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Persist ``df`` so that later plans see its hash partitioning.
 
@@ -225,13 +237,13 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
     recomputes them from the raw edges; the statistics the run needs are
     observed while writing, with no extra pass.  ``null_rank`` is left unset.
     """
-    partitions = partitions or _partitions(spark)
     obs = Observation("nodes")
     nodes.observe(obs, F.count("node").alias("n"), F.count(F.lit(1)).alias("rows"),
                   F.sum("k").alias("total"), F.max("k").alias("max_k")) \
         .write.mode("overwrite").parquet(f"{work_dir}/nodes")
     stats = obs.get
     n, has_null = stats["n"] or 0, (stats["rows"] or 0) > (stats["n"] or 0)
+    partitions = partitions or link_partitions(spark, stats["total"] or 0)
     all_nodes = spark.read.parquet(f"{work_dir}/nodes")
 
     outdeg = all_nodes.select(F.col("node").alias("o_src"), "outdeg")
@@ -698,10 +710,11 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
     added beside it, so the snapshot being read is never overwritten.  A run
     that had already met its stopping rule is returned as it stands.
     """
-    partitions = _partitions(spark)
     links = spark.read.parquet(f"{run_dir}/links")
     nodes = spark.read.parquet(f"{run_dir}/nodes")
-    counts = nodes.agg(F.count("node").alias("n"), F.count(F.lit(1)).alias("rows")).collect()[0]
+    counts = nodes.agg(F.count("node").alias("n"), F.count(F.lit(1)).alias("rows"),
+                       F.sum("k").alias("total")).collect()[0]
+    partitions = link_partitions(spark, counts["total"] or 0)
     n, has_null = counts["n"], counts["rows"] > counts["n"]
     newest = newest_snapshot(spark, run_dir)
     step = newest[0] if newest else 0
