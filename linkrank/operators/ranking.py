@@ -784,6 +784,27 @@ def run_snapshot(spark: SparkSession, run_dir: str, step: int | None = None) ->
         .select("node", "rank", "neighbors", "prev_rank")
 
 
+def run_history(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Every state of a compat run read back from its folder:
+    ``iteration, node, rank`` for the uniform start (iteration 0) and each
+    completed step; the NULL-node row has its start rank at 0 and NULL
+    after."""
+    nodes = spark.read.parquet(f"{run_dir}/nodes")
+    n = nodes.agg(F.count("node").alias("n")).first()["n"]
+    start = nodes.select(F.lit(0).alias("iteration"), "node",
+                         F.lit(1.0 / n if n else None).cast("double").alias("rank"))
+    frames = [start]
+    nulls = nodes.where(F.col("node").isNull()).select("node")
+    for step, path in _snapshots(spark, run_dir):
+        frames.append(spark.read.parquet(path).select(F.lit(step).alias("iteration"), "node", "rank"))
+        frames.append(nulls.select(F.lit(step).alias("iteration"), "node",
+                                   F.lit(None).cast("double").alias("rank")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.withColumn("iteration", F.col("iteration").cast("int"))
+
+
 def _snapshots(spark: SparkSession, run_dir: str) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(run_dir)

@@ -647,3 +647,11 @@ def rank_share_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
     total = per_class.agg(F.sum("rank_total").alias("t")).first()["t"]
     return per_class.select("classification", "providers", "rank_total",
                             (F.col("rank_total") / F.lit(total)).alias("rank_share"))
+
+
+def rank_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of the default ranking run, read back from the run's own
+    snapshots: ``iteration, node, rank`` from the uniform start (0) to the
+    last step run."""
+    run = _ranks(spark, base_dir)
+    return R.run_history(spark, run.run_dir)

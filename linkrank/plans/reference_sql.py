@@ -481,7 +481,14 @@ g AS (SELECT c.classification, count(*) AS providers, sum(r.rank) AS rank_total
 SELECT classification, providers, rank_total, rank_total / (SELECT sum(rank_total) FROM g) AS rank_share FROM g
 """
 
+RANK_HISTORY_SQL = _COMPAT + """
+SELECT CAST(step AS INTEGER) AS iteration, node, rank
+FROM (SELECT node, rank, 0 AS step FROM s0 UNION ALL SELECT node, rank, step FROM allsteps)
+WHERE step <= (SELECT k FROM stop)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "rank_history": RANK_HISTORY_SQL,
     "top_ranked_by_period": TOP_RANKED_BY_PERIOD_SQL,
     "rank_share_by_specialty": RANK_SHARE_BY_SPECIALTY_SQL,
     "resume_ranking": RESUME_RANKING_SQL,
