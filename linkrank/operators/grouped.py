@@ -164,6 +164,9 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
         snapshots.close()
         for df in persisted:
             df.unpersist()
-    null_rows = nodes.where(F.col("node").isNull()).select(*gk, "node", F.lit(None).cast("double").alias("rank"))
+    # a group without a single non-null source has no run, as in a single run
+    ranked_groups = params_frame(active).select(*gk)
+    null_rows = nodes.where(F.col("node").isNull()).join(ranked_groups, gk, "left_semi") \
+        .select(*gk, "node", F.lit(None).cast("double").alias("rank"))
     ranks = prev.select(*gk, "node", "rank").unionByName(null_rows)
     return GroupedRun(ranks=ranks, history=history, run_dir=run_dir)

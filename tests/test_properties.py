@@ -62,3 +62,28 @@ def test_modes_agree_when_every_node_links_both_ways(spark):
     compat = {r["node"]: r["rank"] for r in R.pagerank(spark, _frame(spark, edges)).ranks.collect()}
     standard = {r["node"]: r["rank"] for r in R.pagerank(spark, _frame(spark, edges), mode="standard").ranks.collect()}
     _same(compat, standard)
+
+
+grouped_graphs = st.lists(st.tuples(st.sampled_from([1, 2]), ids, ids), min_size=1, max_size=16)
+
+
+@SETTINGS
+@given(grouped_graphs)
+def test_grouped_runs_match_separate_runs(spark, rows):
+    from linkrank.operators.grouped import grouped_pagerank
+    df = spark.createDataFrame(rows, "g int, dst string, src string")
+    got = {(r["g"], r["node"]): r["rank"] for r in grouped_pagerank(spark, df, ["g"]).ranks.collect()}
+    want = {}
+    for g in (1, 2):
+        edges = [(d, s) for gg, d, s in rows if gg == g]
+        ranks, _ = model.compat(edges)
+        want.update({(g, k): v for k, v in ranks.items()})
+    _same(got, want)
+
+
+def test_group_without_sources_has_no_rows(spark):
+    from linkrank.operators.grouped import grouped_pagerank
+    rows = [(1, "b", "a"), (1, "a", "b"), (1, "a", None), (2, "a", None), (2, None, None)]
+    df = spark.createDataFrame(rows, "g int, dst string, src string")
+    got = {(r["g"], r["node"]) for r in grouped_pagerank(spark, df, ["g"]).ranks.collect()}
+    assert got == {(1, "a"), (1, "b"), (1, None)}
