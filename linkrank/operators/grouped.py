@@ -120,6 +120,8 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     # snapshots bucketed by (group, node), matching the links' partitioning
     snapshots = SnapshotWriter(spark, run_dir, parts, keys=tuple(gk) + ("node",))
     step = 0
+    pinned = R.step_partitions(spark, parts)
+    pinned.__enter__()
     try:
         for step in range(1, max_iter + 1):
             params = params_frame(active)
@@ -161,6 +163,7 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
                 break
         prev = spark.read.parquet(snapshots.path(step))
     finally:
+        pinned.__exit__(None, None, None)
         snapshots.close()
         for df in persisted:
             df.unpersist()

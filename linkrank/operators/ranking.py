@@ -181,16 +181,36 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Links per partition of the link table (about 32 bytes each).
+LINKS_PER_PARTITION = 1_000_000
+
+
 def link_partitions(spark: SparkSession, total_links: int) -> int:
-    """Partitions of the link table and buckets of the snapshots.
+    """Partitions of the link table and buckets of the snapshots: about a
+    million links each, at least the cluster's parallelism, at most
+    ``spark.sql.shuffle.partitions``.  The rank loop plans its steps with
+    this many shuffle partitions (see :func:`step_partitions`), so the
+    per-step inflow sum comes out split exactly like the links and the
+    bucketed state."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total_links / LINKS_PER_PARTITION))
+    return max(1, min(_partitions(spark), wanted))
 
-    They must equal ``spark.sql.shuffle.partitions``: the per-step inflow
-    aggregation comes out with that many hash partitions, and only when the
-    links and the previous state are split the same way do the step's joins
-    need no further exchange.  Size that setting for the graph (see the
-    README); ``total_links`` is accepted so callers state what it is for.
-    """
-    return _partitions(spark)
+
+class step_partitions:
+    """Plan the enclosed steps with ``n`` shuffle partitions, restoring the
+    session's setting afterwards."""
+
+    def __init__(self, spark: SparkSession, n: int):
+        self.spark, self.n, self.before = spark, n, None
+
+    def __enter__(self):
+        self.before = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+        return False
 
 
 def persist_partitioned(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -474,7 +494,14 @@ def write_metrics(spark: SparkSession, n: int, history: list, path: str) -> None
       .partitionBy("metric", "iteration").text(path)
 
 
-def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, *,
+def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, **kw) -> RankRun:
+    """Iterate from ``start`` (see :func:`_run_loop`), planning every step
+    with the link table's partition count."""
+    with step_partitions(spark, graph.partitions):
+        return _run_loop(spark, graph, start, run_dir, **kw)
+
+
+def _run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, *,
              damping: float = DAMPING, tol: float = TOLERANCE, max_iter: int = MAX_ITER,
              mode: str = "compat", first_step: int = 1, start_null_rank: float | None = None,
              start_stats: dict | None = None, early_stop: ContractionStop | None = None) -> RankRun:

@@ -48,9 +48,10 @@ def test_bucketed_snapshot_leaves_one_shuffle_per_step(spark, tmp_dir):
         start = graph.nodes.select("node", F.lit(0.2).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
                                    F.lit(None).cast("int").alias("first_null_step"))
         writer = R.SnapshotWriter(spark, f"{tmp_dir}/run", graph.partitions)
-        _, prev = writer.write(start, 0, R._stat_exprs("compat"))
-        step = R._step_frame(graph, prev, None, 1, 0.85, "compat", 0.0)
-        plan = step._jdf.queryExecution().executedPlan().toString()
+        with R.step_partitions(spark, graph.partitions):
+            _, prev = writer.write(start, 0, R._stat_exprs("compat"))
+            step = R._step_frame(graph, prev, None, 1, 0.85, "compat", 0.0)
+            plan = step._jdf.queryExecution().executedPlan().toString()
         outside_cache = "\n".join(line for line in plan.splitlines() if "REPARTITION_BY_NUM" not in line)
         assert outside_cache.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in outside_cache
         writer.close()
@@ -69,8 +70,9 @@ def test_step_reuses_link_partitioning(spark):
         graph = R.build_link_graph(spark, pairs, nodes, run_dir)
         start = graph.nodes.select("node", F.lit(0.2).alias("rank"), F.lit(None).cast("double").alias("prev_rank"),
                                    F.lit(None).cast("int").alias("first_null_step"))
-        step = R._step_frame(graph, start, None, 1, 0.85, "compat", 0.0)
-        plan = step._jdf.queryExecution().executedPlan().toString()
+        with R.step_partitions(spark, graph.partitions):
+            step = R._step_frame(graph, start, None, 1, 0.85, "compat", 0.0)
+            plan = step._jdf.queryExecution().executedPlan().toString()
         # exchanges: the ranks side, the inflow sum, the join back to the
         # nodes, and the one inside the cached links; none above the cache
         assert "InMemoryTableScan" in plan
