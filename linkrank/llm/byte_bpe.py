@@ -191,7 +191,8 @@ def encode_corpus(spark: SparkSession, folder: str, rank_file: str | None = None
     return token_digests(encode_documents(documents(spark, folder), rank_file or default_rank_file()))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Token counts and digests of an encoded table, with ``more`` columns."""
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more)

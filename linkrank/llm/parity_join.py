@@ -244,7 +244,8 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, group, text_key`` for every row of
+    ``docs``.
 
     Two documents link when their sets of distinct five-word shingles have a
     Jaccard similarity of at least 0.8; a text of fewer words is one shingle.
@@ -252,7 +253,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     own included.  A text that is NULL, empty or only white space has no
     shingles and links with nothing.  Rows that repeat a ``doc_id`` count as
     separate documents.  A row without ``doc_id`` links like any other but
-    never names a component.  An empty table gives an empty result.
+    never names a component.  ``group`` tells components apart even then; it is
+    NULL without shingles.  An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     summaries = stored(texts.mapInPandas(
@@ -267,14 +269,26 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
     links = _verified(texts, nodes, pairs.mapInPandas(_may_link, "a long, b long"))
-    reached = components(links)
-    names = nodes.join(reached, "node").groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = reached.join(names, "root").select("node", "component_id")
-    alone = nodes.join(reached, "node", "left_anti").select("node", F.col("smallest").alias("component_id"))
-    found = rows.join(named.unionByName(alone), "node", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    grouped = nodes.join(components(links), "node", "left").select("node", "smallest", F.coalesce("root", "node").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    found = rows.join(grouped.select("node", "group").join(names, "group"), "node", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group", "text_key")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the
+    smallest ``doc_id``; rows without words all stay."""
+    found = link_near_copies(docs)
+    copies = found.groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    first = copies.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "copies")).alias("first")).select("first.doc_id", "first.text_key", "first.copies")
+    chosen = stored(first.unionByName(copies.where("group is null").select("doc_id", "text_key", F.lit(1).cast("bigint").alias("copies")))
+                    .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "copies"), "chosen")
+    kept = docs.withColumn("_key", F.xxhash64("text")).join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")))
+    once = kept.where("copies = 1")
+    return once.unionByName(kept.where("copies > 1").dropDuplicates(["_id", "_text"])).select(*docs.columns)
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among the documents, to keep one of each."""
-    return link_near_copies(documents(spark, folder))
+    return link_near_copies(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")

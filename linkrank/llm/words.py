@@ -17,6 +17,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+# Read as white space where only letters and digits make a word.
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LETTER = np.arange(256, dtype=np.uint64)
 _LETTER[65:91] += np.uint64(32)
 
@@ -49,20 +51,24 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield run
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], marks: bool = True, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Hashes of all words, and where each text's words start (one entry more
-    than texts)."""
+    than texts).  Without ``marks``, ASCII punctuation separates words, too.
+    For each length in ``stems`` an array follows with the hashes of the words'
+    first bytes; a word that isn't longer keeps its own hash."""
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+        none = np.zeros(0, np.uint64)
+        return none, np.zeros(len(texts) + 1, np.int64), *[none] * len(stems)
+    edge = np.flatnonzero(np.diff((_SPACE if marks else _MARK)[data], prepend=True, append=True))
     start, end = edge[::2], edge[1::2]
-    size = 1 << max(21, int(len(data)).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     total = np.concatenate([[np.uint64(0)], np.cumsum(_CODE[data] * up[:len(data)])])
-    hashes = scramble((total[end] - total[start]) * down[start])
     offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(start, offsets)
+    hashes = scramble((total[end] - total[start]) * down[start])
+    short = [np.where(end - start > n, scramble((total[np.minimum(end, start + n)] - total[start]) * down[start] + np.uint64(n)), hashes)
+             for n in stems]
+    return hashes, np.searchsorted(start, offsets), *short
 
 
 def shingle_sets(texts: list[bytes], width: int = 5) -> Iterator[np.ndarray]:
