@@ -40,6 +40,7 @@ PAIRED_AT_ONCE = 128
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
 RANGE_BYTES = 12 << 20
+BITMAP_BITS = 26
 
 _U = np.uint64
 
@@ -220,10 +221,34 @@ def _compared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [s.tobytes() for texts in slices(batch["text"]) for s in shingle_sets(texts)]
-        yield pd.DataFrame({"node": batch["node"], "cluster": batch["cluster"], "parts": batch["parts"], "shingles": sets})
+def _bitmap(keys: DataFrame, column: str) -> np.ndarray:
+    """Which of 2**BITMAP_BITS hash bins the keys fall into, a bit each.  Its
+    size is fixed; full bins only let more texts through to the join."""
+    bit = F.pmod(F.col(column), F.lit(1 << BITMAP_BITS))
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bitmap = np.zeros((2 + (1 << BITMAP_BITS) // 32768, 4096), np.uint8)
+    for row in rows:
+        bitmap[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap
+
+
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text_key, shingles`` of the wanted texts and few others, so that the
+    join to the wanted keys moves only those."""
+    shared = texts.sparkSession.sparkContext.broadcast(_bitmap(wanted, "text_key"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            # Bits are numbered from 1 in buckets counted from 1; bin 0 is the last bit of bucket 0.
+            bins = batch["text_key"].to_numpy() % (1 << BITMAP_BITS)
+            bucket, bit = np.where(bins > 0, 1 + (bins - 1) // 32768, 0), np.where(bins > 0, (bins - 1) % 32768, 0)
+            rows = batch[(shared.value[bucket, bit // 8] >> (bit % 8) & 1).astype(bool) & ~batch["text_key"].isin(seen)].drop_duplicates("text_key")
+            seen.update(rows["text_key"])
+            sets = [s.tobytes() for run in slices(rows["text"]) for s in shingle_sets(run)]
+            yield pd.DataFrame({"text_key": rows["text_key"].to_numpy(), "shingles": sets})
+
+    return texts.select("text", "text_key").mapInPandas(read, "text_key long, shingles binary")
 
 
 def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -232,10 +257,9 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = stored(clusters.join(sizes, "cluster").join(nodes.select("node", "text_key"), "node"), "clusters")
     bins = max(1, members.count() // PART)
-    # One text of each set: copies of it have the same key.
-    wanted = texts.join(members, "text_key").dropDuplicates(["node"])
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    sets = (wanted.select("text", "node", "cluster", "parts").mapInPandas(_sets, "node long, cluster long, parts int, shingles binary")
+    # Partitions that hold copies of a text each send its set; one is enough.
+    sets = (_sets(texts, members).join(members, "text_key").dropDuplicates(["node"])
             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
             .withColumn("bin", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins)))
