@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding over a shuffle of distinct words.
 
 Texts are cut into pre-tokens (words, for short).  Documents are taken in
-blocks; each block sends its distinct words out once, equal words of all
-blocks meet in one place and are merged into ids once, and the ids go back to
-the blocks that asked.  There every document is put together from its words
+blocks; each block sends its distinct words out once, dealt by a hash and
+packed, equal words of all blocks meet in one place and are merged into ids
+once, and the ids go back to the blocks that asked.  There every document is put together from its words
 in order.  Positions and repeats never leave their block, which is what keeps
 the shuffle smaller than the text.
 
@@ -36,7 +36,7 @@ from linkrank.llm.tables import documents
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -111,12 +111,17 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame
             name += 1
 
 
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, rows in _blocks(batches):
-        words: set[str] = set()
-        for text in rows["text"]:
-            words.update(SPLIT.findall(text))
-        yield pd.DataFrame({"word": list(words), "block": block})
+def _pack(parts: list[bytes]) -> bytes:
+    """Byte strings as one, compressed: their number, lengths and contents."""
+    lengths = np.array([len(parts), *map(len, parts)], "<u4").tobytes()
+    return zlib.compress(lengths + b"".join(parts), 6)
+
+
+def _unpack(packed: bytes) -> list[bytes]:
+    raw = zlib.decompress(packed)
+    count = int.from_bytes(raw[:4], "little")
+    ends = np.cumsum(np.frombuffer(raw, "<u4", count + 1)[1:].astype(np.int64)) + 4 * (count + 1)
+    return [raw[a:b] for a, b in zip([4 * (count + 1), *ends.tolist()], ends.tolist())]
 
 
 def _packed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,21 +147,35 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(zlib.compress(f.read()))
     source = docs.select("doc_id", "text")
 
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, rows in _blocks(batches):
+            words: set[str] = set()
+            for text in rows["text"]:
+                words.update(SPLIT.findall(text))
+            dealt: list[list[bytes]] = [[] for _ in range(parts)]
+            for word in sorted(words):
+                raw = word.encode()
+                dealt[zlib.crc32(raw) % parts].append(raw)
+            yield pd.DataFrame({"part": range(parts), "block": block, "words": [_pack(found) for found in dealt]})
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
         ranks, _ = _loaded(vocabulary.value)
-        last, ids = None, b""
-        for batch in batches:  # sorted by word
-            out = []
-            for word in batch["word"]:
-                if word != last:
-                    found = merge_word(word.encode(), ranks)
-                    last, ids = word, struct.pack(f"<{len(found)}I", *found)
-                out.append(ids)
-            yield batch.assign(ids=out)[["block", "word", "ids"]]
+        ids: dict[bytes, bytes] = {}
+        out = []
+        for packed in rows["words"]:
+            words = _unpack(packed)
+            for word in words:
+                if word not in ids:
+                    found = merge_word(word, ranks)
+                    ids[word] = struct.pack(f"<{len(found)}I", *found)
+            out.append(_pack([ids[word] for word in words]))
+        return pd.DataFrame({"block": rows["block"], "words": rows["words"], "ids": out})
 
     def assembled(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         ranks, tokens = _loaded(vocabulary.value)
-        ids_of = dict(zip(words["word"], words["ids"]))
+        ids_of = {word.decode(): found for asked, ids in zip(words["words"], words["ids"]) for word, found in zip(_unpack(asked), _unpack(ids))}
         out = []
         for row in block.itertuples():
             raw, at = zlib.decompress(row.texts), 0
@@ -173,9 +192,8 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         doc_id, ids, decoded = zip(*out) if out else ([], [], [])
         return pd.DataFrame({"doc_id": pd.array(doc_id, "Int64"), "ids": ids, "decoded": decoded})
 
-    asked = source.mapInPandas(_distinct_words, "word string, block long")
-    answered = (asked.repartition("word").sortWithinPartitions("word")
-                .mapInPandas(merged, "block long, word string, ids binary"))
+    asked = source.mapInPandas(distinct, "part int, block long, words binary")
+    answered = asked.groupBy("part").applyInPandas(merged, "block long, words binary, ids binary")
     packed = source.mapInPandas(_packed_texts, "block long, texts binary, lengths binary, doc_ids binary, no_id binary")
     return (packed.groupBy("block").cogroup(answered.groupBy("block"))
             .applyInPandas(assembled, "doc_id long, ids binary, decoded binary"))
