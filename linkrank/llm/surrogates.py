@@ -67,6 +67,7 @@ ENDINGS = {
 # A draw lengthens names after this many attempts, and gives up keeping the
 # format after so many: the entity then gets a tag that no other can have.
 LONGER_AFTER, TAG_AFTER = 4, 32
+DRAWN_PER_TASK = 2_000
 
 
 def _number(digest: Column, at: Column | int) -> Column:
@@ -150,7 +151,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     rest draw again; rounds end when every value has a surrogate.
     """
     real = entities.select(F.col("value").alias("surrogate"))
-    waiting, done, attempt = entities, None, 0
+    # Drawing takes about a millisecond a value.
+    waiting, done, attempt = entities.repartition(1 + entities.count() // DRAWN_PER_TASK, "value"), None, 0
     while True:
         drawn = waiting.withColumn("surrogate", _surrogate(key, attempt)).join(real, "surrogate", "left_anti")
         if done is not None:
