@@ -1,13 +1,11 @@
 """Approximate operators with stated error bounds.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``) at a relative
-  standard deviation of 0.5%, so the 2% target is four deviations away;
+* distinct counts: HyperLogLog sketches with 2^16 registers, whose relative
+  standard error is 0.4%, so the 2% target is five deviations away;
 * in-degree quantiles: Spark's mergeable quantile summary at accuracy 10^4,
   whose rank error is at most K/10^4, well inside 1% of K;
-* heavy hitters: one Misra-Gries summary per partition, merged by summing.
-  Each partition keeps at most ``capacity`` counters and undercounts any id
-  by at most n_p/(capacity+1), so the merged counts undercount by at most
-  R/(capacity+1) in total -- a bound on every run, not a probability;
+* heavy hitters: Spark's frequent-items sketch, exact while it holds all ids
+  and off by a bounded share of all rows beyond that;
 * ranks: the standard power iteration one step short of its cap when the
   contraction bound proves the skipped step moves the ranks by at most the
   budget, with the hub's rank finished exactly from its own in-links (see
@@ -16,20 +14,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 
-HLL_RSD = 0.005
+HLL_BITS = 16
 QUANTILE_ACCURACY = 10_000
-SUMMARY_CAPACITY = 4_000
+SUMMARY_CAPACITY = 10_000
 
 
 def approx_count_sources(edges: DataFrame, src: str = "src") -> DataFrame:
-    return edges.agg(F.approx_count_distinct(F.col(src), HLL_RSD).cast("bigint").alias("n_estimate"))
+    return edges.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(src, HLL_BITS)), F.lit(0)).cast("bigint").alias("n_estimate"))
 
 
 def approx_distinct_pairs(edges: DataFrame, group: str, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -38,7 +34,7 @@ def approx_distinct_pairs(edges: DataFrame, group: str, src: str = "src", dst: s
     one fixed-width value per row."""
     both = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
     return both.groupBy(group).agg(
-        F.approx_count_distinct(F.xxhash64(F.col(dst), F.col(src)), HLL_RSD).cast("bigint").alias("pairs_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(F.col(dst), F.col(src)), HLL_BITS)).cast("bigint").alias("pairs_estimate"))
 
 
 def in_degree_quantiles(edges: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), dst: str = "dst") -> DataFrame:
@@ -51,37 +47,19 @@ def in_degree_quantiles(edges: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), dst: str =
             .select(F.col("z.q").alias("q"), F.col("z.value").cast("bigint").alias("value"))
 
 
-def _misra_gries(capacity: int):
-    """A per-partition Misra-Gries summary over batches of ids.
-
-    Each batch is counted with pandas, added to the summary, and when the
-    summary holds more than ``capacity`` ids the (capacity+1)-th largest count
-    is subtracted from every counter and non-positive counters are dropped.
-    The summary never holds more than ``capacity + batch`` ids."""
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            ids = pdf["node"].dropna()
-            if ids.empty:
-                continue
-            counts = counts.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        if len(counts):
-            yield pd.DataFrame({"node": counts.index.astype(str), "count": counts.to_numpy(dtype="int64")})
-    return summarise
-
-
 def approx_top_referred(edges: DataFrame, k: int = 100, dst: str = "dst",
                         capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """The ``k`` ids with the largest estimated in-degree.  Estimates never
-    exceed the true count and fall short of it by at most R/(capacity+1)."""
+    """The ``k`` ids with the largest estimated in-degree, from a frequent-items
+    sketch of ``capacity`` ids.  Where fewer stand out, other ids follow with an
+    estimate of 0; their true counts are within the sketch's error."""
+    spark = edges.sparkSession
     ids = edges.select(F.col(dst).alias("node")).where(F.col("node").isNotNull())
-    summaries = ids.mapInPandas(_misra_gries(capacity), "node string, count long")
-    merged = summaries.groupBy("node").agg(F.sum("count").cast("bigint").alias("est_in_degree"))
-    return merged.orderBy(F.col("est_in_degree").desc(), F.col("node").asc()).limit(k)
+    top = ids.agg(F.expr(f"approx_top_k(node, {int(k)}, {int(capacity)})").alias("top")).first()["top"] or []
+    rows = spark.createDataFrame([(r["item"], r["count"]) for r in top], "node string, est_in_degree bigint")
+    if len(top) < k:  # at most k rows
+        others = ids.distinct().join(F.broadcast(rows), "node", "left_anti").orderBy("node").limit(k - len(top))
+        rows = rows.unionByName(others.select("node", F.lit(0).cast("bigint").alias("est_in_degree")))
+    return rows.orderBy(F.col("est_in_degree").desc(), F.col("node").asc())
 
 
 def bounded_pagerank_standard(spark: SparkSession, edges: DataFrame, *, l1_budget: float = 0.05,

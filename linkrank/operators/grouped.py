@@ -108,7 +108,7 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
         persisted += [hub_keys, hub]
     else:
         cold = non_null
-    cold = persist_partitioned(spark, cold.repartition(parts, *gk, "src"))
+    cold = persist_partitioned(spark, cold.repartition(parts, *gk, "src").sortWithinPartitions(*gk, "src"))
     persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select(*gk, "dst", "share")
 

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions.ordering import near_rank_key
-from linkrank.session import scratch_dir
+from linkrank.session import complete_folders, scratch_dir
 
 DAMPING = 0.85
 TOLERANCE = 0.00004
@@ -291,7 +291,7 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
         persisted += [hub_nodes, hub]
     else:
         cold = non_null.select("src", "dst", "share")
-    cold = persist_partitioned(spark, cold.repartition(partitions, "src"))
+    cold = persist_partitioned(spark, cold.repartition(partitions, "src").sortWithinPartitions("src"))
     persisted.append(cold)
     null_links = links.where(F.col("src").isNull()).select("dst", "share")
     return LinkGraph(cold=cold, hub=hub, hub_nodes=hub_nodes, null_links=null_links,
@@ -439,8 +439,7 @@ class SnapshotWriter:
     links (by source) and to the inflow (by target) shuffles nothing but the
     pre-aggregated inflow.  Each snapshot is an external table over its own
     folder; the table entries are dropped when the run ends and the folders
-    stay as the run's snapshots.  Where the catalog cannot hold tables the
-    snapshots are plain Parquet.
+    stay as the run's snapshots.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str, buckets: int, keys: tuple = ("node",)):
@@ -450,7 +449,6 @@ class SnapshotWriter:
         self.keys = list(keys)
         self.token = uuid.uuid4().hex[:10]
         self.tables: list[str] = []
-        self.bucketed = True
 
     def path(self, step: int) -> str:
         return f"{self.run_dir}/step_{step:04d}-{self.token}"
@@ -459,19 +457,11 @@ class SnapshotWriter:
         path = self.path(step)
         obs = Observation(f"step-{step}-{self.token}")
         observed = frame.observe(obs, *exprs)
-        if self.bucketed:
-            name = f"linkrank_{self.token}_step_{step:04d}"
-            try:
-                observed.write.mode("overwrite").bucketBy(self.buckets, *self.keys) \
-                    .option("path", path).saveAsTable(name)
-                self.tables.append(name)
-                return obs.get, self.spark.table(name)
-            except Exception:
-                self.bucketed = False
-                obs = Observation(f"step-{step}-{self.token}-plain")
-                observed = frame.observe(obs, *exprs)
-        observed.write.mode("overwrite").parquet(path)
-        return obs.get, self.spark.read.parquet(path)
+        name = f"linkrank_{self.token}_step_{step:04d}"
+        self.tables.append(name)  # before the write, so that a failed one is dropped too
+        observed.write.mode("overwrite").bucketBy(self.buckets, *self.keys) \
+            .option("path", path).saveAsTable(name)
+        return obs.get, self.spark.table(name)
 
     def close(self) -> None:
         for name in self.tables:
@@ -479,19 +469,13 @@ class SnapshotWriter:
         self.tables = []
 
 
-def write_metrics(spark: SparkSession, n: int, history: list, path: str) -> None:
-    """The run's one-row outputs as headerless text, in one small job:
-    ``metric=n/iteration=0`` holds N and ``metric=max_delta/iteration=k`` the
-    largest change of step k (empty when it was NULL)."""
-    rows = [("n", 0, str(n))] + [("max_delta", h["iteration"],
-                                  None if h["max_delta"] is None else repr(float(h["max_delta"])))
-                                 for h in history]
-    df = spark.createDataFrame(rows, "metric string, iteration int, value string")
-    df.select(F.coalesce(F.when(F.col("metric") == "n", F.col("value"))
-                         .otherwise(F.col("value").cast("double").cast("string")), F.lit("")).alias("value"),
-              "metric", "iteration") \
-      .repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-      .partitionBy("metric", "iteration").text(path)
+def write_metric(spark: SparkSession, path: str, metric: str, iteration: int, value) -> None:
+    """A one-row output as headerless text, in a folder of its own (empty for
+    NULL): ``metric=n/iteration=0`` holds N and ``metric=max_delta/iteration=k``
+    the largest change of step k."""
+    text = F.coalesce(F.lit(value).cast("string"), F.lit(""))
+    spark.range(1, numPartitions=1).select(text.alias("value")) \
+        .write.mode("overwrite").text(f"{path}/metric={metric}/iteration={iteration}")
 
 
 def run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir: str, **kw) -> RankRun:
@@ -532,27 +516,31 @@ def _run_loop(spark: SparkSession, graph: LinkGraph, start: DataFrame, run_dir:
     step = first_step - 1
     exprs = _stat_exprs(mode, early_stop)
     snapshots = SnapshotWriter(spark, run_dir, graph.partitions)
-    for step in range(first_step, max_iter + 1):
-        frame = _step_frame(graph, prev, null_rank, step, damping, mode, dangling_mass)
-        st, prev = snapshots.write(frame, step, exprs)
-        # after a step the NULL-node row has received nothing: its rank is NULL
-        null_rank = None
-        delta = st["max_delta"]
-        status = _status(delta, tol, step, max_iter)
-        if status == "continue" and early_stop is not None and early_stop.holds(st, damping):
-            status = "bounded"
-        history.append({"iteration": step, "max_delta": delta, "status": status,
-                        "ranked": st["ranked"], "null_ranks": st["rows"] - st["ranked"] + null_rows,
-                        "total": st["total"] if st["total"] is not None else 0.0,
-                        "l1": st.get("l1"), "dangling_mass": st.get("dangling_mass")})
-        dangling_mass = st.get("dangling_mass") or 0.0
-        if status != "continue":
-            break
-    write_metrics(spark, graph.n, history, f"{run_dir}/metrics")
+    metrics = f"{run_dir}/metrics"
+    write_metric(spark, metrics, "n", 0, graph.n)
+    try:
+        for step in range(first_step, max_iter + 1):
+            frame = _step_frame(graph, prev, null_rank, step, damping, mode, dangling_mass)
+            st, prev = snapshots.write(frame, step, exprs)
+            # after a step the NULL-node row has received nothing: its rank is NULL
+            null_rank = None
+            delta = st["max_delta"]
+            write_metric(spark, metrics, "max_delta", step, delta)
+            status = _status(delta, tol, step, max_iter)
+            if status == "continue" and early_stop is not None and early_stop.holds(st, damping):
+                status = "bounded"
+            history.append({"iteration": step, "max_delta": delta, "status": status,
+                            "ranked": st["ranked"], "null_ranks": st["rows"] - st["ranked"] + null_rows,
+                            "total": st["total"] if st["total"] is not None else 0.0,
+                            "l1": st.get("l1"), "dangling_mass": st.get("dangling_mass")})
+            dangling_mass = st.get("dangling_mass") or 0.0
+            if status != "continue":
+                break
+    finally:
+        snapshots.close()
     if history:
         # the final state is read by path, independent of the table entries
         prev = spark.read.parquet(snapshots.path(step))
-    snapshots.close()
     state = prev.select(*STATE_SCHEMA.fieldNames())
     if graph.has_null_row:
         # the NULL-node row: NULL after any step, its start rank before one
@@ -654,7 +642,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, *, src: str = "src", dst: st
     steps and no ranks.
     """
     _check(mode, damping, max_iter)
-    run_dir = run_dir or scratch_dir(spark, f"rank-{mode}")
+    run_dir = next_run(spark, run_dir) if run_dir else scratch_dir(spark, f"rank-{mode}")
     graph = edge_link_graph(spark, edges, run_dir, src=src, dst=dst, mode=mode, multiplicity=multiplicity)
     try:
         return run_on_graph(spark, graph, run_dir, damping=damping, tol=tol, max_iter=max_iter, mode=mode,
@@ -737,6 +725,7 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
     added beside it, so the snapshot being read is never overwritten.  A run
     that had already met its stopping rule is returned as it stands.
     """
+    run_dir = latest_run(spark, run_dir)
     links = spark.read.parquet(f"{run_dir}/links")
     nodes = spark.read.parquet(f"{run_dir}/nodes")
     counts = nodes.agg(F.count("node").alias("n"), F.count(F.lit(1)).alias("rows"),
@@ -763,7 +752,7 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
                                   "null_ranks": None, "total": None},
                            last_step=step, n=n, run_dir=run_dir)
     cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).select("src", "dst", "share")
-                               .repartition(partitions, "src"))
+                               .repartition(partitions, "src").sortWithinPartitions("src"))
     graph = LinkGraph(cold=cold, hub=None, hub_nodes=None,
                       null_links=links.where(F.col("src").isNull()).select("dst", "share"),
                       nodes=nodes.where(F.col("node").isNotNull()), n=n, has_null_row=has_null,
@@ -785,6 +774,7 @@ def run_snapshot(spark: SparkSession, run_dir: str, step: int | None = None) ->
     stored multiplicities and NULL targets from each node's count of them.
     Element order is not defined.
     """
+    run_dir = latest_run(spark, run_dir)
     if step is None:
         newest = newest_snapshot(spark, run_dir)
         if newest is None:
@@ -816,6 +806,7 @@ def run_history(spark: SparkSession, run_dir: str) -> DataFrame:
     ``iteration, node, rank`` for the uniform start (iteration 0) and each
     completed step; the NULL-node row has its start rank at 0 and NULL
     after."""
+    run_dir = latest_run(spark, run_dir)
     nodes = spark.read.parquet(f"{run_dir}/nodes")
     n = nodes.agg(F.count("node").alias("n")).first()["n"]
     start = nodes.select(F.lit(0).alias("iteration"), "node",
@@ -833,18 +824,21 @@ def run_history(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, run_dir: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(run_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            digits = name[5:].split("-")[0]
-            if name.startswith("step_") and digits.isdigit() and not name.endswith("-start") \
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(digits), status.getPath().toString()))
-    return sorted(found)
+    return complete_folders(spark, latest_run(spark, run_dir), "step_")
+
+
+def next_run(spark: SparkSession, run_dir: str) -> str:
+    """A new folder for one run below ``run_dir``: runs that share a folder
+    keep their links, snapshots and metrics apart."""
+    runs = complete_folders(spark, run_dir, "run_", finished=False)
+    return f"{run_dir}/run_{runs[-1][0] + 1 if runs else 1:04d}"
+
+
+def latest_run(spark: SparkSession, run_dir: str) -> str:
+    """The folder of the last run started below ``run_dir``, or ``run_dir``
+    itself if that is a run's folder."""
+    runs = complete_folders(spark, run_dir, "run_", finished=False)
+    return runs[-1][1] if runs else run_dir
 
 
 def newest_snapshot(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:

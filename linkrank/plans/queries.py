@@ -21,7 +21,7 @@ from linkrank.operators import ordering as O
 from linkrank.operators import providers as P
 from linkrank.operators import ranking as R
 from linkrank.plans import reports as REP
-from linkrank.session import scratch_dir
+from linkrank.session import complete_folders, scratch_dir
 from linkrank.sources import text as io
 
 TOP_DEGREE = 5000
@@ -88,10 +88,12 @@ def popular_subgraph(spark: SparkSession, base_dir: str, out_dir: str | None = N
     shared top set."""
     out = _out(spark, out_dir, "popular-subgraph")
     sub = _subgraph(spark, base_dir)
-    io.write_delimited(sub.edges, f"{out}/edges", "\t")
+    sub.edges.write.mode("overwrite").parquet(f"{out}/stored")
+    edges = spark.read.parquet(f"{out}/stored")
+    io.write_delimited(edges, f"{out}/edges", "\t")
     io.write_delimited(sub.labels, f"{out}/labels", " ")
     sub.release()
-    return sub.edges
+    return edges
 
 
 def popular_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -244,11 +246,24 @@ def _current_providers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_providers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current provider table, merged from the full file and the weekly
-    updates and stored keyed by npi."""
+    """The provider table below ``out_dir`` with this folder's registry files
+    merged in, keyed by npi: known ids are updated, new ones added."""
     out = _out(spark, out_dir, "providers")
-    _current_providers(spark, base_dir).write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current").select(*M.CURRENT_PROVIDER_COLUMNS)
+    merged = _merge_into(spark, out, _current_providers(spark, base_dir), M.merge_providers)
+    return merged.select(*M.CURRENT_PROVIDER_COLUMNS)
+
+
+def _merge_into(spark: SparkSession, folder: str, rows: DataFrame, merge) -> DataFrame:
+    """Merge rows into the newest complete version of the table in ``folder``
+    and write the result as the next version, never over the one being read."""
+    versions = complete_folders(spark, folder, "version_")
+    number = 1
+    if versions:
+        number = versions[-1][0] + 1
+        rows = merge(spark.read.parquet(versions[-1][1]), rows)
+    path = f"{folder}/version_{number:06d}"
+    rows.write.mode("overwrite").parquet(path)  # what an interrupted merge may have left
+    return spark.read.parquet(path)
 
 
 def deactivated_with_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,8 +281,8 @@ def deactivated_with_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "referrals-current")
-    M.current_referrals(tables.referrals(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current").select("dst", "src", "period", "qty", "received_at")
+    merged = _merge_into(spark, out, M.current_referrals(tables.referrals(spark, base_dir)), M.merge_referrals)
+    return merged.select("dst", "src", "period", "qty", "received_at")
 
 
 def ingest_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -281,9 +296,11 @@ def ingest_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = N
               .when(F.col("dst").isNull(), "null_dst").when(F.col("src").isNull(), "null_src"))
     ref.withColumn("reason", reason) \
        .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")) \
+       .hint("rebalance", "status", "period") \
        .write.mode("overwrite").partitionBy("status", "period").parquet(f"{out}/feed")
-    return spark.read.parquet(f"{out}/feed/status=valid").select(
-        "dst", "src", "qty", F.col("period").cast("date").alias("period"), "received_at")
+    schema = "dst string, src string, qty int, received_at timestamp, reason string, status string, period date"
+    return spark.read.schema(schema).parquet(f"{out}/feed").where("status = 'valid'").select(
+        "dst", "src", "qty", "period", "received_at")
 
 
 def _flows(spark: SparkSession, base_dir: str, attr: DataFrame, name: str) -> DataFrame:
@@ -370,7 +387,8 @@ def provider_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "report")
     ranks = _state(spark, base_dir).select("node", "rank")
     report = REP.provider_report(ranks, _clean(spark, base_dir), tables.taxonomy(spark, base_dir), TOP_REPORT)
-    ordered = REP.ordered_report(report).checkpoint(eager=True)
+    REP.ordered_report(report).write.mode("overwrite").parquet(f"{out}/ordered")
+    ordered = spark.read.parquet(f"{out}/ordered")
     REP.write_report(ordered, f"{out}/report")
     return ordered.select(*REP.REPORT_COLUMNS)
 

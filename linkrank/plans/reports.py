@@ -107,8 +107,9 @@ def rank_providers(spark: SparkSession, edges: DataFrame, registry: DataFrame, t
     clean = P.clean_providers_quoted(registry) if quoted else P.clean_providers(registry)
     report = provider_report(run.ranks, clean, taxonomy, top_n)
     report_dir = f"{output_path.rstrip('/')}"
-    # computed once: the checkpoint feeds both the text output and the result
-    ordered = ordered_report(report).checkpoint(eager=True)
+    # computed once: the stored rows feed both the text output and the result
+    ordered_report(report).write.parquet(f"{run.run_dir}/report")
+    ordered = spark.read.parquet(f"{run.run_dir}/report")
     write_report(ordered, report_dir)
     return RankingJob(run=run, report=ordered.select(*REPORT_COLUMNS), report_path=report_dir)
 

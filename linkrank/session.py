@@ -65,6 +65,22 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def complete_folders(spark: SparkSession, root: str, prefix: str, finished: bool = True) -> list[tuple[int, str]]:
+    """Number and path of the folders ``<prefix><number>[-...]`` below
+    ``root``, in order; with ``finished``, only those of a completed write."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(top) if fs.exists(top) else []:
+        name = status.getPath().getName()
+        digits = name[len(prefix):].split("-")[0]
+        if name.startswith(prefix) and digits.isdigit() and not name.endswith("-start") \
+                and (not finished or fs.exists(hadoop.Path(status.getPath(), "_SUCCESS"))):
+            found.append((int(digits), status.getPath().toString()))
+    return sorted(found)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):

@@ -46,3 +46,14 @@ def test_referrals_in_batches_equal_one_merge(spark, folder):
     assert not diff(_rows(stepwise, cols), _rows(once, cols))
     replay = M.merge_referrals(once, second)
     assert not diff(_rows(replay, cols), _rows(once, cols))
+
+
+def test_second_delivery_is_merged_into_the_stored_table(spark, tmp_dir):
+    from linkrank.plans import queries as Q
+    days = {"one": [("A", "B", 1, "2011-01-01", "2011-02-01 00:00:00")], "two": [("A", "C", 2, "2011-01-01", "2011-02-02 00:00:00")]}
+    for name, rows in days.items():
+        frame = spark.createDataFrame(rows, "dst string, src string, qty int, period string, received_at string")
+        frame.selectExpr("dst", "src", "qty", "date(period) period", "timestamp(received_at) received_at") \
+            .write.parquet(f"{tmp_dir}/{name}/referrals.parquet")
+    for name, expected in (("one", 1), ("two", 2), ("two", 2)):
+        assert Q.upsert_referrals(spark, f"{tmp_dir}/{name}", f"{tmp_dir}/table").count() == expected
