@@ -196,15 +196,18 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(often.sum()), 4096):
-        rows = slice(*np.searchsorted(column, [low, low + 4096]))
-        has = np.zeros((len(sets), min(4096, int(often.sum()) - low)), np.float32)
+    for low in range(0, int(often.sum()), 1024):
+        rows = slice(*np.searchsorted(column, [low, low + 1024]))
+        has = np.zeros((len(sets), min(1024, int(often.sum()) - low)), np.float32)
         has[owner[rows], column[rows] - low] = 1
         shared += has @ has.T
-    link = (100 + PERCENT) * shared.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    link = np.empty(shared.shape, bool)
+    for row, size in enumerate(sizes):
+        link[row] = (100 + PERCENT) * shared[row].astype(np.int64) >= PERCENT * (size + sizes)
+    del shared
     first = np.arange(len(sets))
     while True:
-        lower = np.where(link, first[None, :], len(sets)).min(1)
+        lower = np.array([first[row].min(initial=len(sets)) for row in link])
         lower = np.minimum(lower, first)[np.minimum(lower, first)]
         if (lower == first).all():
             return first
