@@ -103,8 +103,7 @@ def induced_subgraph(edges: DataFrame, nodes: DataFrame, node_col: str = "node",
 def dangling_targets(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Targets that never occur as a source, with their in-degree.  They get
     no rank row, so rank sent to them is lost."""
-    sources = edges.select(F.col(src).alias("node")).where(F.col("node").isNotNull())
-    return in_degree(edges, dst).join(sources, "node", "left_anti")
+    return endpoint_counts(edges, src, dst).where("as_src = 0").select("node", F.col("as_dst").alias("in_degree"))
 
 
 def endpoint_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -187,13 +187,15 @@ LINKS_PER_PARTITION = 1_000_000
 
 def link_partitions(spark: SparkSession, total_links: int) -> int:
     """Partitions of the link table and buckets of the snapshots: about a
-    million links each, at least the cluster's parallelism, at most
+    million links each, at most as many as Spark allows buckets.  A small
+    graph is spread over the cluster's cores, but over no more partitions than
     ``spark.sql.shuffle.partitions``.  The rank loop plans its steps with
     this many shuffle partitions (see :func:`step_partitions`), so the
     per-step inflow sum comes out split exactly like the links and the
     bucketed state."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total_links / LINKS_PER_PARTITION))
-    return max(1, min(_partitions(spark), wanted))
+    spread = min(_partitions(spark), spark.sparkContext.defaultParallelism)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(1, spread, math.ceil(total_links / LINKS_PER_PARTITION)))
 
 
 class step_partitions:
@@ -266,37 +268,58 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
     partitions = partitions or link_partitions(spark, stats["total"] or 0)
     all_nodes = spark.read.parquet(f"{work_dir}/nodes")
 
-    outdeg = all_nodes.select(F.col("node").alias("o_src"), "outdeg")
-    links = (pairs.where(F.col("dst").isNotNull())
-             .join(outdeg, pairs["src"].eqNullSafe(outdeg["o_src"]))
-             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "mult"))
-    links.write.mode("overwrite").parquet(f"{work_dir}/links")
-    links = spark.read.parquet(f"{work_dir}/links")
-    non_null = links.where(F.col("src").isNotNull())
-
-    # Hub sources: a source holding more than an average partition's share
-    # of links would make its partition the straggler of every step.  The
-    # threshold total/partitions bounds their number by ``partitions``, which
-    # is what makes broadcasting their ranks safe.
-    threshold = max(MIN_HUB_LINKS, math.ceil((stats["total"] or 0) / max(partitions, 1)))
+    threshold = _hub_threshold(stats["total"], partitions)
+    heavy = has_null or (stats["max_k"] or 0) >= threshold
+    _with_shares(pairs, all_nodes, threshold if heavy else None).write.mode("overwrite").parquet(f"{work_dir}/links")
+    return _partitioned_graph(spark, spark.read.parquet(f"{work_dir}/links"), all_nodes, n=n, has_null_row=has_null,
+                              total=stats["total"], max_k=stats["max_k"], partitions=partitions)
+
+
+def _hub_threshold(total: int | None, partitions: int) -> int:
+    """Links that make a source a hub: more than an average partition's share,
+    which would make its partition the straggler of every step.  There are at
+    most ``partitions`` hubs, so their ranks are safe to broadcast."""
+    return max(MIN_HUB_LINKS, math.ceil((total or 0) / max(partitions, 1)))
+
+
+def _with_shares(pairs: DataFrame, nodes: DataFrame, threshold: int | None) -> DataFrame:
+    """``src, dst, share, mult`` of the pairs with a target.  With a
+    ``threshold``, the out-degrees of hubs and of the NULL source are broadcast
+    and their pairs stay where they are; only the others meet by source."""
+    targets = pairs.where(F.col("dst").isNotNull())
+    degrees = nodes.select(F.col("node").alias("o_src"), "outdeg", "k")
+    same = F.col("src") == F.col("o_src")
+    if threshold is None:
+        joined = targets.join(degrees, same)
+    else:
+        heavy = F.broadcast(degrees.where((F.col("k") >= threshold) | F.col("o_src").isNull()))
+        either = F.col("src").eqNullSafe(F.col("o_src"))
+        joined = targets.join(heavy, either).unionByName(targets.join(heavy, either, "left_anti").join(degrees, same))
+    return joined.select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "mult")
+
+
+def _partitioned_graph(spark: SparkSession, links: DataFrame, all_nodes: DataFrame, *, n: int, has_null_row: bool,
+                       total: int | None, max_k: int | None, partitions: int) -> LinkGraph:
+    """The stored links, hubs split off, persisted the way the steps read them."""
+    threshold = _hub_threshold(total, partitions)
+    non_null = links.where(F.col("src").isNotNull()).select("src", "dst", "share")
     hub = hub_nodes = None
     persisted = []
-    if (stats["max_k"] or 0) >= threshold:
+    cold = non_null
+    if (max_k or 0) >= threshold:
         hub_nodes = all_nodes.where(F.col("k") >= threshold).select(F.col("node").alias("src")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        cold = non_null.select("src", "dst", "share").join(F.broadcast(hub_nodes), "src", "left_anti")
-        hub = non_null.select("src", "dst", "share").join(F.broadcast(hub_nodes), "src", "left_semi") \
+        cold = non_null.join(F.broadcast(hub_nodes), "src", "left_anti")
+        hub = non_null.join(F.broadcast(hub_nodes), "src", "left_semi") \
             .repartition(partitions) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         persisted += [hub_nodes, hub]
-    else:
-        cold = non_null.select("src", "dst", "share")
     cold = persist_partitioned(spark, cold.repartition(partitions, "src").sortWithinPartitions("src"))
     persisted.append(cold)
-    null_links = links.where(F.col("src").isNull()).select("dst", "share")
-    return LinkGraph(cold=cold, hub=hub, hub_nodes=hub_nodes, null_links=null_links,
+    return LinkGraph(cold=cold, hub=hub, hub_nodes=hub_nodes,
+                     null_links=links.where(F.col("src").isNull()).select("dst", "share"),
                      nodes=all_nodes.where(F.col("node").isNotNull()),
-                     n=n, has_null_row=has_null, null_rank=None, partitions=partitions,
+                     n=n, has_null_row=has_null_row, null_rank=None, partitions=partitions,
                      persisted=persisted)
 
 
@@ -729,7 +752,7 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
     links = spark.read.parquet(f"{run_dir}/links")
     nodes = spark.read.parquet(f"{run_dir}/nodes")
     counts = nodes.agg(F.count("node").alias("n"), F.count(F.lit(1)).alias("rows"),
-                       F.sum("k").alias("total")).collect()[0]
+                       F.sum("k").alias("total"), F.max("k").alias("max_k")).collect()[0]
     partitions = link_partitions(spark, counts["total"] or 0)
     n, has_null = counts["n"], counts["rows"] > counts["n"]
     newest = newest_snapshot(spark, run_dir)
@@ -751,12 +774,8 @@ def resume_run(spark: SparkSession, run_dir: str, *, damping: float = DAMPING, t
                            start={"iteration": step, "max_delta": d, "status": "finished", "ranked": None,
                                   "null_ranks": None, "total": None},
                            last_step=step, n=n, run_dir=run_dir)
-    cold = persist_partitioned(spark, links.where(F.col("src").isNotNull()).select("src", "dst", "share")
-                               .repartition(partitions, "src").sortWithinPartitions("src"))
-    graph = LinkGraph(cold=cold, hub=None, hub_nodes=None,
-                      null_links=links.where(F.col("src").isNull()).select("dst", "share"),
-                      nodes=nodes.where(F.col("node").isNotNull()), n=n, has_null_row=has_null,
-                      null_rank=None, partitions=partitions, persisted=[cold])
+    graph = _partitioned_graph(spark, links, nodes, n=n, has_null_row=has_null, total=counts["total"],
+                               max_k=counts["max_k"], partitions=partitions)
     try:
         return run_loop(spark, graph, start, run_dir, damping=damping, tol=tol, max_iter=max_iter,
                         first_step=step + 1, start_null_rank=1.0 / n if (has_null and step == 0) else None,

@@ -143,31 +143,30 @@ def edge_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     def padded(c):
         return F.col(c).startswith(" ") | F.col(c).endswith(" ")
 
-    # one pass at the (dst, src, period) level, then one global sum: the
-    # repeat and restatement counts need the group, the rest simply add up
-    per_group = ref.groupBy("dst", "src", "period").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("dst").isNull()).alias("null_dst"),
-        F.count_if(F.col("src").isNull()).alias("null_src"),
-        F.count_if(F.col("qty").isNull()).alias("null_qty"),
-        F.count_if(F.col("dst").isNotNull() & (F.col("dst") == F.col("src"))).alias("self_loops"),
-        F.count_if(F.col("received_at") >= due_ts).alias("late_rows"),
-        F.count_if(F.coalesce(padded("dst"), F.lit(False)) | F.coalesce(padded("src"), F.lit(False)))
-         .alias("padded_ids"),
-        F.count_distinct(F.struct("qty", "received_at")).alias("distinct_rows"),
-        F.count_distinct("received_at").alias("versions"))
-    restated = (F.col("versions") >= 2) & F.col("dst").isNotNull() & F.col("src").isNotNull()
-    sums = per_group.agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in
-          ("rows", "null_dst", "null_src", "null_qty", "self_loops", "late_rows", "padded_ids",
-           "distinct_rows")],
-        F.count_if(restated).cast("bigint").alias("restated_groups"))
-    return sums.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("rows", "null_dst", "null_src", "null_qty", "self_loops")],
-        F.coalesce(F.col("rows") - F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        "restated_groups",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("late_rows", "padded_ids")])
+    # equal rows are counted first, then each (dst, src, period) group: a group
+    # is restated when its earliest and latest delivery differ
+    distinct = ref.groupBy("dst", "src", "period", "qty", "received_at").agg(F.count(F.lit(1)).alias("rows"))
+    per_group = distinct.groupBy("dst", "src", "period").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("qty").isNull(), F.col("rows"))).alias("null_qty"),
+        F.sum(F.when(F.col("received_at") >= due_ts, F.col("rows"))).alias("late_rows"),
+        F.sum(F.col("rows") - 1).alias("repeated_rows"),
+        (F.min("received_at") < F.max("received_at")).alias("restated"))
+
+    def total(value, where=None):
+        return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast("bigint")
+
+    rows = F.col("rows")
+    return per_group.agg(
+        total(rows).alias("rows"),
+        total(rows, F.col("dst").isNull()).alias("null_dst"),
+        total(rows, F.col("src").isNull()).alias("null_src"),
+        total(F.col("null_qty")).alias("null_qty"),
+        total(rows, F.col("dst") == F.col("src")).alias("self_loops"),
+        total(F.col("repeated_rows")).alias("repeated_rows"),
+        F.count_if(F.col("restated") & F.col("dst").isNotNull() & F.col("src").isNotNull()).alias("restated_groups"),
+        total(F.col("late_rows")).alias("late_rows"),
+        total(rows, F.coalesce(padded("dst"), F.lit(False)) | F.coalesce(padded("src"), F.lit(False))).alias("padded_ids"))
 
 
 # ---------------------------------------------------------------------------
@@ -273,10 +272,11 @@ def deactivated_with_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(F.col("dst").alias("node"), F.lit(1).alias("d"), F.lit(0).alias("s"), F.col("period")),
         F.struct(F.col("src").alias("node"), F.lit(0).alias("d"), F.lit(1).alias("s"), F.col("period"))))
         .alias("x")).select("x.*").where(F.col("node").isNotNull())
-    seen = ends.join(gone, "node", "left_semi").groupBy("node").agg(
+    # counted per node before the join, so that a frequent node is one row there
+    seen = ends.groupBy("node").agg(
         F.sum("d").cast("bigint").alias("as_dst"), F.sum("s").cast("bigint").alias("as_src"),
         F.max("period").alias("last_period"))
-    return seen.select(F.col("node").alias("npi"), "as_dst", "as_src", "last_period")
+    return seen.join(gone, "node", "left_semi").select(F.col("node").alias("npi"), "as_dst", "as_src", "last_period")
 
 
 def upsert_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,3 +47,20 @@ def test_grouped_hub_split_gives_same_ranks(spark, monkeypatch):
         assert (split[key] is None) == (value is None), key
         if value is not None:
             assert abs(split[key] - value) <= 1e-12 * max(1.0, abs(value)), key
+
+
+def test_resumed_run_splits_hubs(spark, monkeypatch, tmp_dir):
+    monkeypatch.setattr(R, "MIN_HUB_LINKS", 100)
+    edges = _hub_graph(spark)
+    want = {r["node"]: r["rank"] for r in R.pagerank(spark, edges, tol=0).ranks.collect()}
+    R.pagerank(spark, edges, tol=0, max_iter=2, run_dir=tmp_dir)
+    graphs, run_loop = [], R.run_loop
+    monkeypatch.setattr(R, "run_loop", lambda spark, graph, *a, **kw: graphs.append(graph) or run_loop(spark, graph, *a, **kw))
+    resumed = R.resume_run(spark, tmp_dir, tol=0)
+    assert graphs[0].hub is not None and [h["iteration"] for h in resumed.history] == [3, 4, 5]
+    assert {r["node"]: r["rank"] for r in resumed.ranks.collect()} == pytest.approx(want, rel=1e-12)
+
+
+def test_large_graphs_get_more_partitions_than_a_shuffle(spark):
+    assert R.link_partitions(spark, 10) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert R.link_partitions(spark, 5_000 * R.LINKS_PER_PARTITION) == 5_000
