@@ -20,6 +20,7 @@ for collisions of 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ from linkrank.llm.words import scramble, shingle_sets, slices
 
 # Similarity of linked documents: 100 * shared >= PERCENT * all shingles.
 PERCENT = 80
+# Sizes fall into classes, eight to a doubling; those of linked documents are
+# at most so many classes apart.
+CLASSES_APART = 1 + int(8 * log2(100 / PERCENT))
 # How common a sketch word is, is read from counts of so many hash bins.
 BIN_BITS = 17
 # Up to this many documents that share a sketch word are paired at once; a
@@ -65,7 +69,11 @@ def _bits(shingles: np.ndarray) -> bytes:
 
 
 def _set_key(shingles: np.ndarray) -> int:
-    return int((scramble(shingles + _U(len(shingles))).sum(dtype=np.uint64)).astype(np.int64))
+    """A hash of the set with the class of its size in the last byte, so that
+    a key alone tells which sets are too small or too large for a link."""
+    key = scramble(shingles + _U(len(shingles))).sum(dtype=np.uint64)
+    size_class = (len(shingles) ** 8).bit_length() - 1
+    return int((key & ~_U(255) | _U(size_class)).astype(np.int64))
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,11 +155,13 @@ def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataF
         hubs = np.repeat(node[start], size)[large]
         shared = np.repeat((size > 1) & (size <= PAIRED_AT_ONCE), size)
         word, members = word[shared], node[shared]
+        size_class = members & 255
         pairs = [np.zeros((0, 2), np.int64)]
         for step in range(1, min(PAIRED_AT_ONCE, len(word))):
             same = np.flatnonzero(word[step:] == word[:-step])
             if not len(same):
                 break
+            same = same[np.abs(size_class[same] - size_class[same + step]) <= CLASSES_APART]
             pairs.append(np.stack([members[same], members[same + step]], 1))
         near = np.unique(np.concatenate(pairs), axis=0)
         whole = np.unique(np.stack([hubs, node[large]], 1), axis=0)
