@@ -35,7 +35,7 @@ KINDS = {
              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
     "card": r"(?<![\p{L}\p{N}.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
     "national_id": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "secret": r"(?<![\p{L}\p{N}])(?:AKIA[0-9A-Z]{12,}|(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?:AKIA[0-9A-Z]{12,}|(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{16,})(?![\p{L}\p{N}])",
 }
 ENTITY = "|".join(KINDS.values())
 
@@ -52,7 +52,7 @@ ALPHABETS = [
     "αβγδεζηθικλμνξοπρσςτυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     "абвгдежзийклмнопрстуфхцчшщъыьэюяё", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯЁ",
 ]
-HEX = ["0123456789", "abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+HEX = ["0123456789", "abcdef", "ABCDEF"]
 
 # Syllables and endings of made-up names, by script.
 SYLLABLES = {
@@ -135,8 +135,8 @@ def _surrogate(key: str, attempt: int) -> Column:
                      F.regexp_extract(value, r"\.[^.]*$", 0))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
     phone = F.concat(country, _letter_by_letter(F.substring(value, F.length(country) + 1, F.length(value)), digest))
-    known = F.regexp_extract(value, "^AKIA", 0)
-    secret = F.concat(known, _letter_by_letter(F.substring(value, F.length(known) + 1, F.length(value)), digest, HEX))
+    access_key = F.concat(F.lit("AKIA"), _letter_by_letter(F.substring(value, F.lit(5), F.length(value)), digest))
+    secret = F.when(value.startswith("AKIA"), access_key).otherwise(_letter_by_letter(value, digest, HEX))
     return (F.when(kind == "email", email).when(kind == "ip", _ip(value, digest)).when(kind == "phone", phone)
             .when(kind == "card", _card(value, digest)).when(kind == "secret", secret)
             .when(kind.startswith("name_"), _name(value, F.substring_index(kind, "_", -1), digest, attempt))
