@@ -25,8 +25,9 @@ from linkrank.llm.words import slices
 from linkrank.tables import load
 
 BIN_BITS = 15
-# A language takes part if this share of the documents declares it.
-LEAST_SHARE = 0.001
+# A language takes part if so many documents declare it, however many others
+# the corpus has.
+LEAST_DOCUMENTS = 5
 # Documents' worth of belief that a group takes over from the wider one.
 BORROWED = 10.0
 # How often a declared language is the right one.
@@ -41,7 +42,7 @@ _LETTERS = np.array([(b | 32) if chr(b | 32).isalpha() and b < 128 else b if b >
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    trigrams: np.ndarray  # log-likelihood ratio to the unknown language, by bin and language
+    trigrams: np.ndarray  # log-likelihood ratio to the unknown language, by language and bin
 
 
 def trigram_bins(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +73,17 @@ def _added(rows: pd.DataFrame) -> pd.DataFrame:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Trigram models of the languages declared in ``text, declared``.  The
     driver gets one table of fixed size per language."""
-    declared = docs.where("declared is not null")
-    least = LEAST_SHARE * declared.count()
-    often = declared.groupBy("declared").count().where(F.col("count") >= least)  # at most 1 / LEAST_SHARE rows
+    often = docs.where("declared is not null").groupBy("declared").count().where(F.col("count") >= LEAST_DOCUMENTS)
     languages = sorted(row["declared"] for row in often.collect())
     schema = "language string, part long, counts binary"
     counts = docs.where(F.col("declared").isin(languages)).select("text", "declared").mapInPandas(_counted, schema)
     for keys in (("language", "part"), ("language",)):
         counts = counts.groupBy(*keys).applyInPandas(_added, schema)
     found = {row["language"]: np.frombuffer(row["counts"], np.int64) for row in counts.collect()}
-    table = np.zeros((1 << BIN_BITS, len(languages)), np.float32)
+    table = np.zeros((len(languages), 1 << BIN_BITS), np.float32)
     for at, language in enumerate(languages):
         seen = found.get(language, np.zeros(1 << BIN_BITS)) + 0.1
-        table[:, at] = np.log(seen / seen.sum()) + BIN_BITS * np.log(2)
+        table[at] = np.log(seen / seen.sum()) + BIN_BITS * np.log(2)
     return LanguageModel(languages, table)
 
 
@@ -119,8 +118,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     columns of the new names.  Any of the five may be NULL and is then no
     evidence.  A document is rejected if no known language explains its text
     better than chance; one without a letter is judged by the rest of its
-    evidence, and rejected if that is nothing.  If no document declares a
-    language, all are rejected and ``language`` is NULL.
+    evidence, and rejected if that is nothing.  If no language is declared by
+    ``LEAST_DOCUMENTS`` documents, all are rejected and ``language`` is NULL.
     """
     docs = docs.drop("language", "probability", "accepted")
     model = fit_languages(docs)
@@ -143,9 +142,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             letters, row = np.zeros(len(text)), 0
             for texts in slices(text):
                 bins, at = trigram_bins(texts)
-                sums = np.concatenate([np.zeros((1, len(languages))), np.cumsum(table[bins], 0, dtype=np.float64)])
-                # A letter is part of three trigrams and counts once.
-                evidence[row:row + len(texts)] += (sums[at[1:]] - sums[at[:-1]]) / 3
+                for number, ratios in enumerate(table):  # one by one, so that memory doesn't grow with the languages
+                    sums = np.concatenate([[0.0], np.cumsum(ratios[bins], dtype=np.float64)])
+                    # A letter is part of three trigrams and counts once.
+                    evidence[row:row + len(texts), number] += (sums[at[1:]] - sums[at[:-1]]) / 3
                 letters[row:row + len(texts)] = np.diff(at)
                 row += len(texts)
             # A declaration says as much about an unknown language as about any other.
