@@ -19,6 +19,8 @@ from linkrank.llm.tables import WORD, documents
 # are added up first, so that no task serves a whole source.
 STRETCHES = 4096
 MAX_PASSES = 3
+# A source may exceed its target by this share to serve its last document whole.
+EXCESS = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
@@ -51,10 +53,11 @@ def mix(docs: DataFrame, size: Column, identity: list[Column], seed: int = 0) ->
     Adds ``size`` (NULL counts as 0), ``source_size``, ``target``, ``taken``
     and ``served`` (the source's words before the document in one pass);
     columns of these names are replaced.  ``taken`` counts repeats and adds up
-    to the source's rounded target: the document being served at time 1 gives
-    only its first words.  The shuffled order follows from ``identity`` and
-    ``seed`` alone, so reruns agree.  NULL is a source like any other, an
-    empty document takes nothing, an empty table stays empty.
+    to the source's rounded target or up to ``EXCESS`` more: the document being
+    served at time 1 is taken whole if that is enough for it, and gives only
+    its first words if it is too large.  The shuffled order follows from
+    ``identity`` and ``seed`` alone, so reruns agree.  NULL is a source like any
+    other, an empty document takes nothing, an empty table stays empty.
     """
     docs = docs.drop("size", "source_size", "target", "taken", "served").select(
         "*", F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
@@ -74,10 +77,12 @@ def mix(docs: DataFrame, size: Column, identity: list[Column], seed: int = 0) ->
     return served.withColumn("taken", taken).drop("_draw", "_stretch", "_before", "_start", "_of", "_in")
 
 
-def _taken(earlier_passes: int) -> Column:
+def _taken(earlier_passes: Column | int) -> Column:
     """Words that one pass over the source takes of a document."""
     start = F.col("served") + F.col("source_size") * earlier_passes
-    return F.least(F.greatest(F.round("target").cast("bigint") - start, F.lit(0)), F.col("size"))
+    left = F.greatest(F.round("target").cast("bigint") - start, F.lit(0))
+    whole = (left > 0) & (F.col("size") - left <= F.col("target") * EXCESS)
+    return F.when(whole, F.col("size")).otherwise(F.least(left, F.col("size")))
 
 
 def finish_time(earlier_passes: Column | int = 0) -> Column:
@@ -88,14 +93,14 @@ def finish_time(earlier_passes: Column | int = 0) -> Column:
 
 def mixed_corpus(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` in the order in which they are served,
-    repeated as often as taken.  The last document of a source may be cut
-    after a word; documents without a taken word are left out."""
+    repeated as often as taken.  The last document of a source is cut after
+    a word if it is too large for the target; documents without a taken word
+    are left out."""
     columns = docs.columns
     mixed = mix(docs, F.regexp_count("text", F.lit(WORD)), [F.col("doc_id"), F.col("text")], seed)
     passes = (mixed.where(F.col("taken") > 0)
               .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
-              .withColumn("_words", F.least(F.greatest(
-                  F.round("target").cast("bigint") - F.col("served") - F.col("source_size") * F.col("_pass"), F.lit(0)), F.col("size")))
+              .withColumn("_words", _taken(F.col("_pass")))
               .where(F.col("_words") > 0))
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
     head = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
