@@ -71,3 +71,19 @@ def double_text(col: Column | str) -> Column:
     ``1.25E-4`` form.  NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("double").cast("string")
+
+
+def trimmed_id(col: Column) -> Column:
+    """An id without white space of any kind around it and without one
+    trailing ``.0``, as spreadsheets add it to numbers."""
+    bare = F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.regexp_replace(bare, r"\.0\z", "")
+
+
+def provider_id_is_valid(col: Column) -> Column:
+    """Whether an id has ten digits and passes its check: every second digit
+    is doubled, from the first on, and the digits of all results and the 24
+    that stand for the ids' common prefix add up to a multiple of ten."""
+    digits = [F.ascii(F.substring(col, place, 1)) - F.lit(48) for place in range(1, 11)]
+    total = sum((d * 2 - F.when(d > 4, 9).otherwise(0) if place % 2 == 0 else d for place, d in enumerate(digits)), F.lit(24))
+    return col.rlike(r"\A[0-9]{10}\z") & (total % 10 == 0)

@@ -112,16 +112,17 @@ def _pack(received_at, qty):
     return F.unix_micros(received_at).cast("decimal(38,0)") * F.lit(_QTY_SPAN) + q
 
 
-def current_referrals(referrals: DataFrame) -> DataFrame:
-    """One row per exact (dst, src, period) with both ends non-null: the row
-    with the latest ``received_at``, then the largest ``qty`` (NULL lowest)."""
+def current_referrals(referrals: DataFrame, keys: tuple = ("dst", "src", "period")) -> DataFrame:
+    """One row per exact (dst, src, period), or other ``keys``, with both ends
+    non-null: the row with the latest ``received_at``, then the largest ``qty``
+    (NULL lowest)."""
     valid = referrals.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
-    best = valid.groupBy("dst", "src", "period").agg(
+    best = valid.groupBy(*keys).agg(
         F.max(_pack(F.col("received_at"), F.col("qty"))).alias("v"))
     micros = F.floor(F.col("v") / F.lit(_QTY_SPAN))
     q = F.col("v") - micros * F.lit(_QTY_SPAN)
     return best.select(
-        "dst", "src", "period",
+        *keys,
         F.when(q == 0, F.lit(None)).otherwise(q - F.lit(_QTY_SHIFT)).cast("int").alias("qty"),
         F.timestamp_micros(micros.cast("bigint")).alias("received_at"))
 

@@ -268,14 +268,14 @@ def build_link_graph(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, wo
     partitions = partitions or link_partitions(spark, stats["total"] or 0)
     all_nodes = spark.read.parquet(f"{work_dir}/nodes")
 
-    threshold = _hub_threshold(stats["total"], partitions)
+    threshold = hub_threshold(stats["total"], partitions)
     heavy = has_null or (stats["max_k"] or 0) >= threshold
     _with_shares(pairs, all_nodes, threshold if heavy else None).write.mode("overwrite").parquet(f"{work_dir}/links")
     return _partitioned_graph(spark, spark.read.parquet(f"{work_dir}/links"), all_nodes, n=n, has_null_row=has_null,
                               total=stats["total"], max_k=stats["max_k"], partitions=partitions)
 
 
-def _hub_threshold(total: int | None, partitions: int) -> int:
+def hub_threshold(total: int | None, partitions: int) -> int:
     """Links that make a source a hub: more than an average partition's share,
     which would make its partition the straggler of every step.  There are at
     most ``partitions`` hubs, so their ranks are safe to broadcast."""
@@ -301,7 +301,7 @@ def _with_shares(pairs: DataFrame, nodes: DataFrame, threshold: int | None) -> D
 def _partitioned_graph(spark: SparkSession, links: DataFrame, all_nodes: DataFrame, *, n: int, has_null_row: bool,
                        total: int | None, max_k: int | None, partitions: int) -> LinkGraph:
     """The stored links, hubs split off, persisted the way the steps read them."""
-    threshold = _hub_threshold(total, partitions)
+    threshold = hub_threshold(total, partitions)
     non_null = links.where(F.col("src").isNotNull()).select("src", "dst", "share")
     hub = hub_nodes = None
     persisted = []

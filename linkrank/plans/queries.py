@@ -28,7 +28,7 @@ TOP_DEGREE = 5000
 TOP_REPORT = 750
 
 
-def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_dir(spark, label)
 
 
@@ -86,7 +86,7 @@ def popular_subgraph(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Edges among the most-referred-to providers; writes the edges as
     tab-separated text and the labels as space-separated text from one
     shared top set."""
-    out = _out(spark, out_dir, "popular-subgraph")
+    out = output_folder(spark, out_dir, "popular-subgraph")
     sub = _subgraph(spark, base_dir)
     sub.edges.write.mode("overwrite").parquet(f"{out}/stored")
     edges = spark.read.parquet(f"{out}/stored")
@@ -99,7 +99,7 @@ def popular_subgraph(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def popular_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(npi, last_name)`` of the most-referred-to providers, as written to
     space-separated text."""
-    out = _out(spark, out_dir, "popular-labels")
+    out = output_folder(spark, out_dir, "popular-labels")
     sub = _subgraph(spark, base_dir)
     io.write_delimited(sub.labels, f"{out}/labels", " ")
     sub.release()
@@ -227,7 +227,7 @@ INGEST_REGISTRY_COLUMNS = ["npi", "entity_type", "org_name", "last_name", "first
 def ingest_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quote-aware typed provider rows; headers, blank and short lines go to
     a quarantine with their file and a reason."""
-    out = _out(spark, out_dir, "ingest-registry")
+    out = output_folder(spark, out_dir, "ingest-registry")
     # the registry is parsed once and kept for its two outputs
     parsed = M.parse_registry(tables.registry_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -247,12 +247,12 @@ def _current_providers(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_providers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The provider table below ``out_dir`` with this folder's registry files
     merged in, keyed by npi: known ids are updated, new ones added."""
-    out = _out(spark, out_dir, "providers")
-    merged = _merge_into(spark, out, _current_providers(spark, base_dir), M.merge_providers)
+    out = output_folder(spark, out_dir, "providers")
+    merged = merge_into(spark, out, _current_providers(spark, base_dir), M.merge_providers)
     return merged.select(*M.CURRENT_PROVIDER_COLUMNS)
 
 
-def _merge_into(spark: SparkSession, folder: str, rows: DataFrame, merge) -> DataFrame:
+def merge_into(spark: SparkSession, folder: str, rows: DataFrame, merge) -> DataFrame:
     """Merge rows into the newest complete version of the table in ``folder``
     and write the result as the next version, never over the one being read."""
     versions = complete_folders(spark, folder, "version_")
@@ -280,8 +280,8 @@ def deactivated_with_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "referrals-current")
-    merged = _merge_into(spark, out, M.current_referrals(tables.referrals(spark, base_dir)), M.merge_referrals)
+    out = output_folder(spark, out_dir, "referrals-current")
+    merged = merge_into(spark, out, M.current_referrals(tables.referrals(spark, base_dir)), M.merge_referrals)
     return merged.select("dst", "src", "period", "qty", "received_at")
 
 
@@ -290,7 +290,7 @@ def ingest_referrals(spark: SparkSession, base_dir: str, out_dir: str | None = N
     the others go to a quarantine with a reason.  One pass over the feed
     writes both, as the ``status=valid`` and ``status=quarantine`` halves of
     one output; a rerun replaces both."""
-    out = _out(spark, out_dir, "ingest-referrals")
+    out = output_folder(spark, out_dir, "ingest-referrals")
     ref = tables.referrals(spark, base_dir).select("dst", "src", "qty", "period", "received_at")
     reason = (F.when(F.col("dst").isNull() & F.col("src").isNull(), "null_dst_and_src")
               .when(F.col("dst").isNull(), "null_dst").when(F.col("src").isNull(), "null_src"))
@@ -374,7 +374,7 @@ def text_length(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagerank_step(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One update of the saved snapshot; the new state is stored as a
     snapshot and its largest change as a one-row output."""
-    out = _out(spark, out_dir, "step")
+    out = output_folder(spark, out_dir, "step")
     state = _state(spark, base_dir).select("node", "rank", "neighbors")
     step = R.pagerank_step(state)
     io.write_state(step, f"{out}/state")
@@ -384,7 +384,7 @@ def pagerank_step(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def provider_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "report")
+    out = output_folder(spark, out_dir, "report")
     ranks = _state(spark, base_dir).select("node", "rank")
     report = REP.provider_report(ranks, _clean(spark, base_dir), tables.taxonomy(spark, base_dir), TOP_REPORT)
     REP.ordered_report(report).write.mode("overwrite").parquet(f"{out}/ordered")
@@ -397,13 +397,13 @@ def resume_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Finish a run from the saved snapshot taken after step 1.  Further
     snapshots and one-row changes go to a new folder, never over the one
     being read."""
-    out = _out(spark, out_dir, "resume")
+    out = output_folder(spark, out_dir, "resume")
     run = R.continue_ranking(spark, _state(spark, base_dir), done_steps=1, run_dir=out)
     return run.ranks.withColumn("last_step", F.lit(run.last_step).cast("int"))
 
 
 def write_state_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "state-text")
+    out = output_folder(spark, out_dir, "state-text")
     io.write_state(_state(spark, base_dir), f"{out}/state", fmt="text")
     return spark.read.text(f"{out}/state").select(F.col("value").alias("line"))
 
@@ -419,7 +419,7 @@ def initial_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
 def prepare_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The starting state ``node, rank, neighbors``, stored as a snapshot,
     with the node count stored as a one-row output."""
-    out = _out(spark, out_dir, "prepare")
+    out = output_folder(spark, out_dir, "prepare")
     e = _edges(spark, base_dir)
     n_df = G.count_sources(e)
     io.write_delimited(n_df, f"{out}/n")
@@ -506,7 +506,7 @@ def pagerank_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _report_job(spark: SparkSession, base_dir: str, top_n: int, out_dir: str | None) -> REP.RankingJob:
-    out = _out(spark, out_dir, "rank-providers")
+    out = output_folder(spark, out_dir, "rank-providers")
     return REP.rank_providers(spark, _edges(spark, base_dir), tables.registry_lines(spark, base_dir),
                               tables.taxonomy(spark, base_dir), f"{out}/report", top_n=top_n,
                               run_dir=f"{out}/run")
@@ -532,7 +532,7 @@ def _numbered_lines(numbered: DataFrame) -> DataFrame:
 
 
 def label_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "label-report")
+    out = output_folder(spark, out_dir, "label-report")
     run = _ranks(spark, base_dir)
     labelled = P.attach_labels(run.ranks.where(F.col("node").isNotNull()), tables.node_labels(spark, base_dir))
     order = [near_rank_key("rank").desc_nulls_last(), F.col("node").asc(), F.col("label").asc_nulls_first()]

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects.  AQE coalesces small shuffle
 # partitions and splits skewed join partitions at run time; the session time
@@ -65,6 +65,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint root and read back: later
+    steps start from the files, also after an executor is lost."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def complete_folders(spark: SparkSession, root: str, prefix: str, finished: bool = True) -> list[tuple[int, str]]:
     """Number and path of the folders ``<prefix><number>[-...]`` below
     ``root``, in order; with ``finished``, only those of a completed write."""
