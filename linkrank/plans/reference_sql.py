@@ -82,7 +82,7 @@ FROM (
 WHERE n_fields >= 48 AND regexp_full_match(coalesce(npi, ''), '[0-9]{{10}}')
 """
 
-_INGEST_WITH_LINE = INGEST_REGISTRY_SQL.replace(
+INGEST_WITH_LINE_SQL = INGEST_REGISTRY_SQL.replace(
     "enumerated, last_update, deactivated, source_file\nFROM (",
     "enumerated, last_update, deactivated, source_file, line\nFROM (", 1)
 
@@ -91,7 +91,7 @@ SELECT npi, org_name, last_name, first_name, middle_name, city, state, taxonomy_
        deactivated IS NULL AS active, source_file
 FROM (SELECT *, row_number() OVER (PARTITION BY npi ORDER BY regexp_extract(source_file, '(\\d{{8}})', 1) DESC,
                                    last_update DESC NULLS LAST, line DESC) AS rn
-      FROM ({_INGEST_WITH_LINE}))
+      FROM ({INGEST_WITH_LINE_SQL}))
 WHERE rn = 1
 """
 

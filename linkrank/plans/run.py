@@ -2,30 +2,35 @@
 
     spark-submit -m linkrank.plans.run <job> --data <folder> --output <path> [--format parquet|csv]
 
-``<job>`` is the name of a function in :mod:`linkrank.plans.queries`; the
-data folder holds the Parquet tables the jobs read (see
-:mod:`linkrank.tables`).  The result replaces ``<path>``.
+``<job>`` is the name of a function in :mod:`linkrank.plans.queries` or
+:mod:`linkrank.plans.networks`; the data folder holds the Parquet tables the
+jobs read (see :mod:`linkrank.tables`).  The result replaces ``<path>``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
-from linkrank.plans import queries
+from linkrank.plans import networks, queries
 from linkrank.session import build_session
 
 
+def named_jobs() -> dict[str, Callable]:
+    """The named jobs: public functions of both modules taking (spark, folder)."""
+    jobs = {}
+    for module in (queries, networks):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:
+                jobs[name] = fn
+    return jobs
+
+
 def job_names() -> list[str]:
-    """The named jobs: public functions of ``queries`` taking (spark, folder)."""
-    names = []
-    for name, fn in inspect.getmembers(queries, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != queries.__name__:
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "base_dir"]:
-            names.append(name)
-    return sorted(names)
+    return sorted(named_jobs())
 
 
 def main(argv=None) -> None:
@@ -36,7 +41,7 @@ def main(argv=None) -> None:
     p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = p.parse_args(argv)
     spark = build_session(app_name=f"linkrank-{args.job}")
-    result = getattr(queries, args.job)(spark, args.data)
+    result = named_jobs()[args.job](spark, args.data)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)
