@@ -7,7 +7,8 @@ the documents declare about themselves, over the whole table.  A host's prior
 is drawn towards that of its domain, the domain's towards that of its suffix
 and the suffix's towards the whole corpus, each the more the fewer documents
 it has.  One more hypothesis, a text in none of the languages, explains every
-trigram equally badly; documents that it explains best are rejected.
+trigram equally badly; documents that it explains best are rejected, unless
+they declare a language that too few documents name for a model.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from linkrank.llm.words import slices
 from linkrank.tables import load
 
 BIN_BITS = 15
-# A language takes part if so many documents declare it, however many others
+# A language gets a model if so many documents declare it, however many others
 # the corpus has.
 LEAST_DOCUMENTS = 5
 # Documents' worth of belief that a group takes over from the wider one.
@@ -33,7 +35,6 @@ BORROWED = 10.0
 # How often a declared language is the right one.
 TRUST = 0.9
 UNKNOWN = 0.001
-LEVELS = ("suffix", "domain", "host")
 
 # ASCII letters in lower case and all other bytes as they are; the rest is a gap.
 _LETTERS = np.array([(b | 32) if chr(b | 32).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256)], np.uint32)
@@ -56,13 +57,14 @@ def trigram_bins(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
+    part = TaskContext.get().partitionId() % 64  # the same if the task is run again
     for batch in batches:
         for language, rows in batch.groupby("declared"):
             total = totals.setdefault(language, np.zeros(1 << BIN_BITS, np.int64))
             for texts in slices(rows["text"]):
                 total += np.bincount(trigram_bins(texts)[0], minlength=1 << BIN_BITS)
     for language, total in totals.items():
-        yield pd.DataFrame({"language": [language], "part": np.random.default_rng().integers(64, size=1), "counts": [total.tobytes()]})
+        yield pd.DataFrame({"language": [language], "part": [part], "counts": [total.tobytes()]})
 
 
 def _added(rows: pd.DataFrame) -> pd.DataFrame:
@@ -87,10 +89,11 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, table)
 
 
-def host_priors(docs: DataFrame, languages: list[str]) -> tuple[DataFrame, list[float]]:
-    """``host, prior``: the share of each language to expect on a host, from the
-    columns ``suffix, domain, host, declared``; and that of the whole corpus."""
-    counts = docs.where(F.col("declared").isin(languages)).groupBy(*LEVELS).agg(
+def group_priors(docs: DataFrame, languages: list[str], groups: list[str]) -> tuple[DataFrame, list[float]]:
+    """``group, prior``: the share of each language to expect in a group of the
+    narrowest kind, from ``declared`` and the columns ``groups``, widest first;
+    and that of the whole corpus."""
+    counts = docs.where(F.col("declared").isin(languages)).groupBy(*groups).agg(
         F.array(*[F.count(F.when(F.col("declared") == language, 1)).cast("double") for language in languages]).alias("n"))
 
     def total(*keys: str) -> DataFrame:
@@ -102,31 +105,26 @@ def host_priors(docs: DataFrame, languages: list[str]) -> tuple[DataFrame, list[
 
     seen = total().first()["n"]
     corpus = [((n or 0.0) + 1) / (sum(x or 0.0 for x in seen) + len(languages)) for n in seen]
-    priors = total(*LEVELS).withColumn("prior", F.array(*map(F.lit, corpus)))
-    for depth in range(1, len(LEVELS) + 1):
-        keys = LEVELS[:depth]
+    priors = total(*groups).withColumn("prior", F.array(*map(F.lit, corpus)))
+    for depth in range(1, len(groups) + 1):
+        keys = groups[:depth]
         group = total(*keys).select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("n").alias("_n"))
         priors = (priors.join(group, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
                   .withColumn("prior", blend(F.col("_n"), F.col("prior"))).drop("_n", *[f"_{k}" for k in keys]))
-    return stored(priors.where("host is not null").dropDuplicates(["host"]).select("host", "prior"), "priors"), corpus
+    narrowest = priors.select(F.col(groups[-1]).alias("group"), "prior").where("group is not null")
+    return stored(narrowest.dropDuplicates(["group"]), "priors"), corpus
 
 
-def identify_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``language``, its ``probability`` and ``accepted``.
-
-    Reads the columns ``text, declared, suffix, domain, host`` and replaces
-    columns of the new names.  Any of the five may be NULL and is then no
-    evidence.  A document is rejected if no known language explains its text
-    better than chance; one without a letter is judged by the rest of its
-    evidence, and rejected if that is nothing.  If no language is declared by
-    ``LEAST_DOCUMENTS`` documents, all are rejected and ``language`` is NULL.
-    """
-    docs = docs.drop("language", "probability", "accepted")
-    model = fit_languages(docs)
+def _judged(docs: DataFrame, text: Column, declared: Column, groups: list[Column]) -> DataFrame:
+    """``docs`` with a column ``_found`` of ``language, probability, accepted``."""
+    names = [f"group_{i}" for i in range(len(groups))]
+    evidence = docs.select(text.alias("text"), declared.alias("declared"), *[g.alias(name) for g, name in zip(groups, names)])
+    model = fit_languages(evidence)
     if not model.languages:
-        return docs.withColumns({"language": F.lit(None).cast("string"), "probability": F.lit(0.0), "accepted": F.lit(False)})
+        return docs.withColumn("_found", F.struct(declared.alias("language"), F.when(declared.isNotNull(), TRUST).otherwise(0.0).alias("probability"),
+                                                  declared.isNotNull().alias("accepted")))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    priors, corpus = host_priors(docs, model.languages)
+    priors, corpus = group_priors(evidence, model.languages, names)
 
     @F.pandas_udf("language string, probability double, accepted boolean")
     def fused(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -136,6 +134,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             known = np.stack([p if p is not None else corpus for p in prior]) if len(prior) else np.zeros((0, len(languages)))
             evidence = np.log(known * (1 - UNKNOWN))
             said = declared.map(place).to_numpy(float, na_value=np.nan)
+            unmodelled = declared.notna().to_numpy() & np.isnan(said)
             stated = np.flatnonzero(~np.isnan(said))
             evidence[stated] += np.log((1 - TRUST) / max(1, len(languages) - 1))
             evidence[stated, said[stated].astype(int)] += np.log(TRUST) - np.log((1 - TRUST) / max(1, len(languages) - 1))
@@ -156,22 +155,40 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             every /= every.sum(1, keepdims=True)
             best = every[:, :-1].argmax(1) if len(text) else np.zeros(0, int)
             nothing = (letters == 0) & np.isnan(said) & np.array([p is None for p in prior], bool)
-            yield pd.DataFrame({"language": [languages[b] for b in best], "probability": every[np.arange(len(text)), best],
-                                "accepted": (every[:, -1] < 0.5) & ~nothing})
+            known = (every[:, -1] < 0.5) & ~nothing
+            believed = unmodelled & ~known
+            yield pd.DataFrame({"language": np.where(believed, declared, np.array(languages, object)[best]),
+                                "probability": np.where(believed, TRUST, every[np.arange(len(text)), best]), "accepted": known | believed})
+
+    expected = priors.select(F.col("group").alias("_group"), F.col("prior").alias("_prior"))
+    return docs.join(expected, groups[-1] == F.col("_group"), "left").withColumn("_found", fused(text, declared, "_prior")).drop("_group", "_prior")
+
 
-    known = priors.select(F.col("host").alias("_host"), F.col("prior").alias("_prior"))
-    found = docs.join(known, F.col("host") == F.col("_host"), "left").withColumn("_found", fused("text", "declared", "_prior"))
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``language``, its ``probability`` and ``accepted``.
+
+    Reads the columns ``text, declared, suffix, domain, host`` and replaces
+    columns of the new names.  Any of the five may be NULL and is then no
+    evidence.  A document is rejected if no known language explains its text
+    better than chance; one without a letter is judged by the rest of its
+    evidence, and rejected if that is nothing.  A declared language without a
+    model, because fewer than ``LEAST_DOCUMENTS`` documents declare it, can't be
+    checked and is believed where no known one fits.  Repeated rows are judged
+    each; an empty table gives an empty result.
+    """
+    docs = docs.drop("language", "probability", "accepted")
+    found = _judged(docs, F.col("text"), F.col("declared"), [F.col(c) for c in ("suffix", "domain", "host")])
     return found.select(*docs.columns, "_found.*")
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in one of the corpus's languages, ``lang`` set to
-    it.  ``lang`` is read as the declared language, ``source`` as the host."""
-    none = F.lit(None).cast("string")
-    evidence = docs.select(F.struct(*docs.columns).alias("_row"), "text", F.col("lang").alias("declared"),
-                           none.alias("suffix"), none.alias("domain"), F.col("source").alias("host"))
-    found = identify_languages(evidence).where("accepted").select("_row.*", F.col("language").alias("_language"))
-    return found.withColumn("lang", F.col("_language")).select(*docs.columns)
+    """The rows of ``docs`` in a known language, ``lang`` set to it.
+
+    ``lang`` is read as the declared language, ``source`` as the host; see
+    :func:`identify_languages` for NULL and empty values and rare languages.
+    """
+    found = _judged(docs, F.col("text"), F.col("lang"), [F.col("source")]).where("_found.accepted")
+    return found.withColumn("lang", F.col("_found.language")).select(*docs.columns)
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
