@@ -13,8 +13,10 @@ alike; words that many documents have come last in the order.
 Documents that share a sketch word are then held against each other with
 one-bit sketches, whose Hamming distance is the same kind of lower bound.
 Those that still may be linked form clusters, within which the shingle sets
-themselves are compared.  Every step keeps all links; the result is exact but
-for collisions of 64-bit hashes.
+themselves are compared.  As a cluster is compared as a whole, not every pair
+of a group is needed to form it: first each document meets one other of its
+group, and only those that this leaves in different clusters are paired.  Every
+step keeps all links; the result is exact but for collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ PERCENT = 80
 CLASSES_APART = 1 + int(8 * log2(100 / PERCENT))
 # How common a sketch word is, is read from counts of so many hash bins.
 BIN_BITS = 17
-# Up to this many documents that share a sketch word are paired at once; a
-# larger group goes to the comparison of sets as a whole.
+# Up to this many documents that share a sketch word are paired where they lie
+# in different clusters; the clusters of a larger group are compared as one.
 PAIRED_AT_ONCE = 128
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
@@ -114,8 +116,12 @@ def _commonness(summaries: DataFrame) -> np.ndarray:
 
 
 def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
-    """``a, b, whole``: pairs of sets that share one of their first sketch
-    words; of a group too large to pair, each set with the first (whole)."""
+    """Groups of sets that share one of their first sketch words.
+
+    Rows without ``group`` are pairs ``a, b`` that connect each group, as far as
+    sizes allow links in it; the others name the members ``a`` of groups of
+    three and more.
+    """
     entry = np.dtype([("word", "<u4"), ("node", "<i8")])
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,30 +152,62 @@ def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataF
                 full = np.flatnonzero(np.diff(cuts))
                 yield pd.DataFrame({"range": full, "entries": [packed[cuts[r]:cuts[r + 1]].tobytes() for r in full]})
 
-    def paired(rows: pd.DataFrame) -> pd.DataFrame:
+    def grouped(rows: pd.DataFrame) -> pd.DataFrame:
         entries = np.unique(np.frombuffer(b"".join(rows["entries"]), entry))
         word, node = entries["word"], entries["node"]
         start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
         size = np.diff(np.append(start, len(word)))
-        large = np.repeat(size > PAIRED_AT_ONCE, size)
-        hubs = np.repeat(node[start], size)[large]
-        shared = np.repeat((size > 1) & (size <= PAIRED_AT_ONCE), size)
-        word, members = word[shared], node[shared]
-        size_class = members & 255
-        pairs = [np.zeros((0, 2), np.int64)]
-        for step in range(1, min(PAIRED_AT_ONCE, len(word))):
-            same = np.flatnonzero(word[step:] == word[:-step])
-            if not len(same):
-                break
-            same = same[np.abs(size_class[same] - size_class[same + step]) <= CLASSES_APART]
-            pairs.append(np.stack([members[same], members[same + step]], 1))
-        near = np.unique(np.concatenate(pairs), axis=0)
-        whole = np.unique(np.stack([hubs, node[large]], 1), axis=0)
-        both = np.concatenate([near, whole])
-        return pd.DataFrame({"a": both[:, 0], "b": both[:, 1], "whole": np.arange(len(both)) >= len(near)})
+        # Of the groups with the same members one is enough.
+        members = np.add.reduceat(scramble(node.view(np.uint64)), start) if len(start) else np.zeros(0, np.uint64)
+        first = np.zeros(len(start), bool)
+        first[np.unique(members, return_index=True)[1]] = True
+        kept = np.repeat(first & (size > 1), size)
+        word, node = word[kept], node[kept]
+        order = np.lexsort((node, node & 255, word))
+        word, node = word[order], node[order]
+        # Within a group, members of one size class meet their first, and these
+        # each other where the classes are near enough.
+        centre = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (node[1:] & 255 != node[:-1] & 255)])[:len(word)])
+        near = [np.stack([np.repeat(node[centre], np.diff(np.append(centre, len(node)))), node], 1)]
+        for step in range(1, CLASSES_APART + 1):
+            one, other = centre[:-step], centre[step:]
+            same = (word[one] == word[other]) & ((node[other] & 255) - (node[one] & 255) <= CLASSES_APART)
+            near.append(np.stack([node[one][same], node[other][same]], 1))
+        pairs = np.unique(np.concatenate(near), axis=0)
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        more = np.repeat(size[first & (size > 1)] > 2, size[first & (size > 1)])[order]
+        group = (int(rows["range"].iloc[0]) << 32) + word[more].astype(np.int64)
+        return pd.DataFrame({"group": pd.array([None] * len(pairs), "Int64").tolist() + group.tolist(),
+                             "a": np.concatenate([pairs[:, 0], node[more]]),
+                             "b": np.concatenate([pairs[:, 1], np.zeros(len(group), np.int64)])}).astype({"group": "Int64"})
 
     return (documents_.select("text").mapInPandas(dealt, "range long, entries binary")
-            .groupBy("range").applyInPandas(paired, "a long, b long, whole boolean"))
+            .groupBy("range").applyInPandas(grouped, "group long, a long, b long"))
+
+
+def _across(rows: pd.DataFrame) -> pd.DataFrame:
+    """``a, b, whole``: pairs of each group's members that lie in different
+    clusters; of a group too large to pair, a member of each cluster with the
+    first (whole)."""
+    rows = rows.sort_values(["group", "cluster"])
+    group, node, cluster = (rows[c].to_numpy() for c in ("group", "a", "cluster"))
+    start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    size = np.diff(np.append(start, len(group)))
+    large = np.repeat(size > PAIRED_AT_ONCE, size)
+    heads = large & np.concatenate([[True], cluster[1:] != cluster[:-1]])
+    whole = np.unique(np.stack([np.repeat(node[start], size)[heads], node[heads]], 1), axis=0)
+    whole = whole[whole[:, 0] != whole[:, 1]]
+    group, node, cluster = group[~large], node[~large], cluster[~large]
+    pairs = [np.zeros((0, 2), np.int64)]
+    for step in range(1, min(PAIRED_AT_ONCE, len(group))):
+        same = np.flatnonzero(group[step:] == group[:-step])
+        if not len(same):
+            break
+        same = same[(cluster[same] != cluster[same + step]) & (np.abs((node[same] & 255) - (node[same + step] & 255)) <= CLASSES_APART)]
+        pairs.append(np.sort(np.stack([node[same], node[same + step]], 1), 1))
+    near = np.unique(np.concatenate(pairs), axis=0)
+    both = np.concatenate([near, whole])
+    return pd.DataFrame({"a": both[:, 0], "b": both[:, 1], "whole": np.arange(len(both)) >= len(near)})
 
 
 def _halved(bits: np.ndarray, width: int) -> np.ndarray:
@@ -280,6 +318,26 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
     return sets.groupBy("bin").applyInPandas(_compared, "a long, b long")
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``a, b, whole`` that may be linked, each once."""
+    pairs = pairs.groupBy("a", "b").agg(F.max("whole").alias("whole"))
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    return stored(pairs.mapInPandas(_may_link, "a long, b long"), "possible-links")
+
+
+def _clustered(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` whose clusters hold both ends of every possible link."""
+    near = _possible(groups.where("group is null").select("a", "b", F.lit(False).alias("whole")), nodes)
+    clusters = components(near).select(F.col("node").alias("a"), "root")
+    members = groups.where("group is not null").join(clusters, "a", "left").select("group", "a", F.coalesce("root", "a").alias("cluster"))
+    split = members.groupBy("group").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most")).where("least < most")
+    members = stored(members.join(split.select("group"), "group", "left_semi"), "split-groups")
+    bins = 1 + members.count() // (RANGE_BYTES // 24)
+    across = members.withColumn("bin", F.pmod(F.xxhash64("group"), F.lit(bins))).groupBy("bin").applyInPandas(_across, "a long, b long, whole boolean")
+    return near.unionByName(_possible(across, nodes))
+
+
 def link_near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, group, text_key`` for every row of
     ``docs``.
@@ -301,11 +359,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"),
         F.min("text_key").alias("text_key")), "nodes")
     entries = nodes.agg(F.sum(F.col("n") / 3)).first()[0] or 0
-    pairs = _candidates(texts, _commonness(summaries), 1 + int(12 * entries) // RANGE_BYTES)
-    pairs = pairs.groupBy("a", "b").agg(F.max("whole").alias("whole"))
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    links = _verified(texts, nodes, pairs.mapInPandas(_may_link, "a long, b long"))
+    groups = stored(_candidates(texts, _commonness(summaries), 1 + int(12 * entries) // RANGE_BYTES), "groups")
+    links = _verified(texts, nodes, _clustered(groups, nodes))
     grouped = nodes.join(components(links), "node", "left").select("node", "smallest", F.coalesce("root", "node").alias("group"))
     names = grouped.groupBy("group").agg(F.min("smallest").alias("component_id"))
     found = rows.join(grouped.select("node", "group").join(names, "group"), "node", "left")
@@ -314,16 +369,17 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the
-    smallest ``doc_id``; rows without words all stay."""
+    smallest ``doc_id``; of rows that repeat it, one stays.  Rows without words
+    all stay.  Columns may have any names."""
     found = link_near_copies(docs)
     copies = found.groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
     first = copies.where("group is not null").groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "copies")).alias("first")).select("first.doc_id", "first.text_key", "first.copies")
-    chosen = stored(first.unionByName(copies.where("group is null").select("doc_id", "text_key", F.lit(1).cast("bigint").alias("copies")))
-                    .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "copies"), "chosen")
-    kept = docs.withColumn("_key", F.xxhash64("text")).join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")))
-    once = kept.where("copies = 1")
-    return once.unionByName(kept.where("copies > 1").dropDuplicates(["_id", "_text"])).select(*docs.columns)
+    chosen = stored(first.unionByName(copies.where("group is null").select("doc_id", "text_key", F.lit(1).cast("bigint").alias("copies"))), "chosen")
+    chosen = chosen.select(F.struct("doc_id", "text_key").alias("_row"), F.col("copies").alias("_copies"))
+    kept = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).join(chosen, F.col("_key").eqNullSafe(F.col("_row")))
+    once = kept.where("_copies = 1")
+    return once.unionByName(kept.where("_copies > 1").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
