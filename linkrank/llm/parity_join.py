@@ -21,7 +21,7 @@ step keeps all links; the result is exact but for collisions of 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log2
 
 import numpy as np
@@ -43,6 +43,7 @@ BIN_BITS = 17
 # Up to this many documents that share a sketch word are paired where they lie
 # in different clusters; the clusters of a larger group are compared as one.
 PAIRED_AT_ONCE = 128
+MEMBERS_AT_ONCE = 1 << 16
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
 RANGE_BYTES = 12 << 20
@@ -185,31 +186,6 @@ def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataF
             .groupBy("range").applyInPandas(grouped, "group long, a long, b long"))
 
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """``a, b, whole``: pairs of each group's members that lie in different
-    clusters; of a group too large to pair, a member of each cluster with the
-    first (whole)."""
-    rows = rows.sort_values(["group", "cluster"])
-    group, node, cluster = (rows[c].to_numpy() for c in ("group", "a", "cluster"))
-    start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    size = np.diff(np.append(start, len(group)))
-    large = np.repeat(size > PAIRED_AT_ONCE, size)
-    heads = large & np.concatenate([[True], cluster[1:] != cluster[:-1]])
-    whole = np.unique(np.stack([np.repeat(node[start], size)[heads], node[heads]], 1), axis=0)
-    whole = whole[whole[:, 0] != whole[:, 1]]
-    group, node, cluster = group[~large], node[~large], cluster[~large]
-    pairs = [np.zeros((0, 2), np.int64)]
-    for step in range(1, min(PAIRED_AT_ONCE, len(group))):
-        same = np.flatnonzero(group[step:] == group[:-step])
-        if not len(same):
-            break
-        same = same[(cluster[same] != cluster[same + step]) & (np.abs((node[same] & 255) - (node[same + step] & 255)) <= CLASSES_APART)]
-        pairs.append(np.sort(np.stack([node[same], node[same + step]], 1), 1))
-    near = np.unique(np.concatenate(pairs), axis=0)
-    both = np.concatenate([near, whole])
-    return pd.DataFrame({"a": both[:, 0], "b": both[:, 1], "whole": np.arange(len(both)) >= len(near)})
-
-
 def _halved(bits: np.ndarray, width: int) -> np.ndarray:
     while bits.shape[1] > width:
         half = bits.shape[1] // 2
@@ -217,12 +193,12 @@ def _halved(bits: np.ndarray, width: int) -> np.ndarray:
     return bits
 
 
-def _may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _may_link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs whose sizes and one-bit sketches don't rule a link out."""
     for batch in batches:
         total = (batch["n_a"] + batch["n_b"]).to_numpy()
         fits = 100 * np.minimum(batch["n_a"], batch["n_b"]) >= PERCENT * np.maximum(batch["n_a"], batch["n_b"])
-        keep = batch["whole"].to_numpy().copy()
+        keep = np.zeros(len(batch), bool)
         widths = pd.DataFrame({"a": batch["bits_a"].str.len(), "b": batch["bits_b"].str.len()})
         for (wide_a, wide_b), rows in widths[fits.to_numpy()].groupby(["a", "b"]).indices.items():
             at = np.flatnonzero(fits.to_numpy())[rows]
@@ -230,10 +206,40 @@ def _may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             a, b = (_halved(s, min(wide_a, wide_b)) for s in sketches)
             apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
             # shared >= PERCENT / (100 + PERCENT) * total, and what isn't shared differs
-            keep[at] |= (100 + PERCENT) * apart <= (100 - PERCENT) * total[at]
+            keep[at] = (100 + PERCENT) * apart <= (100 - PERCENT) * total[at]
         yield batch.loc[keep, ["a", "b"]]
 
 
+def _across(rows: pd.DataFrame) -> pd.DataFrame:
+    """``a, b``: the members of each group that lie in different clusters and
+    may be linked by their one-bit sketches; of a group too large to pair, a
+    member of each cluster with the first."""
+    rows = rows.sort_values(["group", "cluster"])
+    group, node, cluster = (rows[c].to_numpy() for c in ("group", "a", "cluster"))
+    start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    size = np.diff(np.append(start, len(group)))
+    large = np.repeat(size > PAIRED_AT_ONCE, size)
+    heads = large & np.concatenate([[True], cluster[1:] != cluster[:-1]])
+    found = [pd.DataFrame({"a": np.repeat(node[start], size)[heads], "b": node[heads]})]
+    _, place, which = np.unique(node, return_index=True, return_inverse=True)
+    sets = rows.iloc[place][["a", "n", "bits"]].reset_index(drop=True)
+    group, cluster, which = group[~large], cluster[~large], which[~large]
+    size_class = sets["a"].to_numpy() & 255
+    pairs = [np.zeros((0, 2), np.int64)]
+    for step in range(1, min(PAIRED_AT_ONCE, len(group))):
+        same = np.flatnonzero(group[step:] == group[:-step])
+        if not len(same):
+            break
+        one, other = which[same], which[same + step]
+        apart = (cluster[same] != cluster[same + step]) & (np.abs(size_class[one] - size_class[other]) <= CLASSES_APART)
+        pairs.append(np.sort(np.stack([one, other], 1)[apart], 1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    for low in range(0, len(pairs), 1 << 15):
+        one, other = (sets.iloc[side].reset_index(drop=True) for side in pairs[low:low + (1 << 15)].T)
+        found += _may_link([pd.DataFrame({"a": one["a"], "b": other["a"], "n_a": one["n"], "n_b": other["n"], "bits_a": one["bits"], "bits_b": other["bits"]})])
+    return pd.concat(found).query("a != b").drop_duplicates()
+
+
 def _linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the index of the first set that links lead to."""
     sizes = np.array([len(s) for s in sets])
@@ -318,24 +324,20 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
     return sets.groupBy("bin").applyInPandas(_compared, "a long, b long")
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs ``a, b, whole`` that may be linked, each once."""
-    pairs = pairs.groupBy("a", "b").agg(F.max("whole").alias("whole"))
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    return stored(pairs.mapInPandas(_may_link, "a long, b long"), "possible-links")
-
-
 def _clustered(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` whose clusters hold both ends of every possible link."""
-    near = _possible(groups.where("group is null").select("a", "b", F.lit(False).alias("whole")), nodes)
+    pairs = groups.where("group is null").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    near = stored(pairs.mapInPandas(_may_link, "a long, b long"), "possible-links")
     clusters = components(near).select(F.col("node").alias("a"), "root")
     members = groups.where("group is not null").join(clusters, "a", "left").select("group", "a", F.coalesce("root", "a").alias("cluster"))
     split = members.groupBy("group").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most")).where("least < most")
     members = stored(members.join(split.select("group"), "group", "left_semi"), "split-groups")
-    bins = 1 + members.count() // (RANGE_BYTES // 24)
-    across = members.withColumn("bin", F.pmod(F.xxhash64("group"), F.lit(bins))).groupBy("bin").applyInPandas(_across, "a long, b long, whole boolean")
-    return near.unionByName(_possible(across, nodes))
+    bins = 1 + members.count() // MEMBERS_AT_ONCE
+    across = (members.join(nodes.select(F.col("node").alias("a"), "n", "bits"), "a").withColumn("bin", F.pmod(F.xxhash64("group"), F.lit(bins)))
+              .groupBy("bin").applyInPandas(_across, "a long, b long"))
+    return near.unionByName(across)
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
