@@ -4,8 +4,10 @@ Detected entities are replaced by made-up ones of the same kind and format:
 an address stays an address, a phone number keeps its country code and
 punctuation, a card number its length and the truth of its check digit, a
 name its script and the gender that the form of address gives.  A surrogate
-follows from a secret key and the entity, so an entity has one surrogate
-throughout the corpus.  All surrogates are then compared: where two entities
+follows from a secret key and the entity's normal form, the digits of a number
+or an address in lower case, and is then written as the entity was.  An entity
+so has one surrogate throughout the corpus, however it is spelt.  All surrogates
+are compared: where two entities
 would share one, or one equals an entity that really occurs, all but one
 entity draw again, so different entities stay different.
 
@@ -39,11 +41,25 @@ KINDS = {
 }
 ENTITY = "|".join(KINDS.values())
 
-# Forms of address that announce a name: of women, of men.
+# Dialling codes of countries; those not listed have three digits.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+# Forms of address that announce a name: of women, of men, of anybody.
 TITLES = {"f": "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|госпожа",
-          "m": "Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|г-н|господин"}
-NAMED = {gender: rf"(?<!\p{{L}})(?:{titles})\.? (\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?)" for gender, titles in TITLES.items()}
-PERSON = "|".join(NAMED.values())
+          "m": "Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|г-н|господин",
+          "n": "Dr|Prof|Professor|Doctor|Doktor|Rev"}
+# What follows a greeting without being a name.
+UNNAMED = "Sir|Madam|Mrs?|Ms|Miss|Dr|Prof|All|Everyone|Team|Friends?|Colleagues?|Customers?|Readers?|Members?|Neighbou?rs?|Parents|Editor|Damen|Herren?|Frau|World"
+_WORD = r"\p{Lu}\p{L}+"
+_NAME = rf"({_WORD}(?:[ -]{_WORD})?)"
+_FULL_NAME = rf"({_WORD}[ -]{_WORD})"
+NAMED = {gender: [rf"(?<!\p{{L}})(?:{titles}|{titles.upper()})\.? {_NAME}"] for gender, titles in TITLES.items()}
+# Greetings, the line after a closing formula, and fields of letters and forms.
+CUES = [rf"(?<!\p{{L}})(?:Dear|DEAR|Liebe|Lieber|Cher|Chère|Querida|Querido) (?!(?i:{UNNAMED})(?!\p{{L}})){_NAME}(?=\s*[,!:\n])",
+        rf"(?<!\p{{L}})(?:[Rr]egards|[Ss]incerely|[Gg]rüße|[Gg]rüßen|[Ss]aludos|[Cc]ordialement),?\s*\n\s*{_NAME}(?=\s*(?:\n|\z))",
+        rf"(?<!\p{{L}})(?:From|Name|Contact|Patient|Signed|Von|Nom|Nombre): *{_FULL_NAME}(?!\p{{L}})"]
+NAMED["n"] += CUES
+PERSON = "|".join(pattern for patterns in NAMED.values() for pattern in patterns)
 
 # A character is replaced by one of the same line.
 ALPHABETS = [
@@ -60,8 +76,8 @@ SYLLABLES = {
     "cyrillic": "ба бе бо ва ве ви га го да де до жа за зе ка ке ко ла ле ли ло ма ме ми мо на не ни но па пе по ра ре ри ро са се та те ти то фа ха",
 }
 ENDINGS = {
-    "latin": {"f": "lina rina nella tia", "m": "ldo rtin nus mar", "family": "ller nsen rton ndez"},
-    "cyrillic": {"f": "рина лина ния стя", "m": "слав мир рил тан", "family": "ренко льчук нич гян"},
+    "latin": {"f": "lina rina nella tia", "m": "ldo rtin nus mar", "n": "ris len xi ven", "family": "ller nsen rton ndez"},
+    "cyrillic": {"f": "рина лина ния стя", "m": "слав мир рил тан", "n": "ша ли шу ким", "family": "ренко льчук нич гян"},
 }
 
 # A draw lengthens names after this many attempts, and gives up keeping the
@@ -123,6 +139,25 @@ def _name(value: Column, role: Column, digest: Column, attempt: int) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
+def _normal(kind: Column, written: Column) -> Column:
+    """What the spellings of one entity have in common."""
+    digits = F.concat(F.regexp_extract(written, r"^\+", 0), F.regexp_replace(written, r"\D", ""))
+    return F.when(kind.isin("phone", "card", "national_id"), digits).when((kind == "email") | kind.startswith("name_"), F.lower(written)).otherwise(written)
+
+
+def _as_written(kind: Column, written: Column, surrogate: Column) -> Column:
+    """A surrogate of a normal form, spelt like the entity: with the same
+    marks between its digits, or with capitals in the same places."""
+    places = F.sequence(F.lit(1), F.length(written))
+    at = lambda text, place: F.substring(text, place, F.lit(1))
+    digits = F.regexp_replace(surrogate, r"\D", "")
+    so_far = lambda place: F.length(F.regexp_replace(F.substring(written, F.lit(1), place), r"\D", ""))
+    spaced = F.array_join(F.transform(places, lambda p: F.when(at(written, p).rlike("[0-9]"), at(digits, so_far(p))).otherwise(at(written, p))), "")
+    raised = F.array_join(F.transform(places, lambda p: F.when(at(written, p).rlike(r"\p{Lu}"), F.upper(at(surrogate, p))).otherwise(at(surrogate, p))), "")
+    return (F.when(surrogate.startswith("["), surrogate).when(kind.isin("phone", "card", "national_id"), spaced).when(kind == "email", raised)
+            .otherwise(surrogate))
+
+
 def _surrogate(key: str, attempt: int) -> Column:
     """The surrogate of an entity of the columns ``kind`` and ``value``."""
     kind, value = F.col("kind"), F.col("value")
@@ -133,7 +168,7 @@ def _surrogate(key: str, attempt: int) -> Column:
     email = F.concat(_letter_by_letter(F.substring_index(value, "@", 1), digest), F.lit("@"),
                      _letter_by_letter(domain, F.sha2(F.concat(F.lit(f"{key}/"), F.lower(domain)), 512)),
                      F.regexp_extract(value, r"\.[^.]*$", 0))
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    country = F.regexp_extract(value, COUNTRY_CODE, 0)
     phone = F.concat(country, _letter_by_letter(F.substring(value, F.length(country) + 1, F.length(value)), digest))
     access_key = F.concat(F.lit("AKIA"), _letter_by_letter(F.substring(value, F.lit(5), F.length(value)), digest))
     secret = F.when(value.startswith("AKIA"), access_key).otherwise(_letter_by_letter(value, digest, HEX))
@@ -166,29 +201,32 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    """``digest, pos, kind, value``: each entity of each distinct text, by its
-    place among the text's entities; parts of names have no place."""
+    """``digest, pos, kind, written, value``: each entity of each distinct text
+    as it stands there and in its normal form, by its place among the text's
+    entities; parts of names have no place."""
     kind = F.lit("national_id")
     for name in ("secret", "card", "phone", "ip", "email"):
-        kind = F.when(F.col("value").rlike(f"^(?:{KINDS[name]})$"), name).otherwise(kind)
-    formal = texts.select("digest", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("pos", "value")).select(
-        "digest", "pos", kind.alias("kind"), "value")
+        kind = F.when(F.col("written").rlike(f"^(?:{KINDS[name]})$"), name).otherwise(kind)
+    formal = texts.select("digest", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("pos", "written")).select(
+        "digest", "pos", kind.alias("kind"), "written")
     found = formal
-    for gender, pattern in NAMED.items():
-        people = texts.select("digest", F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(1))).alias("name"))
-        parts = people.select("digest", F.posexplode(F.split("name", "[ -]")).alias("nth", "value"), F.size(F.split("name", "[ -]")).alias("n"))
+    for gender, patterns in NAMED.items():
+        names = F.flatten(F.array(*[F.regexp_extract_all("text", F.lit(pattern), F.lit(1)) for pattern in patterns]))
+        people = texts.select("digest", F.explode(names).alias("name"))
+        parts = people.select("digest", F.posexplode(F.split("name", "[ -]")).alias("nth", "written"), F.size(F.split("name", "[ -]")).alias("n"))
         found = found.unionByName(parts.select(
             "digest", F.lit(-1).alias("pos"),
-            F.when(F.col("nth") < F.col("n") - 1, f"name_{gender}").otherwise("name_family").alias("kind"), "value"))
-    return found.distinct()
+            F.when(F.col("nth") < F.col("n") - 1, f"name_{gender}").otherwise("name_family").alias("kind"), "written"))
+    return found.distinct().withColumn("value", _normal(F.col("kind"), F.col("written")))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and their count in ``n_replaced``.
 
-    Kinds: see ``KINDS``, and names after a form of address, of which every
-    later mention in the text is replaced too.  An existing ``n_replaced`` is
-    replaced.  Rows whose text is NULL, empty or without an entity stay as
+    Kinds: see ``KINDS``, and names after a form of address, a greeting, a
+    closing formula or a field like ``From:``, of which every mention in the
+    text is replaced.  A name without such a cue stays.  An existing
+    ``n_replaced`` is replaced; other columns may have any names.  Rows whose text is NULL, empty or without an entity stay as
     they are, with a count of 0; repeated rows stay repeated.
     """
     docs = docs.drop("n_replaced")
@@ -196,22 +234,27 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # No pattern matches a text without a digit, an @ or a form of address.
     has_entity = F.coalesce((F.col("text").rlike("[0-9@]") & F.col("text").rlike(ENTITY)) | F.col("text").rlike(PERSON), F.lit(False))
     clean = docs.where(~has_entity).withColumn("n_replaced", F.lit(0).cast("bigint"))
-    touched = docs.where(has_entity).withColumn("digest", F.md5("text"))
+    touched = docs.where(has_entity).withColumn("_text", F.md5("text"))
 
-    found = stored(_entities(touched.select("digest", "text")), "entities")
+    found = stored(_entities(touched.select(F.col("_text").alias("digest"), "text")), "entities")
     named = stored(found.groupBy("value").agg(F.min("kind").alias("kind")), "values")
-    by_text = found.join(assign_surrogates(named, key), "value").groupBy(F.col("digest").alias("_digest")).agg(
-        F.transform(F.sort_array(F.collect_list(F.when(F.col("pos") >= 0, F.struct("pos", "surrogate")))), lambda x: x["surrogate"]).alias("_formal"),
+    drawn = found.join(assign_surrogates(named, key), "value").withColumn("spelt", _as_written(F.col("kind"), F.col("written"), F.col("surrogate")))
+    by_text = drawn.groupBy(F.col("digest").alias("_digest")).agg(
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("pos") >= 0, F.struct("pos", "spelt")))), lambda x: x["spelt"]).alias("_formal"),
         F.map_from_entries(F.collect_set(F.when(F.col("pos") < 0, F.struct("value", "surrogate")))).alias("_names"))
 
     def with_names(part: Column) -> Column:
         words = F.split(part, r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})")
-        renamed = F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at("_names", w), w)), "")
+
+        def renamed_word(word: Column) -> Column:
+            name = F.when(word.rlike(r"^\p{Lu}"), F.try_element_at("_names", F.lower(word)))
+            return F.coalesce(F.when(word == F.upper(word), F.upper(name)).otherwise(name), word)
+        renamed = F.array_join(F.transform(words, renamed_word), "")
         return F.when(F.size("_names") > 0, renamed).otherwise(part)
 
     parts = F.arrays_zip(F.split("text", ENTITY, -1).alias("between"), F.col("_formal").alias("formal"))
     text = F.array_join(F.transform(parts, lambda p: F.concat(with_names(p["between"]), F.coalesce(p["formal"], F.lit("")))), "")
-    replaced = (touched.join(by_text, F.col("digest") == F.col("_digest"))
+    replaced = (touched.join(by_text, F.col("_text") == F.col("_digest"))
                 .withColumn("n_replaced", (F.size("_formal") + F.size("_names")).cast("bigint")).withColumn("text", text))
     if "n_chars" in columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast("bigint"))
