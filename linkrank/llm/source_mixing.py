@@ -77,6 +77,13 @@ def mix(docs: DataFrame, size: Column, identity: list[Column], seed: int = 0) ->
     return served.withColumn("taken", taken).drop("_draw", "_stretch", "_before", "_start", "_of", "_in")
 
 
+def _pass_whole(earlier_passes: Column) -> Column:
+    """Whether a pass over the source serves a document: the last one is served
+    if that ends nearer to the target than leaving it out."""
+    left = F.round("target").cast("bigint") - F.col("served") - F.col("source_size") * earlier_passes
+    return (F.col("size") > 0) & (left > 0) & (2 * left >= F.col("size"))
+
+
 def _taken(earlier_passes: Column | int) -> Column:
     """Words that one pass over the source takes of a document."""
     start = F.col("served") + F.col("source_size") * earlier_passes
@@ -93,21 +100,17 @@ def finish_time(earlier_passes: Column | int = 0) -> Column:
 
 def mixed_corpus(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` in the order in which they are served,
-    repeated as often as taken.  The last document of a source is cut after
-    a word if it is too large for the target; documents without a taken word
-    are left out."""
-    columns = docs.columns
-    mixed = mix(docs, F.regexp_count("text", F.lit(WORD)), [F.col("doc_id"), F.col("text")], seed)
-    passes = (mixed.where(F.col("taken") > 0)
-              .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
-              .withColumn("_words", _taken(F.col("_pass")))
-              .where(F.col("_words") > 0))
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
-    head = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    cut = passes.withColumn("text", F.when(F.col("_words") < F.col("size"), head).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast("bigint"))
-    return cut.sort(finish_time(F.col("_pass")), "doc_id").select(*columns)
+    each as often as passes over its source reach it.
+
+    Texts stay whole, so a source ends off its target by half of its last
+    document at most; documents without words are left out.  Columns may have
+    any names, and keep their values.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("_row"), "source")
+    text = F.col("_row.text")
+    mixed = mix(packed, F.regexp_count(text, F.lit(WORD)), [F.col("_row.doc_id"), text], seed)
+    passes = mixed.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)))).where(_pass_whole(F.col("_pass")))
+    return passes.sort(finish_time(F.col("_pass")), F.col("_row.doc_id")).select("_row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
