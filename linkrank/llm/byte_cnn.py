@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,10 @@ from linkrank.tables import load
 
 WIDTH, FILTERS, HALF = 6, 24, 256
 MOST_LABELLED = 4_000
-# Bytes of a text that the training reads: whole chunks from all over it.
+# Each step of the training reads so many chunks of each of so many texts.  A
+# text is met about DRAWN_CHUNKS times, and so many are drawn from all over it.
 TRAINED_CHUNKS, STEPS, BATCH = 3, 500, 48
+DRAWN_CHUNKS = 18
 
 
 @dataclass(frozen=True)
@@ -69,19 +72,28 @@ def probabilities(texts: list[bytes], network: ByteNetwork, tables: list[np.ndar
     return 1 / (1 + np.exp(-np.clip(np.array(out, np.float64), -30, 30)))
 
 
-def train(texts: list[bytes], y: np.ndarray, seed: int = 1) -> ByteNetwork:
-    """Fit the network to labelled texts by Adam; both labels weigh the same."""
+def drawn_chunks(text: bytes, seed: int) -> np.ndarray:
+    """Chunks of a text, a row each: all of them, or an even draw if it has
+    more than the training will read."""
+    data = _padded(text)
+    starts = np.arange((len(data) - WIDTH) // HALF - 1)
+    if len(starts) > DRAWN_CHUNKS:
+        starts = np.random.default_rng(seed).choice(starts, DRAWN_CHUNKS, replace=False)
+    return np.stack([data[s * HALF:(s + 2) * HALF + WIDTH] for s in starts])
+
+
+def train(texts: list[np.ndarray], y: np.ndarray, seed: int = 1) -> ByteNetwork:
+    """Fit the network to the chunks of labelled texts by Adam; both labels
+    weigh the same."""
     rng = np.random.default_rng(seed)
     weights = {"filters": rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), "shift": np.zeros(FILTERS, np.float32),
                "combine": rng.normal(0, 0.3, FILTERS).astype(np.float32), "offset": np.zeros(1, np.float32)}
     if len(set(y.tolist())) == 2:
-        data = [_padded(text) for text in texts]
         moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
         by_label = [np.flatnonzero(y == label) for label in (0, 1)]
         for step in range(1, STEPS + 1):
             picked = np.concatenate([rng.choice(rows, BATCH // 2) for rows in by_label])
-            starts = [rng.integers(0, (len(data[i]) - WIDTH) // HALF - 1, TRAINED_CHUNKS) * HALF for i in picked]
-            chunks = np.stack([data[i][s:s + 2 * HALF + WIDTH] for i, at in zip(picked, starts) for s in at])
+            chunks = np.concatenate([texts[i][rng.integers(0, len(texts[i]), TRAINED_CHUNKS)] for i in picked])
             for name, slope in _slopes(chunks, y[picked], weights).items():
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)
@@ -112,20 +124,16 @@ def _slopes(chunks: np.ndarray, y: np.ndarray, w: dict[str, np.ndarray]) -> dict
 
 
 def fit_quality(texts: DataFrame) -> ByteNetwork:
-    """Train on ``doc_id, text, y``, a bounded table (see ``MOST_LABELLED``) of
-    which the driver gets a few whole chunks per text, from all over it."""
+    """Train on ``doc_id, text, y``, a table of bounded length (see
+    ``MOST_LABELLED``).  Tasks read the whole texts; the driver gets the chunks
+    that they draw.  Without rows of both labels every score is near 0.5."""
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for text in (t for run in slices(batch["text"]) for t in run):
-                if len(text) > 16 * HALF:
-                    starts = np.linspace(0, len(text) - 4 * HALF, 4).astype(int)
-                    text = b"".join(text[s:s + 4 * HALF] for s in starts)
-                parts.append(text)
-            yield batch[["doc_id", "y"]].assign(text=parts)
-
-    rows = texts.mapInPandas(chunks, "doc_id long, y long, text binary").toPandas().sort_values(["doc_id", "text"])
-    return train([bytes(t) for t in rows["text"]], rows["y"].to_numpy())
+            raw = [text for run in slices(batch["text"]) for text in run]
+            yield batch[["doc_id", "y"]].assign(chunks=[drawn_chunks(text, crc32(text)).tobytes() for text in raw])
+
+    rows = texts.mapInPandas(chunks, "doc_id long, y long, chunks binary").toPandas().sort_values(["doc_id", "chunks"])
+    return train([np.frombuffer(c, np.uint8).reshape(-1, 2 * HALF + WIDTH) for c in rows["chunks"]], rows["y"].to_numpy())
 
 
 def rate_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
