@@ -43,7 +43,7 @@ BIN_BITS = 17
 # Up to this many documents that share a sketch word are paired where they lie
 # in different clusters; the clusters of a larger group are compared as one.
 PAIRED_AT_ONCE = 128
-MEMBERS_AT_ONCE = 1 << 16
+MEMBERS_AT_ONCE = 1 << 14
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
 RANGE_BYTES = 12 << 20
@@ -119,7 +119,7 @@ def _commonness(summaries: DataFrame) -> np.ndarray:
 def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
     """Groups of sets that share one of their first sketch words.
 
-    Rows without ``group`` are pairs ``a, b`` that connect each group, as far as
+    Rows of ``group`` -1 are pairs ``a, b`` that connect each group, as far as
     sizes allow links in it; the others name the members ``a`` of groups of
     three and more.
     """
@@ -178,9 +178,8 @@ def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataF
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         more = np.repeat(size[first & (size > 1)] > 2, size[first & (size > 1)])[order]
         group = (int(rows["range"].iloc[0]) << 32) + word[more].astype(np.int64)
-        return pd.DataFrame({"group": pd.array([None] * len(pairs), "Int64").tolist() + group.tolist(),
-                             "a": np.concatenate([pairs[:, 0], node[more]]),
-                             "b": np.concatenate([pairs[:, 1], np.zeros(len(group), np.int64)])}).astype({"group": "Int64"})
+        return pd.DataFrame({"group": np.concatenate([np.full(len(pairs), -1), group]), "a": np.concatenate([pairs[:, 0], node[more]]),
+                             "b": np.concatenate([pairs[:, 1], np.zeros(len(group), np.int64)])})
 
     return (documents_.select("text").mapInPandas(dealt, "range long, entries binary")
             .groupBy("range").applyInPandas(grouped, "group long, a long, b long"))
@@ -326,12 +325,12 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
 
 def _clustered(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` whose clusters hold both ends of every possible link."""
-    pairs = groups.where("group is null").select("a", "b").distinct()
+    pairs = groups.where("group = -1").select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
     near = stored(pairs.mapInPandas(_may_link, "a long, b long"), "possible-links")
     clusters = components(near).select(F.col("node").alias("a"), "root")
-    members = groups.where("group is not null").join(clusters, "a", "left").select("group", "a", F.coalesce("root", "a").alias("cluster"))
+    members = groups.where("group <> -1").join(clusters, "a", "left").select("group", "a", F.coalesce("root", "a").alias("cluster"))
     split = members.groupBy("group").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most")).where("least < most")
     members = stored(members.join(split.select("group"), "group", "left_semi"), "split-groups")
     bins = 1 + members.count() // MEMBERS_AT_ONCE
