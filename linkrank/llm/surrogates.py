@@ -50,14 +50,18 @@ TITLES = {"f": "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|г
           "n": "Dr|Prof|Professor|Doctor|Doktor|Rev"}
 # What follows a greeting without being a name.
 UNNAMED = "Sir|Madam|Mrs?|Ms|Miss|Dr|Prof|All|Everyone|Team|Friends?|Colleagues?|Customers?|Readers?|Members?|Neighbou?rs?|Parents|Editor|Damen|Herren?|Frau|World"
+# Every cue begins a word with one of these letters; looking for them first
+# makes texts without names quick to pass.
+_BEGIN = r"(?=[A-ZÀ-ÞА-Яг])(?<!\p{L})"
 _WORD = r"\p{Lu}\p{L}+"
 _NAME = rf"({_WORD}(?:[ -]{_WORD})?)"
 _FULL_NAME = rf"({_WORD}[ -]{_WORD})"
-NAMED = {gender: [rf"(?<!\p{{L}})(?:{titles}|{titles.upper()})\.? {_NAME}"] for gender, titles in TITLES.items()}
+NAMED = {gender: [rf"{_BEGIN}(?:{titles}|{titles.upper()})\.? {_NAME}"] for gender, titles in TITLES.items()}
 # Greetings, the line after a closing formula, and fields of letters and forms.
-CUES = [rf"(?<!\p{{L}})(?:Dear|DEAR|Liebe|Lieber|Cher|Chère|Querida|Querido) (?!(?i:{UNNAMED})(?!\p{{L}})){_NAME}(?=\s*[,!:\n])",
-        rf"(?<!\p{{L}})(?:[Rr]egards|[Ss]incerely|[Gg]rüße|[Gg]rüßen|[Ss]aludos|[Cc]ordialement),?\s*\n\s*{_NAME}(?=\s*(?:\n|\z))",
-        rf"(?<!\p{{L}})(?:From|Name|Contact|Patient|Signed|Von|Nom|Nombre): *{_FULL_NAME}(?!\p{{L}})"]
+CUES = [rf"{_BEGIN}(?:Dear|DEAR|Liebe|Lieber|Cher|Chère|Querida|Querido) (?!(?i:{UNNAMED})(?!\p{{L}})){_NAME}(?=\s*[,!:\n])",
+        rf"{_BEGIN}(?:(?:(?:Best|Kind|Warm) r|R)egards|(?:Yours s|S)incerely|Yours faithfully|(?:Viele|Beste|Liebe) Grüße|Mit freundlichen Grüßen"
+        rf"|Saludos|Cordialement),?\s*\n\s*{_NAME}(?=\s*(?:\n|\z))",
+        rf"{_BEGIN}(?:From|Name|Contact|Patient|Signed|Von|Nom|Nombre): *{_FULL_NAME}(?!\p{{L}})"]
 NAMED["n"] += CUES
 PERSON = "|".join(pattern for patterns in NAMED.values() for pattern in patterns)
 
