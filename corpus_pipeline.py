@@ -19,11 +19,19 @@ from linkrank.llm import byte_bpe, language_evidence, parity_join, source_mixing
 from linkrank.llm.tables import documents, stored
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Texts that Python gets at once where batches don't matter for the result's
+# cost; encoding shares words within a batch and keeps the session's setting.
+TEXTS_AT_ONCE = 1_000
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    spark.conf.set(BATCH_SETTING, TEXTS_AT_ONCE)
     return language_evidence.known_language(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    spark.conf.set(BATCH_SETTING, TEXTS_AT_ONCE)
     return parity_join.keep_one_of_each(docs)
 
 
@@ -36,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    spark.conf.unset(BATCH_SETTING)
     encoded = byte_bpe.encode_documents(docs, byte_bpe.default_rank_file())
     return byte_bpe.token_digests(encoded, "ids")
 
