@@ -63,7 +63,7 @@ CUES = [rf"{_BEGIN}(?:Dear|DEAR|Liebe|Lieber|Cher|Chère|Querida|Querido) (?!(?i
         rf"|Saludos|Cordialement),?\s*\n\s*{_NAME}(?=\s*(?:\n|\z))",
         rf"{_BEGIN}(?:From|Name|Contact|Patient|Signed|Von|Nom|Nombre): *{_FULL_NAME}(?!\p{{L}})"]
 NAMED["n"] += CUES
-PERSON = "|".join(pattern for patterns in NAMED.values() for pattern in patterns)
+PERSON = _BEGIN + "(?:" + "|".join(pattern.removeprefix(_BEGIN) for patterns in NAMED.values() for pattern in patterns) + ")"
 
 # A character is replaced by one of the same line.
 ALPHABETS = [
@@ -243,23 +243,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = stored(_entities(touched.select(F.col("_text").alias("digest"), "text")), "entities")
     named = stored(found.groupBy("value").agg(F.min("kind").alias("kind")), "values")
     drawn = found.join(assign_surrogates(named, key), "value").withColumn("spelt", _as_written(F.col("kind"), F.col("written"), F.col("surrogate")))
+    # A name is found in any of these spellings.  Sorting puts capitals first,
+    # so one written in capitals stays so.
+    spellings = F.array(*[F.struct(known.alias("known"), new.alias("new")) for known, new in (
+        (F.upper("value"), F.upper("surrogate")), (F.initcap("value"), F.col("surrogate")), (F.col("written"), F.col("surrogate")))])
     by_text = drawn.groupBy(F.col("digest").alias("_digest")).agg(
         F.transform(F.sort_array(F.collect_list(F.when(F.col("pos") >= 0, F.struct("pos", "spelt")))), lambda x: x["spelt"]).alias("_formal"),
-        F.map_from_entries(F.collect_set(F.when(F.col("pos") < 0, F.struct("value", "surrogate")))).alias("_names"))
+        F.sort_array(F.flatten(F.collect_set(F.when(F.col("pos") < 0, spellings)))).alias("_names"),
+        F.size(F.collect_set(F.when(F.col("pos") < 0, F.col("value")))).alias("_named"))
+    by_text = by_text.withColumn("_known", F.col("_names.known")).withColumn("_new", F.col("_names.new"))
 
     def with_names(part: Column) -> Column:
         words = F.split(part, r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})")
-
-        def renamed_word(word: Column) -> Column:
-            name = F.when(word.rlike(r"^\p{Lu}"), F.try_element_at("_names", F.lower(word)))
-            return F.coalesce(F.when(word == F.upper(word), F.upper(name)).otherwise(name), word)
-        renamed = F.array_join(F.transform(words, renamed_word), "")
-        return F.when(F.size("_names") > 0, renamed).otherwise(part)
+        place = lambda word: F.nullif(F.array_position("_known", word), F.lit(0)).cast("int")
+        renamed = F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at("_new", place(w)), w)), "")
+        return F.when(F.col("_named") > 0, renamed).otherwise(part)
 
     parts = F.arrays_zip(F.split("text", ENTITY, -1).alias("between"), F.col("_formal").alias("formal"))
     text = F.array_join(F.transform(parts, lambda p: F.concat(with_names(p["between"]), F.coalesce(p["formal"], F.lit("")))), "")
     replaced = (touched.join(by_text, F.col("_text") == F.col("_digest"))
-                .withColumn("n_replaced", (F.size("_formal") + F.size("_names")).cast("bigint")).withColumn("text", text))
+                .withColumn("n_replaced", (F.size("_formal") + F.col("_named")).cast("bigint")).withColumn("text", text))
     if "n_chars" in columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast("bigint"))
     return clean.unionByName(replaced.select(*columns, "n_replaced"))
