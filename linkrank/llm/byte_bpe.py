@@ -36,7 +36,7 @@ from linkrank.llm.tables import documents
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 12 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
