@@ -2,9 +2,10 @@
 
 Texts are cut into pre-tokens (words, for short).  Documents are taken in
 blocks; each block sends its distinct words out once, dealt by a hash and
-packed, equal words of all blocks meet in one place and are merged into ids
-once, and the ids go back to the blocks that asked.  There every document is put together from its words
-in order.  Positions and repeats never leave their block, which is what keeps
+packed, equal words of all blocks meet in one task, which merges them into ids
+once and remembers them while it passes over the blocks, and the ids go back to
+the blocks that asked.  There every document is put together from its words in
+order.  Positions and repeats never leave their block, which is what keeps
 the shuffle smaller than the text.
 
 Blocks travel compressed.  A block is a batch of the scan, named by partition
@@ -37,6 +38,11 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BLOCK_CHARS = 12 << 20
+# Words are dealt to as many parts as the session shuffles to, within these
+# bounds: every block sends a row to each part that it has words for.
+PARTS = (64, 1_000)
+# Words whose ids a merging task remembers before it starts afresh.
+KNOWN_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -147,7 +153,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(zlib.compress(f.read()))
     source = docs.select("doc_id", "text")
 
-    parts = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = min(max(PARTS[0], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), PARTS[1])
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, rows in _blocks(batches):
@@ -158,20 +164,24 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
             for word in sorted(words):
                 raw = word.encode()
                 dealt[zlib.crc32(raw) % parts].append(raw)
-            yield pd.DataFrame({"part": range(parts), "block": block, "words": [_pack(found) for found in dealt]})
+            sent = [part for part in range(parts) if dealt[part]]
+            yield pd.DataFrame({"part": sent, "block": block, "words": [_pack(dealt[part]) for part in sent]})
 
-    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks, _ = _loaded(vocabulary.value)
         ids: dict[bytes, bytes] = {}
-        out = []
-        for packed in rows["words"]:
-            words = _unpack(packed)
-            for word in words:
-                if word not in ids:
-                    found = merge_word(word, ranks)
-                    ids[word] = struct.pack(f"<{len(found)}I", *found)
-            out.append(_pack([ids[word] for word in words]))
-        return pd.DataFrame({"block": rows["block"], "words": rows["words"], "ids": out})
+        for rows in batches:
+            out = []
+            for packed in rows["words"]:
+                words = _unpack(packed)
+                if len(ids) > KNOWN_WORDS:
+                    ids.clear()
+                for word in words:
+                    if word not in ids:
+                        found = merge_word(word, ranks)
+                        ids[word] = struct.pack(f"<{len(found)}I", *found)
+                out.append(_pack([ids[word] for word in words]))
+            yield pd.DataFrame({"block": rows["block"], "words": rows["words"], "ids": out})
 
     def assembled(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         ranks, tokens = _loaded(vocabulary.value)
@@ -193,7 +203,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         return pd.DataFrame({"doc_id": pd.array(doc_id, "Int64"), "ids": ids, "decoded": decoded})
 
     asked = source.mapInPandas(distinct, "part int, block long, words binary")
-    answered = asked.groupBy("part").applyInPandas(merged, "block long, words binary, ids binary")
+    answered = asked.repartition("part").mapInPandas(merged, "block long, words binary, ids binary")
     packed = source.mapInPandas(_packed_texts, "block long, texts binary, lengths binary, doc_ids binary, no_id binary")
     return (packed.groupBy("block").cogroup(answered.groupBy("block"))
             .applyInPandas(assembled, "doc_id long, ids binary, decoded binary"))
