@@ -12,9 +12,11 @@ from linkrank.operators import links as L
 from linkrank.operators import merge as M
 from linkrank.operators import ranking as R
 from linkrank.operators.alternatives import alternative_providers
+from linkrank.operators.closeness import closeness
 from linkrank.operators.communities import communities
 from linkrank.operators.hits import hubs_and_authorities
 from linkrank.operators.reach import bow_tie
+from linkrank.operators.specialties import infer_labels
 from linkrank.plans import networks as N
 from linkrank.plans.network_sql import NETWORK_SQL
 
@@ -192,3 +194,69 @@ def test_history_file_by_file_equals_all_at_once(spark, data_root, tmp_dir):
     current = M.current_providers(M.parse_registry(lines).where("reason is null")).select("npi", *N.HISTORY_VALUES)
     open_rows = found.where("valid_to is null").select("npi", *N.HISTORY_VALUES)
     assert sorted(map(str, open_rows.collect())) == sorted(map(str, current.collect()))
+
+
+def plain_closeness(edges):
+    before = {n: set() for e in edges for n in e}
+    for a, b in edges:
+        before[b].add(a)
+    found = {}
+    for node in before:
+        seen, at, distance, total = {node}, {node}, 0, 0.0
+        while at:
+            distance += 1
+            at = {a for b in at for a in before[b]} - seen
+            seen |= at
+            total += len(at) / distance
+        found[node] = total
+    return found
+
+
+@pytest.mark.parametrize("name", GRAPHS)
+def test_closeness_of_small_graphs(spark, name):
+    found = {r["node"]: r["closeness"] for r in closeness(frame(spark, GRAPHS[name] * 2)).collect()}
+    assert found == pytest.approx(plain_closeness(GRAPHS[name]))
+
+
+def test_closeness_of_large_sets_is_near_the_exact_one(spark):
+    rng = random.Random(4)
+    edges = [(f"n{rng.randrange(6000)}", f"n{int(6000 * rng.random() ** 2)}") for _ in range(15_000)]
+    found = {r["node"]: r["closeness"] for r in closeness(frame(spark, edges)).collect()}
+    exact = plain_closeness(edges)
+    assert found.keys() == exact.keys()
+    for node in sorted(exact)[::10]:
+        assert found[node] == pytest.approx(exact[node], rel=0.12)
+    assert all(found[n] == 0 for n, c in exact.items() if c == 0)
+    assert closeness(frame(spark, [])).count() == 0
+
+
+def labelled_graph(partner_of, labels=12, nodes=900):
+    """Nodes whose label is their number modulo ``labels``, each with five
+    links to nodes of the label that ``partner_of`` gives; a quarter is asked."""
+    rng = random.Random(7)
+    edges = [(i, rng.randrange(nodes // labels) * labels + partner_of(i % labels)) for i in range(nodes) for _ in range(5)]
+    own = {f"n{i}": f"label {i % labels:02d}" for i in range(nodes)}
+    return [(f"n{a}", f"n{b}") for a, b in edges], own, [f"n{i}" for i in range(nodes) if i % 4 == (i // labels) % 4]
+
+
+@pytest.mark.parametrize("partner_of", [lambda label: label, lambda label: (label + 5) % 12], ids=["same label", "other label"])
+def test_labels_are_learned_from_partners(spark, partner_of):
+    edges, own, asked = labelled_graph(partner_of)
+    known = spark.createDataFrame([(n, label) for n, label in own.items() if n not in set(asked)], "node string, label string")
+    found, quality = infer_labels(frame(spark, edges * 2), known, spark.createDataFrame([(n,) for n in [*asked, "alone"]], "node string"))
+    found = {r["node"]: r for r in found.collect()}
+    assert found.keys() == {*asked, "alone"}
+    assert sum(found[n]["label"] == own[n] for n in asked) >= 0.95 * len(asked)
+    assert all(0 <= r["confidence"] <= 1 for r in found.values()) and found["alone"]["confidence"] < 0.2
+    measured = quality.first()
+    assert measured["held_out"] > 50 and measured["right"] >= 0.95 and measured["commonest"] < 0.2
+
+
+def test_labels_without_anything_to_learn_from(spark):
+    none = spark.createDataFrame([], "node string, label string")
+    asked = spark.createDataFrame([("a",), ("b",)], "node string")
+    found, quality = infer_labels(frame(spark, [("a", "b")]), none, asked)
+    assert found.count() == 0 and tuple(quality.first()) == (0, None, None)
+    one = spark.createDataFrame([("c", "only")], "node string, label string")
+    found, _ = infer_labels(frame(spark, [("a", "b"), ("a", "c")]), one, asked)
+    assert {(r["node"], r["label"], r["confidence"]) for r in found.collect()} == {("a", "only", 1.0), ("b", "only", 1.0)}
