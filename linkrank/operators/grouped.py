@@ -9,7 +9,7 @@ aggregation keyed by ``(group, node)``.
 
 The layout follows the single-run loop: links partitioned by
 ``(group, src)`` and persisted, hub sources (more links than an average
-partition) split off against a broadcast of their ranks, and snapshots
+partition) split off against a broadcast of their out-degrees and ranks, and snapshots
 bucketed by ``(group, node)``.  Only per-group statistics (one row per
 group) come back to the driver.  Groups that have stopped keep their last
 ranks unchanged.
@@ -17,7 +17,6 @@ ranks unchanged.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,6 +44,17 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
     return cond
 
 
+def _with_shares(targets: DataFrame, nodes: DataFrame, gk: list[str], threshold: int) -> DataFrame:
+    """``group..., src, dst, share``.  The out-degrees of hubs (at most one per
+    partition) and of each group's NULL source are broadcast, so that their
+    pairs stay where they are; only the others meet by source."""
+    degrees = nodes.select(*[F.col(c).alias(f"o_{c}") for c in gk], F.col("node").alias("o_src"), "outdeg", "k")
+    heavy = F.broadcast(degrees.where((F.col("k") >= threshold) | F.col("o_src").isNull()))
+    same = _null_safe(targets, degrees, gk + ["src"], "o_")
+    met = targets.join(heavy, same).unionByName(targets.join(heavy, same, "left_anti").join(degrees, same))
+    return met.select(*gk, "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
+
+
 def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *, src: str = "src",
                      dst: str = "dst", damping: float = DAMPING, tol: float = TOLERANCE,
                      max_iter: int = MAX_ITER, run_dir: str | None = None) -> GroupedRun:
@@ -67,9 +77,8 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
     stats = obs.get
     parts = R.link_partitions(spark, stats["total"] or 0)
     nodes = spark.read.parquet(f"{run_dir}/nodes")
-    outdeg = nodes.select(*[F.col(c).alias(f"o_{c}") for c in gk], F.col("node").alias("o_src"), "outdeg")
-    links = pairs.where(has_dst).join(outdeg, _null_safe(pairs, outdeg, gk + ["src"], "o_")) \
-        .select(*gk, "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
+    threshold = R.hub_threshold(stats["total"], parts)
+    links = _with_shares(pairs.where(has_dst), nodes, gk, threshold)
     links.write.mode("overwrite").parquet(f"{run_dir}/links")
     pairs.unpersist()
     links = spark.read.parquet(f"{run_dir}/links")
@@ -96,7 +105,6 @@ def grouped_pagerank(spark: SparkSession, edges: DataFrame, group: list[str], *,
 
     # hub sources, as in the single-run loop: at most one per partition
     non_null = links.where(F.col("src").isNotNull())
-    threshold = max(R.MIN_HUB_LINKS, math.ceil((stats["total"] or 0) / max(parts, 1)))
     hub = hub_keys = None
     persisted = []
     if (stats["max_k"] or 0) >= threshold:

@@ -49,6 +49,19 @@ def test_grouped_hub_split_gives_same_ranks(spark, monkeypatch):
             assert abs(split[key] - value) <= 1e-12 * max(1.0, abs(value)), key
 
 
+def test_monthly_hubs_never_meet_by_source(spark):
+    from linkrank.operators import grouped
+    pairs = spark.createDataFrame([(1, "h", f"t{i}", 1.0) for i in range(40)] + [(1, "a", "h", 2.0), (2, "h", "a", 1.0), (2, None, "a", 1.0)],
+                                  "g int, src string, dst string, mult double")
+    nodes = spark.createDataFrame([(1, "h", 40.0, 40), (1, "a", 2.0, 1), (2, "h", 1.0, 1), (2, None, 1.0, 1)],
+                                  "g int, node string, outdeg double, k long")
+    shared = grouped._with_shares(pairs, nodes, ["g"], 40)
+    rows = {(r["g"], r["src"], r["dst"]): r["share"] for r in shared.collect()}
+    assert len(rows) == 43 and rows[1, "h", "t7"] == 1 / 40 and rows[1, "a", "h"] == rows[2, "h", "a"] == rows[2, None, "a"] == 1
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 2 and "LeftAnti" in plan
+
+
 def test_resumed_run_splits_hubs(spark, monkeypatch, tmp_dir):
     monkeypatch.setattr(R, "MIN_HUB_LINKS", 100)
     edges = _hub_graph(spark)
