@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from linkrank.llm import cover_tree, projection_links
 
@@ -40,7 +41,11 @@ def test_links_match_brute_force(spark):
     assert {r["component_id"] for r in found if r["vec_id"] == 500} == {r["component_id"] for r in found if r["vec_id"] == 0}
 
 
-def test_highest_products_match_brute_force(spark):
+@pytest.mark.parametrize("blocks", [None, (50, 2)])
+def test_highest_products_match_brute_force(spark, monkeypatch, blocks):
+    if blocks:
+        monkeypatch.setattr(cover_tree, "DATA_BLOCK", blocks[0])
+        monkeypatch.setattr(cover_tree, "QUERY_BLOCK", blocks[1])
     df, rows = table(spark)
     whole = [(i, np.floor(np.array(v, float) * 1024).astype(int)) for i, v, _ in rows if usable(v)]
     want = []
@@ -51,6 +56,24 @@ def test_highest_products_match_brute_force(spark):
     assert sorted(map(tuple, cover_tree.highest_products(df).collect())) == sorted(want)
 
 
+def test_vectors_go_only_to_queries_they_can_serve(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "DATA_BLOCK", 100)
+    monkeypatch.setattr(cover_tree, "QUERY_BLOCK", 5)
+    sent, meet = [], cover_tree._meetings
+
+    def counted(*args):
+        sent.append(meet(*args).where("not asks").count())
+        return meet(*args)
+
+    monkeypatch.setattr(cover_tree, "_meetings", counted)
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((20, 16))
+    rows = [(i, (centres[i // 7 % 20] + 0.02 * rng.standard_normal(16)).tolist()) for i in range(4000)]
+    found = cover_tree.highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=40)
+    assert found.count() == 1000
+    assert sum(sent) < 4 * len(rows)  # each of the 20 blocks of queries against all rows would be 20 times
+
+
 def test_empty_table(spark):
     none = table(spark, n=1)[0].where("false")
     assert projection_links.link_vectors(none).count() == 0 and cover_tree.highest_products(none).count() == 0
