@@ -22,23 +22,54 @@ def usable(v):
     return v is not None and all(x is not None and np.isfinite(x) for x in v)
 
 
-def test_links_match_brute_force(spark):
+def groups(links):
+    """Smallest id that links lead to, for every id."""
+    root = {i: i for i in links}
+    changed = True
+    while changed:
+        changed = False
+        for i, others in links.items():
+            low = min([root[i], *(root[j] for j in others)])
+            for j in [i, *others]:
+                changed |= root[j] != low
+                root[j] = low
+    return root
+
+
+@pytest.mark.parametrize("cells", [None, (20, 8)])
+def test_links_match_brute_force(spark, monkeypatch, cells):
+    if cells:
+        monkeypatch.setattr(projection_links, "CELL", cells[0])
+        monkeypatch.setattr(projection_links, "PART", cells[1])
     df, rows = table(spark)
-    want = {}
+    want, linked = {}, {}
     for at, (i, v, label) in enumerate(rows):
-        links = 0
-        for other, (_, w, l2) in enumerate(rows):
-            if at != other and label is not None and label == l2 and usable(v) and usable(w) and len(v) == len(w) and any(v) and any(w):
-                a, b = np.array(v, float), np.array(w, float)
-                links += a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.93
-        want.setdefault(i, []).append(links)
+        links = [j for other, (j, w, l2) in enumerate(rows) if at != other and label is not None and label == l2
+                 and usable(v) and usable(w) and len(v) == len(w) and any(v) and any(w)
+                 and np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93]
+        want.setdefault(i, []).append(len(links))
+        linked.setdefault(i, set()).update(links)
     found = projection_links.link_vectors(df).collect()
     assert len(found) == len(rows)
     total = sum(map(sum, want.values()))
     assert total > 1000 and 0.99 * total <= sum(r["n_links"] for r in found) <= total
     assert all(r["n_links"] <= max(want[r["vec_id"]]) for r in found)
-    assert all(r["component_id"] <= r["vec_id"] and r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
-    assert {r["component_id"] for r in found if r["vec_id"] == 500} == {r["component_id"] for r in found if r["vec_id"] == 0}
+    root = groups(linked)
+    assert all(r["component_id"] == root[r["vec_id"]] and r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
+
+
+def test_links_across_borders_are_found_once(spark, monkeypatch):
+    monkeypatch.setattr(projection_links, "CELL", 50)
+    rng = np.random.default_rng(9)
+    ring = [(np.cos(a), np.sin(a), 0.01 * z) for a, z in zip(rng.uniform(0, 6.3, 1500), rng.standard_normal(1500))]
+    unit = np.array(ring) / np.linalg.norm(ring, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.999).sum(1) - 1
+    df = spark.createDataFrame([(i, list(map(float, v)), 1) for i, v in enumerate(ring)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in projection_links.link_vectors(df, least=0.999).collect()}
+    got = np.array([found[i] for i in range(len(ring))])
+    assert (got <= want).all() and got.sum() >= 0.99 * want.sum()
+    nodes = df.selectExpr("vec_id as node", "1L as copies", "embedding as vector", "7L as family")
+    assert projection_links._dealt(nodes, np.sqrt(0.002)).count() < 3 * len(ring)  # vectors sent
 
 
 @pytest.mark.parametrize("blocks", [None, (50, 2)])
