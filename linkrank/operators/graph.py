@@ -21,14 +21,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
-    otherwise unchanged, so a side that grows past the limit is joined by a
-    shuffle instead.  The count is one small job (a metadata read for a
-    plain Parquet table)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """One row per distinct source (NULL sources form one row) with the list
     of its targets, one element per edge row: repeats, self-loops and NULL

@@ -97,19 +97,13 @@ def attach_providers(nodes: DataFrame, providers: DataFrame, node_col: str = "no
     return nodes.join(providers, nodes[node_col] == providers[npi_col], "inner")
 
 
-TAXONOMY_BROADCAST_ROWS = 100_000
-
-
 def attach_taxonomy(df: DataFrame, taxonomy: DataFrame, code_col: str = "taxonomy_code") -> DataFrame:
     """Inner join to the specialty list on the exact code.
 
-    The list is a reference file of under a thousand codes; it is broadcast
-    after its size is checked, and joined by a shuffle if it ever grows past
-    the limit.
+    The list is a reference file of under a thousand codes, which Spark
+    broadcasts by itself; should it ever grow large, it is shuffled instead.
     """
-    from linkrank.operators.graph import broadcast_if_small
-    tax = broadcast_if_small(taxonomy, TAXONOMY_BROADCAST_ROWS)
-    return df.join(tax, df[code_col] == taxonomy["code"], "inner")
+    return df.join(taxonomy, df[code_col] == taxonomy["code"], "inner")
 
 
 def attach_labels(nodes: DataFrame, labels: DataFrame, node_col: str = "node") -> DataFrame:

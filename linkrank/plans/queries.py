@@ -101,9 +101,11 @@ def popular_labels(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     space-separated text."""
     out = output_folder(spark, out_dir, "popular-labels")
     sub = _subgraph(spark, base_dir)
-    io.write_delimited(sub.labels, f"{out}/labels", " ")
+    sub.labels.write.mode("overwrite").parquet(f"{out}/stored")
     sub.release()
-    return sub.labels
+    labels = spark.read.parquet(f"{out}/stored")
+    io.write_delimited(labels, f"{out}/labels", " ")
+    return labels
 
 
 def registered_subgraph(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,8 +321,7 @@ def referral_flows_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def referral_flows_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
-    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
-                                   P.TAXONOMY_BROADCAST_ROWS)
+    classes = P.taxonomy_classes(tables.taxonomy(spark, base_dir))
     cur = _current_providers(spark, base_dir)
     attr = cur.join(classes, cur["taxonomy_code"] == classes["code"], "left") \
         .select(F.col("npi").alias("node"), F.col("classification").alias("value"))
@@ -544,8 +545,7 @@ def label_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 def report_dropouts(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = _ranks(spark, base_dir).ranks.where(F.col("node").isNotNull())
     clean = _clean(spark, base_dir)
-    codes = G.broadcast_if_small(tables.taxonomy(spark, base_dir).select("code").distinct(),
-                                 P.TAXONOMY_BROADCAST_ROWS)
+    codes = tables.taxonomy(spark, base_dir).select("code").distinct()
     per_node = (clean.select(F.col("npi").alias("node"), "taxonomy_code")
                 .join(codes, F.col("taxonomy_code") == F.col("code"), "left")
                 .groupBy("node").agg(F.max(F.col("code").isNotNull()).alias("has_code")))
@@ -568,8 +568,7 @@ def top_ranked_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_ranked_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
-    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
-                                   P.TAXONOMY_BROADCAST_ROWS)
+    classes = P.taxonomy_classes(tables.taxonomy(spark, base_dir))
     joined = _active_ranked(spark, base_dir)
     joined = joined.join(classes, joined["taxonomy_code"] == classes["code"])
     top = O.top_k_per_group(joined, ["classification"], [near_rank_key("rank").desc(), F.col("npi").asc()], 10)
@@ -656,8 +655,7 @@ def rank_share_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
     codes), their rank total and its share of all their ranks."""
     ranks = _ranks(spark, base_dir).ranks.where(F.col("node").isNotNull() & F.col("rank").isNotNull())
     active = _current_providers(spark, base_dir).where(F.col("active")).select("npi", "taxonomy_code")
-    classes = G.broadcast_if_small(P.taxonomy_classes(tables.taxonomy(spark, base_dir)),
-                                   P.TAXONOMY_BROADCAST_ROWS)
+    classes = P.taxonomy_classes(tables.taxonomy(spark, base_dir))
     joined = ranks.join(active, ranks["node"] == active["npi"]) \
         .join(classes, F.col("taxonomy_code") == classes["code"], "left")
     per_class = joined.groupBy("classification").agg(F.count(F.lit(1)).alias("providers"),
