@@ -44,6 +44,17 @@ def test_contributions_follow_non_null_elements(spark):
     assert ("A", None) in rows
 
 
+def _read_above_explode(df) -> str:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan[:plan.index("Generate explode")]
+
+
+def test_contributions_do_not_carry_the_whole_list(spark):
+    """A sender with very many targets must not have its list copied to each
+    of their rows: nothing above the explode may read ``neighbors``."""
+    assert "neighbors" not in _read_above_explode(R.rank_contributions(_frame(spark)))
+
+
 def test_step_matches_model(spark):
     got = {r["node"]: (r["rank"], r["prev_rank"]) for r in R.pagerank_step(_frame(spark)).collect()}
     want = model_step(STATE)
