@@ -55,6 +55,10 @@ def test_contributions_do_not_carry_the_whole_list(spark):
     assert "neighbors" not in _read_above_explode(R.rank_contributions(_frame(spark)))
 
 
+def test_inflow_does_not_carry_the_whole_list(spark):
+    assert "neighbors" not in _read_above_explode(R.inbound_mass(R.rank_contributions(_frame(spark))))
+
+
 def test_step_matches_model(spark):
     got = {r["node"]: (r["rank"], r["prev_rank"]) for r in R.pagerank_step(_frame(spark)).collect()}
     want = model_step(STATE)
