@@ -71,6 +71,17 @@ def test_step_matches_model(spark):
     assert got["A"][1] == 0.2 and got[None][1] == 0.4
 
 
+def test_step_with_a_very_long_list(spark):
+    """One sender of 20,000 targets: its list copied to each of their rows
+    would be 400 million ids."""
+    targets = [f"T{i}" for i in range(20_000)]
+    state = spark.createDataFrame([("hub", 0.5, targets), ("T7", 0.25, ["hub"]), ("T8", 0.25, [])],
+                                  "node string, rank double, neighbors array<string>")
+    got = {r["node"]: r["rank"] for r in R.pagerank_step(state).select("node", "rank").collect()}
+    assert abs(got["T7"] - (0.05 + 0.85 * 0.5 / 20_000)) < 1e-12 and got["T7"] == got["T8"]
+    assert abs(got["hub"] - (0.05 + 0.85 * 0.25)) < 1e-12
+
+
 def test_loop_from_state_matches_single_step(spark):
     run = R.continue_ranking(spark, _frame(spark), done_steps=0, max_iter=1, tol=0)
     got = {r["node"]: r["rank"] for r in run.ranks.collect()}
