@@ -40,10 +40,13 @@ PERCENT = 80
 CLASSES_APART = 1 + int(8 * log2(100 / PERCENT))
 # How common a sketch word is, is read from counts of so many hash bins.
 BIN_BITS = 17
-# Up to this many documents that share a sketch word are paired where they lie
-# in different clusters; the clusters of a larger group are compared as one.
+# Documents that share a sketch word are paired where they lie in different
+# clusters: up to this many at once with those of other groups, the members of
+# a larger group by themselves, and in pairs of parts beyond GROUP_PART.
 PAIRED_AT_ONCE = 128
 MEMBERS_AT_ONCE = 1 << 14
+GROUP_PART = 1 << 12
+ROWS_AT_ONCE = 128
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
 RANGE_BYTES = 12 << 20
@@ -209,20 +212,48 @@ def _may_link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
+def _between_clusters(sets: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``a, b`` for every two clusters of a large group with members that their
+    one-bit sketches don't keep from being linked: one such pair of members."""
+    sets = sets.sort_values("n")
+    node, cluster, size = (sets[c].to_numpy() for c in ("a", "cluster", "n"))
+    width = sets["bits"].str.len().to_numpy()
+    for own in np.unique(width):
+        # Sizes near enough for a link have sketches of the same width or twice it.
+        rows, wider = np.flatnonzero(width == own), np.flatnonzero(width == 2 * own)
+        both = np.concatenate([rows, wider])
+        bits = np.concatenate([_halved(np.frombuffer(b"".join(sets["bits"].iloc[at]), np.uint8).reshape(len(at), -1), own)
+                               for at in (rows, wider) if len(at)])
+        words, sizes = np.ascontiguousarray(bits).view(np.uint64).T.copy(), size[both].astype(np.int64)
+        for low in range(0, len(rows), ROWS_AT_ONCE):
+            high = min(low + ROWS_AT_ONCE, len(rows))
+            end = np.searchsorted(PERCENT * sizes, 100 * sizes[high - 1], "right")
+            apart = np.zeros((high - low, end - low), np.uint32)
+            for word in words:
+                apart += np.bitwise_count(word[low:high, None] ^ word[None, low:end])
+            mine, others = sizes[low:high, None], sizes[None, low:end]
+            near = (100 + PERCENT) * apart <= (100 - PERCENT) * (mine + others)
+            near &= (PERCENT * others <= 100 * mine) & (cluster[both[low:high], None] != cluster[None, both[low:end]])
+            one, other = (both[low + at] for at in np.nonzero(near))
+            ends = np.sort(np.stack([cluster[one], cluster[other]], 1), 1)
+            first = np.unique(ends, axis=0, return_index=True)[1]
+            yield pd.DataFrame({"a": node[one[first]], "b": node[other[first]]})
+
+
 def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """``a, b``: the members of each group that lie in different clusters and
-    may be linked by their one-bit sketches; of a group too large to pair, a
-    member of each cluster with the first."""
-    rows = rows.sort_values(["group", "cluster"])
+    """``a, b``: members of each group that lie in different clusters and may
+    be linked by their one-bit sketches; of a large group, one pair for every
+    two such clusters."""
+    keys = ["group", "left", "right"]
+    rows = rows.sort_values([*keys, "cluster"])
+    size = rows.groupby(keys)["a"].transform("size").to_numpy()
+    found = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})]
+    for _, members in rows[size > PAIRED_AT_ONCE].groupby(keys, sort=False):
+        found += _between_clusters(members)
+    rows = rows[size <= PAIRED_AT_ONCE]
     group, node, cluster = (rows[c].to_numpy() for c in ("group", "a", "cluster"))
-    start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    size = np.diff(np.append(start, len(group)))
-    large = np.repeat(size > PAIRED_AT_ONCE, size)
-    heads = large & np.concatenate([[True], cluster[1:] != cluster[:-1]])
-    found = [pd.DataFrame({"a": np.repeat(node[start], size)[heads], "b": node[heads]})]
     _, place, which = np.unique(node, return_index=True, return_inverse=True)
     sets = rows.iloc[place][["a", "n", "bits"]].reset_index(drop=True)
-    group, cluster, which = group[~large], cluster[~large], which[~large]
     size_class = sets["a"].to_numpy() & 255
     pairs = [np.zeros((0, 2), np.int64)]
     for step in range(1, min(PAIRED_AT_ONCE, len(group))):
@@ -236,7 +267,19 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     for low in range(0, len(pairs), 1 << 15):
         one, other = (sets.iloc[side].reset_index(drop=True) for side in pairs[low:low + (1 << 15)].T)
         found += _may_link([pd.DataFrame({"a": one["a"], "b": other["a"], "n_a": one["n"], "n_b": other["n"], "bits_a": one["bits"], "bits_b": other["bits"]})])
-    return pd.concat(found).query("a != b").drop_duplicates()
+    return pd.concat(found).drop_duplicates()
+
+
+def _in_pairs_of_parts(rows: DataFrame, key: str, member: str, bins: int) -> DataFrame:
+    """``rows`` with the ``bin`` to compare them in, and their ``left`` and
+    ``right`` part there.  What has one part stays whole; else every two of its
+    ``parts`` meet in a bin of their own."""
+    part = F.pmod(F.xxhash64(member), F.col("parts")).cast("int")
+    whole = F.col("parts") == 1
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: whole | (other != F.col("part")))
+    return (rows.withColumn("part", part).withColumn("other", F.explode(others))
+            .withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
+            .withColumn("bin", F.when(whole, F.pmod(F.xxhash64(key), F.lit(bins))).otherwise(F.xxhash64(key, "left", "right"))))
 
 
 def _linked(sets: list[np.ndarray]) -> np.ndarray:
@@ -313,14 +356,9 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = stored(clusters.join(sizes, "cluster").join(nodes.select("node", "text_key"), "node"), "clusters")
     bins = max(1, members.count() // PART)
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     # Partitions that hold copies of a text each send its set; one is enough.
-    sets = (_sets(texts, members).join(members, "text_key").dropDuplicates(["node"])
-            .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
-            .withColumn("bin", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins)))
-                        .otherwise(F.xxhash64("cluster", "left", "right"))))
-    return sets.groupBy("bin").applyInPandas(_compared, "a long, b long")
+    sets = _sets(texts, members).join(members, "text_key").dropDuplicates(["node"])
+    return _in_pairs_of_parts(sets, "cluster", "node", bins).groupBy("bin").applyInPandas(_compared, "a long, b long")
 
 
 def _clustered(groups: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -331,11 +369,12 @@ def _clustered(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     near = stored(pairs.mapInPandas(_may_link, "a long, b long"), "possible-links")
     clusters = components(near).select(F.col("node").alias("a"), "root")
     members = groups.where("group <> -1").join(clusters, "a", "left").select("group", "a", F.coalesce("root", "a").alias("cluster"))
-    split = members.groupBy("group").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most")).where("least < most")
-    members = stored(members.join(split.select("group"), "group", "left_semi"), "split-groups")
+    split = members.groupBy("group").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most"),
+                                         F.ceil(F.count(F.lit(1)) / GROUP_PART).cast("int").alias("parts")).where("least < most")
+    members = stored(members.join(split.select("group", "parts"), "group"), "split-groups")
     bins = 1 + members.count() // MEMBERS_AT_ONCE
-    across = (members.join(nodes.select(F.col("node").alias("a"), "n", "bits"), "a").withColumn("bin", F.pmod(F.xxhash64("group"), F.lit(bins)))
-              .groupBy("bin").applyInPandas(_across, "a long, b long"))
+    sketched = members.join(nodes.select(F.col("node").alias("a"), "n", "bits"), "a")
+    across = _in_pairs_of_parts(sketched, "group", "a", bins).groupBy("bin").applyInPandas(_across, "a long, b long")
     return near.unionByName(across)
 
 
