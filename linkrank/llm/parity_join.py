@@ -49,6 +49,8 @@ GROUP_PART = 1 << 12
 ROWS_AT_ONCE = 128
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
+# Small clusters share a task's memory with others, about this many sets at once.
+SETS_AT_ONCE = 256
 RANGE_BYTES = 12 << 20
 BITMAP_BITS = 26
 
@@ -355,7 +357,7 @@ def _verified(texts: DataFrame, nodes: DataFrame, candidates: DataFrame) -> Data
     clusters = components(candidates).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = stored(clusters.join(sizes, "cluster").join(nodes.select("node", "text_key"), "node"), "clusters")
-    bins = max(1, members.count() // PART)
+    bins = max(1, members.count() // SETS_AT_ONCE)
     # Partitions that hold copies of a text each send its set; one is enough.
     sets = _sets(texts, members).join(members, "text_key").dropDuplicates(["node"])
     return _in_pairs_of_parts(sets, "cluster", "node", bins).groupBy("bin").applyInPandas(_compared, "a long, b long")
