@@ -10,6 +10,8 @@ fill the gap.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from linkrank.session import stored
 BELIEF = 500
 # One of so many labelled nodes is kept out of learning to measure it.
 FOLDS = 5
+# Scores of a node and a label that one task works out.
+SCORES_PER_TASK = 1_000_000
+# Up to so many labels, what is known of their pairs is sent to every task.
+FEW_LABELS = 1_000
 
 
 def _partners(edges: DataFrame, known: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def _suggest(asked: DataFrame, around: DataFrame, known: DataFrame) -> DataFrame
     """``node, label, confidence`` for every node of ``asked``.  A node without
     labelled partners gets the commonest label; ties go to the smaller one."""
     sizes = stored(known.groupBy("label").agg(F.count(F.lit(1)).alias("size")), "labels")
-    total, commonest = sizes.agg(F.sum("size"), F.min(F.struct((-F.col("size")).alias("size"), "label"))).first()
+    total, commonest, labels = sizes.agg(F.sum("size"), F.min(F.struct((-F.col("size")).alias("size"), "label")), F.count("label")).first()
     if not total:
         return asked.select("node", F.lit("").alias("label"), F.lit(0.0).alias("confidence")).limit(0)
 
@@ -59,10 +65,16 @@ def _suggest(asked: DataFrame, around: DataFrame, known: DataFrame) -> DataFrame
     bases = pairs.groupBy("label").agg(F.ln(F.sum("n") + BELIEF).alias("spread")).join(sizes, "label").select(
         "label", "spread", F.ln(F.col("size") / total).alias("base"))
 
-    own = around.join(asked.select("node"), "node", "left_semi")
-    counts = own.groupBy("node").agg(F.sum("partners").alias("all_partners"))
-    lifted = own.join(lifts, ["way", "near"]).groupBy("node", "label").agg(F.sum(F.col("partners") * F.col("lift")).alias("lift"))
-    scores = lifted.join(counts, "node").join(bases, "label").select(
+    # Every node is scored for every label, so the nodes are dealt over tasks by
+    # the number of scores and stay there.
+    own = stored(around.join(asked.select("node"), "node", "left_semi"), "partners-of-asked")
+    tasks = max(own.sparkSession.sparkContext.defaultParallelism, math.ceil(own.select("node").distinct().count() * labels / SCORES_PER_TASK))
+    if labels <= FEW_LABELS:
+        lifts, bases = F.broadcast(lifts), F.broadcast(bases)
+    dealt = own.repartition(tasks, "node").withColumn("all_partners", F.sum("partners").over(Window.partitionBy("node")))
+    lifted = dealt.join(lifts, ["way", "near"]).groupBy("node", "label").agg(
+        F.sum(F.col("partners") * F.col("lift")).alias("lift"), F.max("all_partners").alias("all_partners"))
+    scores = lifted.join(bases, "label").select(
         "node", "label", F.round(F.col("base") + F.col("lift") - F.col("all_partners") * F.col("spread"), 9).alias("score"))
     highest = F.max("score").over(Window.partitionBy("node"))
     best = scores.withColumn("chance", F.exp(F.col("score") - highest)).groupBy("node").agg(

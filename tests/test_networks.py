@@ -11,6 +11,7 @@ from compare import diff, duckdb_rows
 from linkrank.operators import links as L
 from linkrank.operators import merge as M
 from linkrank.operators import ranking as R
+from linkrank.operators import specialties as S
 from linkrank.operators.alternatives import alternative_providers
 from linkrank.operators.closeness import closeness
 from linkrank.operators.communities import communities
@@ -146,6 +147,10 @@ def test_alternatives_match_brute_force(spark, listed):
     assert sorted(map(tuple, found)) == plain_alternatives(code, referrers, 4)
 
 
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_planted_communities_are_found(spark):
     rng = random.Random(1)
     rows = []
@@ -252,6 +257,14 @@ def test_labels_are_learned_from_partners(spark, partner_of):
     assert measured["held_out"] > 50 and measured["right"] >= 0.95 and measured["commonest"] < 0.2
 
 
+def test_scores_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(S, "SCORES_PER_TASK", 12)
+    edges, own, asked = labelled_graph(lambda label: label)
+    known = spark.createDataFrame([(n, label) for n, label in own.items() if n not in set(asked)], "node string, label string")
+    found, _ = infer_labels(frame(spark, edges), known, spark.createDataFrame([(n,) for n in asked], "node string"))
+    assert "RepartitionByExpression [node" in plan(found) and f", {len(asked)}" in plan(found)
+
+
 def test_labels_without_anything_to_learn_from(spark):
     none = spark.createDataFrame([], "node string, label string")
     asked = spark.createDataFrame([("a",), ("b",)], "node string")
