@@ -14,6 +14,7 @@ from linkrank.operators import ranking as R
 from linkrank.operators import specialties as S
 from linkrank.operators.alternatives import alternative_providers
 from linkrank.operators.closeness import closeness
+from linkrank.operators.cohesion import partner_cohesion
 from linkrank.operators.communities import communities
 from linkrank.operators.hits import hubs_and_authorities
 from linkrank.operators.reach import bow_tie
@@ -151,6 +152,16 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_cohesion_sends_lists_instead_of_pairs_of_partners(spark):
+    rng = random.Random(5)
+    edges = [(f"n{i}", f"n{j}") for i in range(12) for j in range(i)] + [(f"n{rng.randrange(40)}", f"n{rng.randrange(40)}") for _ in range(150)]
+    partners = {n: {m for e in edges for m in e if n in e and m != n} for e in edges for n in e}
+    found = partner_cohesion(frame(spark, edges * 2))
+    assert {r["node"]: (r["partners"], r["linked_pairs"]) for r in found.collect()} == {
+        n: (len(own), sum(len(own & partners[m]) for m in own) // 2) for n, own in partners.items() if own}
+    assert "array_intersect" in plan(found)
+
+
 def test_planted_communities_are_found(spark):
     rng = random.Random(1)
     rows = []
