@@ -20,10 +20,11 @@ LISTED = 128
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
-    """``npi, other, shared``: all ordered pairs within lists of bounded length."""
+    """``npi, other, shared``: all pairs within lists of bounded length, each
+    once, the smaller id first."""
     own = lists.groupBy("code", "referrer").agg(F.collect_list("npi").alias("others"))
     pairs = own.select("others", F.explode("others").alias("npi")).select("npi", F.explode("others").alias("other"))
-    return pairs.where("npi <> other").groupBy("npi", "other").agg(F.count(F.lit(1)).alias("shared"))
+    return pairs.where("npi < other").groupBy("npi", "other").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _by_hot_referrers(signed: DataFrame, k: int) -> DataFrame:
@@ -62,15 +63,22 @@ def alternative_providers(providers: DataFrame, edges: DataFrame, k: int = 10, l
     referrers = edges.where("src is not null").select(F.col("dst").alias("npi"), F.col("src").alias("referrer")).distinct()
     lists = stored(referrers.join(providers, "npi"), "referrers")
     lengths = lists.groupBy("code", "referrer").agg(F.count(F.lit(1)).alias("length"))
-    hot = stored(lengths.where(F.col("length") > listed).select("code", "referrer"), "hot-referrers")
+    # Numbers in place of ids keep the sets of hot referrers small.
+    hot = stored(lengths.where(F.col("length") > listed).select("code", "referrer", F.monotonically_increasing_id().alias("number")), "hot-referrers")
     pairs = _pairs(lists.join(hot, ["code", "referrer"], "left_anti"))
-    if not hot.isEmpty():
-        signed = stored(lists.join(hot, ["code", "referrer"], "left_semi").groupBy("code", "npi").agg(
-            F.array_sort(F.collect_set("referrer")).alias("hot")), "hot-referrers-of")
+    some_hot = not hot.isEmpty()
+    if some_hot:
+        signed = stored(lists.join(hot, ["code", "referrer"]).groupBy("code", "npi").agg(
+            F.array_sort(F.collect_set("number")).alias("hot")), "hot-referrers-of")
         both = F.size(F.array_intersect("hot", "other_hot"))
-        full = (pairs.join(signed.select("npi", "hot"), "npi", "left")
-                .join(signed.select(F.col("npi").alias("other"), F.col("hot").alias("other_hot")), "other", "left")
-                .select("npi", "other", (F.col("shared") + F.when(both > 0, both).otherwise(0)).alias("shared")))
-        pairs = full.unionByName(_by_hot_referrers(signed, k)).groupBy("npi", "other").agg(F.max("shared").alias("shared"))
-    best = top_k_per_group(pairs, ["npi"], [F.desc("shared"), F.col("other")], k)
+        pairs = (pairs.join(signed.select("npi", "hot"), "npi", "left")
+                 .join(signed.select(F.col("npi").alias("other"), F.col("hot").alias("other_hot")), "other", "left")
+                 .select("npi", "other", (F.col("shared") + F.when(both > 0, both).otherwise(0)).alias("shared")))
+    ways = F.array(F.struct("npi", "other"), F.struct(F.col("other").alias("npi"), F.col("npi").alias("other")))
+    order = [F.desc("shared"), F.col("other")]
+    best = top_k_per_group(pairs.select(F.explode(ways).alias("way"), "shared").select("way.*", "shared"), ["npi"], order, k)
+    if some_hot:
+        # A pair that others beat here is beaten by them below too, where its count can only be lower.
+        both_kinds = best.drop("position").unionByName(_by_hot_referrers(signed, k)).groupBy("npi", "other").agg(F.max("shared").alias("shared"))
+        best = top_k_per_group(both_kinds, ["npi"], order, k)
     return best.select("npi", F.col("other").alias("alternative"), "shared", "position")

@@ -11,6 +11,7 @@ from compare import diff, duckdb_rows
 from linkrank.operators import links as L
 from linkrank.operators import merge as M
 from linkrank.operators import ranking as R
+from linkrank.operators import alternatives as A
 from linkrank.operators import specialties as S
 from linkrank.operators.alternatives import alternative_providers
 from linkrank.operators.closeness import closeness
@@ -148,6 +149,11 @@ def test_alternatives_match_brute_force(spark, listed):
     assert sorted(map(tuple, found)) == plain_alternatives(code, referrers, 4)
 
 
+def test_listed_providers_are_paired_once(spark):
+    lists = spark.createDataFrame([(p, "A", r) for r in ("r1", "r2") for p in "abc"], "npi string, code string, referrer string")
+    assert sorted(map(tuple, A._pairs(lists).collect())) == [("a", "b", 2), ("a", "c", 2), ("b", "c", 2)]
+
+
 def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
