@@ -12,6 +12,7 @@ from linkrank.operators import links as L
 from linkrank.operators import merge as M
 from linkrank.operators import ranking as R
 from linkrank.operators import alternatives as A
+from linkrank.operators import communities as C
 from linkrank.operators import specialties as S
 from linkrank.operators.alternatives import alternative_providers
 from linkrank.operators.closeness import closeness
@@ -168,6 +169,15 @@ def test_cohesion_sends_lists_instead_of_pairs_of_partners(spark):
     assert "array_intersect" in plan(found)
 
 
+def test_links_meet_communities_only_where_they_lie(spark, monkeypatch):
+    """Every join of a step is done before the links are added up."""
+    steps = []
+    monkeypatch.setattr(C, "stored_observed", lambda df, *a: steps.append(plan(df)) or L.stored_observed(df, *a))
+    communities(spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "d", 1)], "src string, dst string, weight int"))
+    moves = [s for s in steps if "Union" in s]
+    assert moves and all(s.index("Union") < s.index("Join") for s in moves)
+
+
 def test_planted_communities_are_found(spark):
     rng = random.Random(1)
     rows = []
