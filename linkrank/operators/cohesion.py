@@ -34,7 +34,8 @@ def partner_cohesion(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     # In this order a pair is kept at the one that comes first, so a partner only needs those after it.
     after = F.slice("own", F.col("place") + 2, F.size("own"))
     sent = lists.select("at", "own", F.posexplode("own").alias("place", "to")).where(F.col("place") + 1 < F.size("own")).select("at", "to", after.alias("rest"))
-    met = sent.join(lists.select(F.col("at").alias("to"), "own"), "to")
+    # The lists grow with the links and unpack to many times their files' size: never send all to every task.
+    met = sent.join(lists.select(F.col("at").alias("to"), "own").hint("merge"), "to")
     triangles = met.select("at", "to", F.explode(F.array_intersect("rest", "own")).alias("other"))
     linked = triangles.select(F.explode(F.array("at", "to", "other")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("linked_pairs"))
     found = nodes.join(partners, "id").join(linked, "id", "left").na.fill(0, ["linked_pairs"])
