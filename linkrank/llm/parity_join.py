@@ -47,6 +47,8 @@ PAIRED_AT_ONCE = 128
 MEMBERS_AT_ONCE = 1 << 14
 GROUP_PART = 1 << 12
 ROWS_AT_ONCE = 128
+# Pairs of small groups are freed of repeats whenever so many have come.
+PAIRS_WAITING = 1 << 19
 # Clusters are compared in pairs of parts of about this many documents.
 PART = 1024
 # Small clusters share a task's memory with others, about this many sets at once.
@@ -174,17 +176,19 @@ def _candidates(documents_: DataFrame, common: np.ndarray, ranges: int) -> DataF
         # Within a group, members of one size class meet their first, and these
         # each other where the classes are near enough.
         centre = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (node[1:] & 255 != node[:-1] & 255)])[:len(word)])
-        near = [np.stack([np.repeat(node[centre], np.diff(np.append(centre, len(node)))), node], 1)]
+        # A pair is one number, made of the places of its ends among the nodes.
+        nodes, place = np.unique(node, return_inverse=True)
+        near = [np.repeat(place[centre], np.diff(np.append(centre, len(node)))) * len(nodes) + place]
         for step in range(1, CLASSES_APART + 1):
             one, other = centre[:-step], centre[step:]
             same = (word[one] == word[other]) & ((node[other] & 255) - (node[one] & 255) <= CLASSES_APART)
-            near.append(np.stack([node[one][same], node[other][same]], 1))
-        pairs = np.unique(np.concatenate(near), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+            near.append(place[one[same]] * len(nodes) + place[other[same]])
+        one, other = np.divmod(np.unique(np.concatenate(near)), max(1, len(nodes)))
+        a, b = nodes[one[one != other]], nodes[other[one != other]]
         more = np.repeat(size[first & (size > 1)] > 2, size[first & (size > 1)])[order]
         group = (int(rows["range"].iloc[0]) << 32) + word[more].astype(np.int64)
-        return pd.DataFrame({"group": np.concatenate([np.full(len(pairs), -1), group]), "a": np.concatenate([pairs[:, 0], node[more]]),
-                             "b": np.concatenate([pairs[:, 1], np.zeros(len(group), np.int64)])})
+        return pd.DataFrame({"group": np.concatenate([np.full(len(a), -1), group]), "a": np.concatenate([a, node[more]]),
+                             "b": np.concatenate([b, np.zeros(len(group), np.int64)])})
 
     return (documents_.select("text").mapInPandas(dealt, "range long, entries binary")
             .groupBy("range").applyInPandas(grouped, "group long, a long, b long"))
@@ -257,17 +261,20 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     _, place, which = np.unique(node, return_index=True, return_inverse=True)
     sets = rows.iloc[place][["a", "n", "bits"]].reset_index(drop=True)
     size_class = sets["a"].to_numpy() & 255
-    pairs = [np.zeros((0, 2), np.int64)]
+    pairs = np.zeros(0, np.int64)  # of places in sets, each pair one number
+    waiting: list[np.ndarray] = []
     for step in range(1, min(PAIRED_AT_ONCE, len(group))):
         same = np.flatnonzero(group[step:] == group[:-step])
         if not len(same):
             break
         one, other = which[same], which[same + step]
         apart = (cluster[same] != cluster[same + step]) & (np.abs(size_class[one] - size_class[other]) <= CLASSES_APART)
-        pairs.append(np.sort(np.stack([one, other], 1)[apart], 1))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
+        waiting.append((np.minimum(one, other) * len(sets) + np.maximum(one, other))[apart])
+        if sum(map(len, waiting)) > PAIRS_WAITING:
+            pairs, waiting = np.unique(np.concatenate([pairs, *waiting])), []
+    pairs = np.unique(np.concatenate([pairs, *waiting]))
     for low in range(0, len(pairs), 1 << 15):
-        one, other = (sets.iloc[side].reset_index(drop=True) for side in pairs[low:low + (1 << 15)].T)
+        one, other = (sets.iloc[side].reset_index(drop=True) for side in np.divmod(pairs[low:low + (1 << 15)], len(sets)))
         found += _may_link([pd.DataFrame({"a": one["a"], "b": other["a"], "n_a": one["n"], "n_b": other["n"], "bits_a": one["bits"], "bits_b": other["bits"]})])
     return pd.concat(found).drop_duplicates()
 

@@ -12,7 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-SLICE_BYTES = 1 << 19
+# Every worker keeps tables and buffers of many times this size.
+SLICE_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
@@ -62,7 +63,7 @@ def word_hashes(texts: list[bytes], marks: bool = True, stems: tuple[int, ...] =
         return none, np.zeros(len(texts) + 1, np.int64), *[none] * len(stems)
     edge = np.flatnonzero(np.diff((_SPACE if marks else _MARK)[data], prepend=True, append=True))
     start, end = edge[::2], edge[1::2]
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     total = np.concatenate([[np.uint64(0)], np.cumsum(_CODE[data] * up[:len(data)])])
     offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
     hashes = scramble((total[end] - total[start]) * down[start])
