@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,7 @@ from linkrank.operators.reach import bow_tie
 from linkrank.operators.specialties import infer_labels
 from linkrank.plans import networks as N
 from linkrank.plans.network_sql import NETWORK_SQL
+from linkrank.session import checkpoint_root, local_path
 
 
 @pytest.mark.parametrize("name", sorted(NETWORK_SQL))
@@ -262,6 +264,23 @@ def test_closeness_of_large_sets_is_near_the_exact_one(spark):
     assert closeness(frame(spark, [])).count() == 0
 
 
+def test_closeness_in_a_dense_network_moves_little_for_each_node(spark):
+    rng = random.Random(5)
+    core, fringe = 4000, 300
+    edges = [(f"n{i}", f"n{(i + 1) % core if k == 0 else rng.randrange(core)}") for i in range(core) for k in range(6)]
+    edges += [(f"f{i}", f"f{i + 1}" if i % 20 < 19 else f"n{i}") for i in range(fringe)]
+    folder = Path(local_path(checkpoint_root(spark)))
+    before = {f for f in folder.rglob("*") if f.is_file()}
+    found = {r["node"]: r["closeness"] for r in closeness(frame(spark, edges)).collect()}
+    written = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before)
+    assert written < 2048 * len(found)  # less than one sketch for each node
+    exact = plain_closeness(edges)
+    assert found.keys() == exact.keys()
+    for node in sorted(exact)[::20]:
+        assert found[node] == pytest.approx(exact[node], rel=0.12)
+    assert all(found[f"f{i}"] == pytest.approx(exact[f"f{i}"]) for i in range(fringe))
+
+
 def labelled_graph(partner_of, labels=12, nodes=900):
     """Nodes whose label is their number modulo ``labels``, each with five
     links to nodes of the label that ``partner_of`` gives; a quarter is asked."""
