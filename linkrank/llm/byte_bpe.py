@@ -17,14 +17,16 @@ result doesn't depend on the cut.
 from __future__ import annotations
 
 import base64
+import ctypes
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +108,22 @@ def _loaded(packed: bytes) -> tuple[dict[bytes, int], list[bytes]]:
     return ranks, tokens
 
 
+def _give_back() -> None:
+    """Return freed memory to the system.  Workers outlive their tasks, and what
+    they hold on to is missing to the other workers of their executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
+def _giving_back(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``work`` on a partition, whose memory goes back when it is done."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from work(batches)
+        _give_back()
+    return run
+
+
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
     """Rows of one partition in blocks of about BLOCK_CHARS characters."""
     name = TaskContext.get().partitionId() << 32
@@ -202,11 +220,16 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         doc_id, ids, decoded = zip(*out) if out else ([], [], [])
         return pd.DataFrame({"doc_id": pd.array(doc_id, "Int64"), "ids": ids, "decoded": decoded})
 
-    asked = source.mapInPandas(distinct, "part int, block long, words binary")
-    answered = asked.repartition("part").mapInPandas(merged, "block long, words binary, ids binary")
-    packed = source.mapInPandas(_packed_texts, "block long, texts binary, lengths binary, doc_ids binary, no_id binary")
+    def put_together(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        found = assembled(block, words)
+        _give_back()
+        return found
+
+    asked = source.mapInPandas(_giving_back(distinct), "part int, block long, words binary")
+    answered = asked.repartition("part").mapInPandas(_giving_back(merged), "block long, words binary, ids binary")
+    packed = source.mapInPandas(_giving_back(_packed_texts), "block long, texts binary, lengths binary, doc_ids binary, no_id binary")
     return (packed.groupBy("block").cogroup(answered.groupBy("block"))
-            .applyInPandas(assembled, "doc_id long, ids binary, decoded binary"))
+            .applyInPandas(put_together, "doc_id long, ids binary, decoded binary"))
 
 
 def default_rank_file() -> str:
